@@ -471,3 +471,64 @@ def defect_sla_fact(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS
     teams = person_dimension(inputs.staff).select(F.col("employee_no").alias("_owner"), "team")
     rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
     return wide_fact(rows, tickets)
+
+
+def published_report_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Publish each defect report as a JSON document; the collection is swapped in whole."""
+    from ..sources.publish import publish_documents
+    from ..sources.store import Warehouse
+
+    warehouse = Warehouse(spark)
+    publish_documents(warehouse, json_documents(Tables(spark, base).defect_reports), "defect_report_documents")
+    return warehouse.read("pub", "defect_report_documents")
+
+
+def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Whole defect analysis run: build and store the fact once, then publish every dataset from it.
+
+    Returns one row per written table or collection with its row count.
+    """
+    from ..sources.publish import publish_documents
+    from ..sources.store import Warehouse
+
+    inputs = DefectInputs.read(spark, base)
+    warehouse = Warehouse(spark)
+    calendar = WorkCalendar(spark, inputs.overrides)
+    warehouse.replace(ticket_frame(inputs), "dwd", "defect_tickets")
+    tickets = warehouse.read("dwd", "defect_tickets")
+    rows = with_sla(stage_rows(tickets), calendar, as_of)
+    teams = person_dimension(inputs.staff).select(F.col("employee_no").alias("_owner"), "team")
+    rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
+    warehouse.replace(rows, "dwd", "defect_sla_stages")
+    stages = warehouse.read("dwd", "defect_sla_stages")
+    warehouse.replace(wide_fact(stages, tickets), "dwd", "defect_sla_fact")
+    fact = warehouse.read("dwd", "defect_sla_fact")
+
+    cards = summarise_stages(stages, as_of).select(
+        F.col("idx").alias("index"), F.col("stage").alias("title"), F.col("open_count").alias("value"),
+        F.col("budget_minutes").alias("request_time"), F.col("avg_minutes").alias("average_time"),
+    )
+    rates = rate_teams(stages, as_of)
+    team_rates = rates.groupBy(F.col("idx").alias("index"), F.col("stage").alias("title")).agg(
+        F.first("trend").alias("trend"),
+        F.first("overall_rate").alias("overall_rate"),
+        F.sort_array(F.collect_list(F.struct(F.col("team").alias("name"), "ontime", "total"))).alias("group"),
+    )
+    month = month_tickets(tickets, as_of)
+    bd = breakdown_tickets(month)
+    breakdown_docs = bd.groupBy("dimension").agg(
+        F.sort_array(F.collect_list(F.struct(F.col("label").alias("name"), "value"))).alias("data")
+    )
+    published = {
+        "defect_stage_cards": cards,
+        "defect_team_rates": team_rates,
+        "defect_breakdowns": breakdown_docs,
+        "defect_cause_tree": cause_tree(month),
+        "defect_detail": json_documents(fact, key="ticket_no"),
+    }
+    out = [("dwd.defect_sla_fact", fact.count())]
+    for collection, df in published.items():
+        publish_documents(warehouse, df, collection)
+        out.append((f"pub.{collection}", warehouse.read("pub", collection).count()))
+    warehouse.stamp_freshness("defect_sla")
+    return spark.createDataFrame(out, "dataset string, rows long")
