@@ -53,14 +53,22 @@ def upsert_writer(warehouse: Warehouse, name: str):
     return apply
 
 
-def stream_ticket_milestones(spark: SparkSession, base: str, available_now: bool = True) -> DataFrame:
-    """Run the milestone stream over the workflow log of ``base``; returns the milestone table
-    for every ticket with an instance (tickets without matching log rows have NULLs)."""
-    t = Tables(spark, base)
-    instances = workflow_instances(t.flow_instances, t.defect_reports)
-    name = f"ticket_milestones_stream_{source_tag(base)}"
-    warehouse = Warehouse(spark)
-    log_stream = spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", "flow_log.parquet").parquet(base)
+def run_milestone_stream(
+    spark: SparkSession,
+    log_dir: str,
+    instances: DataFrame,
+    name: str,
+    file_glob: str = "*.parquet",
+    available_now: bool = True,
+    warehouse: Warehouse | None = None,
+):
+    """Start the milestone stream over the log files in ``log_dir``; with ``available_now`` it
+    processes what has arrived and stops, resuming from its checkpoint on the next start."""
+    warehouse = warehouse or Warehouse(spark)
+    log_stream = (
+        spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
+        .parquet(log_dir)
+    )
     writer = (
         milestone_updates(log_stream, instances)
         .writeStream.outputMode("update")
@@ -69,12 +77,26 @@ def stream_ticket_milestones(spark: SparkSession, base: str, available_now: bool
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()
-    if not available_now:
-        return query
-    query.awaitTermination()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def milestone_table(spark: SparkSession, instances: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The streamed milestones for every ticket with an instance (NULLs where no log row matched)."""
+    warehouse = warehouse or Warehouse(spark)
     tickets = instances.select("ticket_no").distinct()
     try:
         table = warehouse.read("dwd", name)
     except (FileNotFoundError, AnalysisException):
         table = spark.createDataFrame([], "ticket_no string, " + ", ".join(f"{m} timestamp_ntz" for m in MILESTONE_NAMES))
     return tickets.join(table, "ticket_no", "left").select("ticket_no", *MILESTONE_NAMES)
+
+
+def stream_ticket_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the workflow log of ``base`` into the per-ticket milestone table and return it."""
+    t = Tables(spark, base)
+    instances = workflow_instances(t.flow_instances, t.defect_reports)
+    name = f"ticket_milestones_stream_{source_tag(base)}"
+    run_milestone_stream(spark, base, instances, name, file_glob="flow_log.parquet")
+    return milestone_table(spark, instances, name)
