@@ -488,7 +488,7 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
 
     Returns one row per written table or collection with its row count.
     """
-    from ..sources.publish import publish_documents
+    from ..sources.publish import publish_counted
     from ..sources.store import Warehouse
 
     inputs = DefectInputs.read(spark, base)
@@ -501,7 +501,7 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
     rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
     warehouse.replace(rows, "dwd", "defect_sla_stages")
     stages = warehouse.read("dwd", "defect_sla_stages")
-    warehouse.replace(wide_fact(stages, tickets), "dwd", "defect_sla_fact")
+    fact_rows = warehouse.replace_counted(wide_fact(stages, tickets), "dwd", "defect_sla_fact")[1]
     fact = warehouse.read("dwd", "defect_sla_fact")
 
     cards = summarise_stages(stages, as_of).select(
@@ -526,9 +526,8 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
         "defect_cause_tree": cause_tree(month),
         "defect_detail": json_documents(fact, key="ticket_no"),
     }
-    out = [("dwd.defect_sla_fact", fact.count())]
+    out = [("dwd.defect_sla_fact", fact_rows)]
     for collection, df in published.items():
-        publish_documents(warehouse, df, collection)
-        out.append((f"pub.{collection}", warehouse.read("pub", collection).count()))
+        out.append((f"pub.{collection}", publish_counted(warehouse, df, collection)))
     warehouse.stamp_freshness("defect_sla")
     return spark.createDataFrame(out, "dataset string, rows long")

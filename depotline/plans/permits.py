@@ -182,7 +182,7 @@ def contractor_dashboard_publish(spark: SparkSession, base: str, as_of: datetime
     Each collection is written completely before it replaces the previous one. Returns one row
     per collection with its row count.
     """
-    from ..sources.publish import publish_documents
+    from ..sources.publish import publish_counted
     from ..sources.store import Warehouse
 
     warehouse = Warehouse(spark)
@@ -202,7 +202,6 @@ def contractor_dashboard_publish(spark: SparkSession, base: str, as_of: datetime
     }
     out = []
     for collection, df in figures.items():
-        publish_documents(warehouse, df, collection)
-        out.append((f"pub.{collection}", warehouse.read("pub", collection).count()))
+        out.append((f"pub.{collection}", publish_counted(warehouse, df, collection)))
     warehouse.stamp_freshness("contractor_dashboard")
     return spark.createDataFrame(out, "dataset string, rows long")

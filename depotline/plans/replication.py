@@ -96,8 +96,8 @@ def sync_replica(
     target = warehouse.read(layer, name) if exists else None
     drifted = False
     if exists and warehouse.exists("meta", _saved_columns_name(name)):
-        saved = warehouse.read("meta", _saved_columns_name(name))
-        drifted = compare_columns(column_types(target), saved).limit(1).count() > 0
+        saved = {(r["name"], r["type"].lower()) for r in warehouse.read("meta", _saved_columns_name(name)).collect()}
+        drifted = saved != {(f.name, f.dataType.simpleString()) for f in target.schema.fields}
     if target is not None and not drifted:
         changes = reliable_checkpoint(change_set(source, target, keys, compare), spark)
     else:
@@ -108,10 +108,9 @@ def sync_replica(
         result = full_refresh(target if not drifted else None, source, keys, propagate_deletes)
     else:
         result = apply_changes(target, source, changes, keys, propagate_deletes, fetched_bound=threshold)
-    version = warehouse.replace(result, layer, name)
+    version, rows_after = warehouse.replace_counted(result, layer, name)
     if d["mode"] == "full":
         warehouse.replace(column_types(source).coalesce(1), "meta", _saved_columns_name(name))
-    rows_after = warehouse.read(layer, name).count()
     audit = spark.createDataFrame(
         [
             (

@@ -112,7 +112,7 @@ def wire_label_sheets(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     warehouse = Warehouse(spark)
     labels = t.wire_labels
-    rejects_version = warehouse.replace(rejected_labels(labels), "pub", "wire_label_rejects")
+    rejects_version, n_rejects = warehouse.replace_counted(rejected_labels(labels), "pub", "wire_label_rejects")
     cells = label_layout(labels)
     positions = position_layout(t.wire_positions)
     sheets = []
@@ -120,12 +120,12 @@ def wire_label_sheets(spark: SparkSession, base: str) -> DataFrame:
         ("wire_labels", label_sheet(cells), ["row_no"]),
         ("wire_positions", positions, ["creator_rank", "row_no"]),
     ):
-        version = warehouse.replace(frame.orderBy(*order), "pub", f"{name}_sheet")
+        version, rows = warehouse.replace_counted(frame, "pub", f"{name}_sheet")
         path = f"{warehouse.path('pub', name + '_sheet')}/csv/v={version}"
-        warehouse.read("pub", f"{name}_sheet").orderBy(*order).write.mode("errorifexists").option("header", True).csv(
-            path
-        )
-        sheets.append((name, path, warehouse.read("pub", f"{name}_sheet").count()))
-    sheets.append(("wire_label_rejects", warehouse.path("pub", "wire_label_rejects") + f"/v={rejects_version}",
-                   warehouse.read("pub", "wire_label_rejects").count()))
+        sheet = warehouse.read("pub", f"{name}_sheet").orderBy(*order)
+        sheet.write.mode("errorifexists").option("header", True).csv(path)
+        sheets.append((name, path, rows))
+    sheets.append(
+        ("wire_label_rejects", warehouse.path("pub", "wire_label_rejects") + f"/v={rejects_version}", n_rejects)
+    )
     return spark.createDataFrame(sheets, "sheet string, path string, rows long")

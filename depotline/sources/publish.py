@@ -17,6 +17,11 @@ def publish_documents(warehouse: Warehouse, df: DataFrame, collection: str) -> s
     return warehouse.replace(df, "pub", collection)
 
 
+def publish_counted(warehouse: Warehouse, df: DataFrame, collection: str) -> int:
+    """As :func:`publish_documents`, returning the number of documents published."""
+    return warehouse.replace_counted(df, "pub", collection)[1]
+
+
 def publish_json(warehouse: Warehouse, df: DataFrame, collection: str, path: str | None = None) -> str:
     """Also write the collection as JSON lines (times as written by Spark) for external readers."""
     version = publish_documents(warehouse, df, collection)

@@ -15,13 +15,18 @@ import uuid
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import warehouse_root
 
 
+# Versions committed by this application, so reading a table just written needs no look-up job.
+# Versions committed by other applications are found in the commit log on first read.
+_KNOWN_VERSIONS: dict[str, str] = {}
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
@@ -40,11 +45,17 @@ class Warehouse:
         return self.path(layer, name) + "/_commits"
 
     def current_version(self, layer: str, name: str) -> str | None:
+        known = _KNOWN_VERSIONS.get(self.path(layer, name))
+        if known is not None:
+            return known
         try:
             row = self.spark.read.text(self._commits(layer, name)).agg(F.max("value")).first()
         except AnalysisException:
             return None
-        return row[0] if row else None
+        version = row[0] if row else None
+        if version is not None:
+            _KNOWN_VERSIONS[self.path(layer, name)] = version
+        return version
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
@@ -57,7 +68,15 @@ class Warehouse:
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next version and commit it; returns the version."""
+        return self.replace_counted(df, layer, name, partition_by)[0]
+
+    def replace_counted(
+        self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None
+    ) -> tuple[str, int]:
+        """As :meth:`replace`, also returning the number of rows written (counted while writing)."""
         version = _new_version()
+        observed = Observation(f"rows_{version}")
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -65,7 +84,8 @@ class Warehouse:
         self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
             self._commits(layer, name)
         )
-        return version
+        _KNOWN_VERSIONS[self.path(layer, name)] = version
+        return version, int(observed.get.get("rows", 0))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows, by name, to an append-only table."""
@@ -77,20 +97,18 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, name))
 
-    # --- freshness stamps: one row per dataset -------------------------------------------------
+    # --- freshness stamps ------------------------------------------------------------------------
 
     FRESHNESS_SCHEMA = T.StructType(
         [T.StructField("dataset", T.StringType()), T.StructField("refreshed_at", T.TimestampNTZType())]
     )
 
     def stamp_freshness(self, dataset: str, as_of: datetime | None = None) -> None:
-        """Keep one last-refreshed row per dataset (left anti join plus union)."""
-        as_of = as_of or datetime.now()
-        stamp = self.spark.createDataFrame([(dataset, as_of)], self.FRESHNESS_SCHEMA)
-        if self.exists("meta", "freshness"):
-            old = self.read("meta", "freshness")
-            stamp = old.join(stamp.select("dataset"), "dataset", "left_anti").unionByName(stamp)
-        self.replace(stamp.coalesce(1), "meta", "freshness")
+        """Record that ``dataset`` was refreshed; one appended row, no rewrite of earlier stamps."""
+        stamp = self.spark.createDataFrame([(dataset, as_of or datetime.now())], self.FRESHNESS_SCHEMA)
+        self.append(stamp.coalesce(1), "meta", "freshness")
 
     def freshness(self) -> DataFrame:
-        return self.read("meta", "freshness")
+        """One row per dataset: its latest refresh time."""
+        stamps = self.read_appended("meta", "freshness", self.FRESHNESS_SCHEMA)
+        return stamps.groupBy("dataset").agg(F.max("refreshed_at").alias("refreshed_at"))
