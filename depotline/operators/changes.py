@@ -38,6 +38,14 @@ def change_set(
     stacked = target.select(*cols, F.lit(1).alias("_t"), F.lit(0).alias("_s")).unionByName(
         source.select(*cols, F.lit(0).alias("_t"), F.lit(1).alias("_s"))
     )
+    return change_set_of_sides(stacked, keys, compare)
+
+
+def change_set_of_sides(stacked: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+    """:func:`change_set` for rows of both sides in one frame, flagged by 0/1 columns ``_t``
+    (in the target) and ``_s`` (in the source); lets both snapshots come from one scan."""
+    keys, compare = list(keys), list(compare)
+    cols = keys + compare
     tuples = stacked.groupBy(*cols).agg(F.max("_t").alias("_t"), F.max("_s").alias("_s"))
     per_key = tuples.groupBy(*keys).agg(
         F.max("_t").alias("_has_t"), F.max("_s").alias("_has_s"), F.min(F.col("_t") * F.col("_s")).alias("_shared")

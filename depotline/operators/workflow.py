@@ -56,10 +56,13 @@ def workflow_instances(
     reports: DataFrame,
     flows: tuple[str, ...] = (REPORT_FLOW, TREATMENT_FLOW),
     report_flow: str = REPORT_FLOW,
+    distinct: bool = True,
 ) -> DataFrame:
     """Distinct ``(process, instance_id, ticket_no)`` of finished and running instances of ``flows``.
 
-    A report-flow instance is kept only if its ticket has a report that is not a draft.
+    A report-flow instance is kept only if its ticket has a report that is not a draft. With
+    ``distinct=False`` repeats are left in, which saves a shuffle for consumers that only take
+    maxima per ticket.
     """
     finished = instances.where((F.col("state") == "finished") & F.col("process").isin(*flows)).select(
         "process", "instance_id", "ticket_no"
@@ -73,7 +76,8 @@ def workflow_instances(
     live = reports.where(F.col("bill_status").isNotNull() & (F.col("bill_status") != "A")).select("ticket_no")
     report_rows = both.where(F.col("process") == report_flow).join(live, "ticket_no", "left_semi")
     other_rows = both.where(F.col("process") != report_flow)
-    return report_rows.unionByName(other_rows).distinct().select("process", "instance_id", "ticket_no")
+    rows = report_rows.unionByName(other_rows).select("process", "instance_id", "ticket_no")
+    return rows.distinct() if distinct else rows
 
 
 def milestones(

@@ -110,7 +110,7 @@ def ticket_documents(reports: DataFrame, treatments: DataFrame) -> DataFrame:
 
 
 def ticket_milestones_of(inputs: DefectInputs) -> DataFrame:
-    inst = workflow_instances(inputs.instances, inputs.reports)
+    inst = workflow_instances(inputs.instances, inputs.reports, distinct=False)
     return milestones(inst, inputs.log)
 
 

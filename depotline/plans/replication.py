@@ -30,6 +30,7 @@ from ..operators.changes import (
     DEFAULT_THRESHOLD,
     apply_changes,
     change_set,
+    change_set_of_sides,
     full_refresh,
     refresh_decision,
     schema_drift as compare_columns,
@@ -189,10 +190,20 @@ def replay_snapshots(
 # --- jobs -------------------------------------------------------------------------------------
 
 
+def snapshot_changes(snaps: DataFrame, a: int, b: int) -> DataFrame:
+    """Change set from snapshot ``a`` (the target side) to ``b`` (the source side), one scan."""
+    both = snaps.where(F.col("snap_no").isin(a, b)).select(
+        *WORK_REPORT_COLUMNS,
+        (F.col("snap_no") == F.lit(a)).cast("int").alias("_t"),
+        (F.col("snap_no") == F.lit(b)).cast("int").alias("_s"),
+    )
+    payload = [c for c in WORK_REPORT_COLUMNS if c not in WORK_REPORT_KEYS]
+    return change_set_of_sides(both, WORK_REPORT_KEYS, payload)
+
+
 def snapshot_diff(spark: SparkSession, base: str, a: int = 1, b: int = 2) -> DataFrame:
     """Report ids that are new, deleted or changed from work-report snapshot ``a`` to ``b``."""
-    snaps = Tables(spark, base).work_report_snaps
-    return change_set(snapshot(snaps, b), snapshot(snaps, a), WORK_REPORT_KEYS)
+    return snapshot_changes(Tables(spark, base).work_report_snaps, a, b)
 
 
 def refresh_decision_job(
@@ -205,8 +216,7 @@ def refresh_decision_job(
     schema_matches: bool = True,
 ) -> DataFrame:
     """Full or incremental refresh for syncing snapshot ``a`` to ``b``, with the counts behind it."""
-    snaps = Tables(spark, base).work_report_snaps
-    changes = change_set(snapshot(snaps, b), snapshot(snaps, a), WORK_REPORT_KEYS)
+    changes = snapshot_changes(Tables(spark, base).work_report_snaps, a, b)
     return refresh_decision(changes, threshold, target_exists, schema_matches)
 
 
