@@ -80,33 +80,36 @@ def pair_tickets(reports: DataFrame, treatments: DataFrame) -> DataFrame:
 
 
 def ticket_documents(reports: DataFrame, treatments: DataFrame) -> DataFrame:
-    """One row per ticket number: its chosen report ``r`` and treatment ``t`` (structs) and the
-    latest ``responded_at`` over all its reports."""
-    rep = (
-        reports.where(F.col("ticket_no").isNotNull())
-        .groupBy("ticket_no")
-        .agg(
-            F.max_by(
-                F.struct("id", "bill_status", "project", "responder", "transferee", "rectifier", "reporter"), "id"
-            ).alias("r"),
-            F.max("responded_at").alias("responded_at"),
-        )
-    )
+    """One row per ticket number: its chosen report ``r`` and treatment ``t`` (structs, the
+    largest id of each) and the latest ``responded_at`` over all its reports.
+
+    Reports and treatments are stacked and reduced in a single aggregation by ticket number, so
+    the result comes out hash-partitioned on it for the joins that follow.
+    """
     l1, l2 = split_levels("cause")
-    trt = (
-        treatments.where(F.col("ticket_no").isNotNull())
+    r = reports.where(F.col("ticket_no").isNotNull()).select(
+        "ticket_no",
+        F.col("id").alias("_rid"),
+        F.struct("id", "bill_status", "project", "responder", "transferee", "rectifier", "reporter").alias("_r"),
+        "responded_at",
+    )
+    t = treatments.where(F.col("ticket_no").isNotNull()).select(
+        "ticket_no",
+        F.col("id").alias("_tid"),
+        F.struct(
+            "id", "bill_status", "created_at", "rework_executor", "diagnostician", "component",
+            "inherited_component", "responsible_unit", "cause", l1.alias("cause_l1"), l2.alias("cause_l2"),
+        ).alias("_t"),
+    )
+    return (
+        r.unionByName(t, allowMissingColumns=True)
         .groupBy("ticket_no")
         .agg(
-            F.max_by(
-                F.struct(
-                    "id", "bill_status", "created_at", "rework_executor", "diagnostician", "component",
-                    "inherited_component", "responsible_unit", "cause", l1.alias("cause_l1"), l2.alias("cause_l2"),
-                ),
-                "id",
-            ).alias("t")
+            F.max_by("_r", "_rid").alias("r"),
+            F.max("responded_at").alias("responded_at"),
+            F.max_by("_t", "_tid").alias("t"),
         )
     )
-    return rep.join(trt, "ticket_no", "full_outer")
 
 
 def ticket_milestones_of(inputs: DefectInputs) -> DataFrame:
