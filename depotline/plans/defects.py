@@ -439,6 +439,33 @@ def stage_minutes_percentiles(spark: SparkSession, base: str, accuracy: int = 10
     )
 
 
+def overdue_stages(stages: DataFrame, calendar: WorkCalendar, as_of: datetime) -> DataFrame:
+    """Stages that started, have not ended and whose deadline lies before ``as_of``.
+
+    ``overdue_minutes`` is the working time from the deadline to ``as_of``; ``is_open`` tells
+    whether the stage's document still shows the stage's open status.
+    """
+    late = stages.where(
+        F.col("start_at").isNotNull() & F.col("end_at").isNull() & (F.col("due_at") < ts_lit(as_of))
+    ).withColumn("_as_of", ts_lit(as_of))
+    late = calendar.with_minutes_between(late, "due_at", "_as_of", "overdue_minutes")
+    return late.select(
+        "team", "stage", "ticket_no", "owner_no", "start_at", "due_at", "overdue_minutes",
+        F.coalesce(F.col("is_open"), F.lit(False)).alias("is_open"),
+    )
+
+
+def stage_overdue_worklist(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Open handling stages already past their deadline at ``as_of``, with the responsible team.
+
+    One row per ticket and stage; team leads filter on their team and sort by
+    ``overdue_minutes``. The team is NULL when the owner is unknown to the person dimension.
+    """
+    inputs = DefectInputs.read(spark, base)
+    stages = sla_stages(inputs, as_of)
+    return overdue_stages(stages, WorkCalendar(spark, inputs.overrides), as_of)
+
+
 def report_role_teams(spark: SparkSession, base: str) -> DataFrame:
     """Team and level-2 unit of each report's reporter, rectifier and responder."""
     t = Tables(spark, base)

@@ -176,6 +176,21 @@ def permit_on_site_roster(spark: SparkSession, base: str) -> DataFrame:
     return p.select(*ROSTER_COLUMNS).distinct()
 
 
+def permit_headcount_on_site(spark: SparkSession, base: str) -> DataFrame:
+    """Approved permits on site now, per company and location: the permits and the people they cover.
+
+    Same selection as the on-site card (approved, work status on site, no date filter), but
+    ``headcount`` is summed as well, so the figure counts people and not only permits. NULL
+    company or location forms its own group.
+    """
+    p = Tables(spark, base).permits.where((F.col("bill_status") == "C") & F.col("work_status").isin(*ON_SITE))
+    return p.groupBy("company", "location").agg(
+        F.count(F.lit(1)).alias("permits"),
+        F.coalesce(F.sum("headcount"), F.lit(0)).cast("long").alias("headcount"),
+        F.count_if(F.col("work_status") == TEMPORARILY_OUT).alias("permits_temporarily_out"),
+    )
+
+
 def contractor_dashboard_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Whole contractor dashboard run: compute every figure and replace each published collection.
 

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from depotline.plans import defects, extracts, permits, proposals, replication, wire
+from depotline.plans import defects, extracts, permits, proposals, replication, wire, work_hours
 from depotline.plans.reference_sql import reference_queries
 
 from .conftest import assert_same_rows, data_dir
@@ -31,6 +31,7 @@ JOBS = {
     "permit_cards": permits.permit_cards,
     "permit_daily_trend": permits.permit_daily_trend,
     "permit_flow_links": permits.permit_flow_links,
+    "permit_headcount_on_site": permits.permit_headcount_on_site,
     "permit_flow_nodes": permits.permit_flow_nodes,
     "permit_hazard_counts": permits.permit_hazard_counts,
     "permit_monthly_trend": permits.permit_monthly_trend,
@@ -44,6 +45,7 @@ JOBS = {
     "split_cause_levels": defects.split_cause_levels,
     "stage_owners": defects.stage_owners,
     "target_attainment": proposals.target_attainment,
+    "team_monthly_work_hours": work_hours.team_monthly_work_hours,
     "ticket_milestones": defects.ticket_milestones,
     "ticket_pairs": defects.ticket_pairs,
     "wire_label_layout": wire.wire_label_layout,
@@ -51,6 +53,7 @@ JOBS = {
     "work_calendar": defects.work_calendar_days,
     "workflow_instances": defects.defect_workflow_instances,
     "working_minutes_between": defects.treatment_working_minutes,
+    "work_report_history_changes": work_hours.work_report_history_changes,
 }
 
 DATASETS = ["sf0.01", "odd"]
