@@ -91,3 +91,28 @@ def split_tags(c: str | Column, sep: str = ",") -> Column:
 
 def _regex_literal(s: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in s)
+
+
+def surrogate_key(*parts: str | Column, sep: str = "|", null_text: str = "") -> Column:
+    """A text key built from several columns, each cast to string and joined by ``sep``.
+
+    NULL parts become ``null_text``. With a separator that cannot occur in the values,
+    ``('1', '23')`` and ``('12', '3')`` give different keys; ``sep=""`` gives plain
+    concatenation, where they collide.
+    """
+    return F.concat_ws(sep, *[F.coalesce(col_(p).cast("string"), F.lit(null_text)) for p in parts])
+
+
+def filter_values(c: str | Column, include=None, exclude=None) -> Column:
+    """Predicate: value in ``include`` (if given) and not in ``exclude`` (if given).
+
+    As with SQL's ``<>`` and ``NOT IN``, a NULL value never passes an exclusion; the predicate
+    is never NULL.
+    """
+    c = col_(c)
+    pred = F.lit(True)
+    if include is not None:
+        pred = pred & F.coalesce(c.isin(*include), F.lit(False))
+    if exclude is not None:
+        pred = pred & c.isNotNull() & F.coalesce(~c.isin(*exclude), F.lit(False))
+    return pred

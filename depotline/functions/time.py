@@ -73,3 +73,10 @@ def epoch_millis(c: Column) -> Column:
     """Milliseconds since 1970-01-01 for a naive timestamp, sub-millisecond parts floored."""
     micros = micros_since_epoch(c)
     return ((micros - F.pmod(micros, F.lit(1000))) / F.lit(1000)).cast("long")
+
+
+def rolling_since(c: Column, as_of: datetime, days: int = 0, months: int = 0) -> Column:
+    """Rows within the last ``months`` and ``days`` before ``as_of``, time of day kept; no upper
+    bound, so rows after ``as_of`` pass too."""
+    start = add_months(as_of, -months) - timedelta(days=days)
+    return c >= ts_lit(start)

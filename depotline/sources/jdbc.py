@@ -29,6 +29,7 @@ RENAME_SQL = {
 }
 
 IN_LIST_CHUNK = 1000  # Oracle's limit on the number of values in one IN list
+BROADCAST_KEY_BOUND = 100_000  # largest proven key count that is broadcast for a semi-join
 
 
 def jdbc_scan(
@@ -117,6 +118,25 @@ def replace_remote_table(
     _run(connect, statements)
 
 
+def copy_remote_table(
+    spark: SparkSession,
+    source_url: str,
+    query: str,
+    target_url: str,
+    target_table: str,
+    connect: Callable,
+    source_properties: dict | None = None,
+    target_properties: dict | None = None,
+    dialect: str = "ansi",
+    table_exists: bool = True,
+    **scan_options,
+) -> None:
+    """Full copy between two databases: read ``query`` on the source (in parallel when
+    ``scan_options`` name a partition column or predicates) and replace the target table whole."""
+    df = jdbc_scan(spark, source_url, query=query, properties=source_properties, **scan_options)
+    replace_remote_table(df, target_url, target_table, connect, target_properties, dialect, table_exists)
+
+
 def sync_remote(
     spark: SparkSession,
     url: str,
@@ -151,7 +171,9 @@ def sync_remote(
     touched = changes.where(F.col("change_type").isin("deleted", "changed")).select(*keys)
     fetched = changes.where(F.col("change_type").isin("new", "changed")).select(*keys)
     jdbc_write(touched, url, keys_stage, "overwrite", properties)
-    jdbc_write(source.join(F.broadcast(fetched), keys, "left_semi"), url, rows_stage, "overwrite", properties)
+    if threshold is not None and threshold <= BROADCAST_KEY_BOUND:
+        fetched = F.broadcast(fetched)  # incremental mode proves fewer than `threshold` keys
+    jdbc_write(source.join(fetched, keys, "left_semi"), url, rows_stage, "overwrite", properties)
     match = " AND ".join(f"{table}.{k} = s.{k}" for k in keys)
     cols = ", ".join(source.columns)
     _run(
@@ -167,6 +189,7 @@ def sync_remote(
 
 
 __all__ = [
-    "jdbc_scan", "jdbc_write", "key_predicates", "remote_columns", "replace_remote_table", "sync_remote",
+    "copy_remote_table", "jdbc_scan", "jdbc_write", "key_predicates", "remote_columns", "replace_remote_table",
+    "sync_remote",
     "sql_literal", "change_counts",
 ]
