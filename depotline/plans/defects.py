@@ -445,9 +445,11 @@ def overdue_stages(stages: DataFrame, calendar: WorkCalendar, as_of: datetime) -
     ``overdue_minutes`` is the working time from the deadline to ``as_of``; ``is_open`` tells
     whether the stage's document still shows the stage's open status.
     """
+    # For these rows greatest(due_at, as_of) is as_of; taking it per row keeps the calendar
+    # lookup of the end instant an equi-join instead of a join on a constant.
     late = stages.where(
         F.col("start_at").isNotNull() & F.col("end_at").isNull() & (F.col("due_at") < ts_lit(as_of))
-    ).withColumn("_as_of", ts_lit(as_of))
+    ).withColumn("_as_of", F.greatest(F.col("due_at"), ts_lit(as_of)))
     late = calendar.with_minutes_between(late, "due_at", "_as_of", "overdue_minutes")
     return late.select(
         "team", "stage", "ticket_no", "owner_no", "start_at", "due_at", "overdue_minutes",

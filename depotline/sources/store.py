@@ -44,10 +44,23 @@ class Warehouse:
     def _commits(self, layer: str, name: str) -> str:
         return self.path(layer, name) + "/_commits"
 
+    def _path_exists(self, path: str) -> bool:
+        """Whether ``path`` exists on the warehouse file system (asked of the file system itself,
+        so a missing table is not a failed query)."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+    def has_rows_table(self, layer: str, name: str) -> bool:
+        """Whether an append-only table has been written."""
+        return self._path_exists(self.path(layer, name))
+
     def current_version(self, layer: str, name: str) -> str | None:
         known = _KNOWN_VERSIONS.get(self.path(layer, name))
         if known is not None:
             return known
+        if not self._path_exists(self._commits(layer, name)):
+            return None
         try:
             row = self.spark.read.text(self._commits(layer, name)).agg(F.max("value")).first()
         except AnalysisException:

@@ -29,6 +29,8 @@ def source_tag(path: str) -> str:
 
 
 def last_applied(warehouse: Warehouse, name: str) -> int | None:
+    if not warehouse.has_rows_table("meta", f"{name}__progress"):
+        return None
     try:
         row = warehouse.read_appended("meta", f"{name}__progress").agg(F.max("snap_no")).first()
     except AnalysisException:
