@@ -128,11 +128,13 @@ def full_refresh(
     target: DataFrame | None, source: DataFrame, keys: Sequence[str], propagate_deletes: bool = True
 ) -> DataFrame:
     """Full refresh with the same rows as :func:`apply_changes`: the source, plus (when deletes
-    are not propagated) every target row of keys absent from the source."""
+    are not propagated) every target row of keys absent from the source. Kept target rows take
+    the source's columns: a column the target lacks is NULL there, one only it has is dropped."""
     if propagate_deletes or target is None:
         return source
     gone = target.join(source.select(*keys).distinct(), list(keys), "left_anti")
-    return source.unionByName(gone.select(*source.columns))
+    gone = gone.select(*[c for c in gone.columns if c in source.columns])
+    return source.unionByName(gone, allowMissingColumns=True).select(*source.columns)
 
 
 @dataclass(frozen=True)

@@ -520,7 +520,7 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
 
     Returns one row per written table or collection with its row count.
     """
-    from ..sources.publish import publish_counted
+    from ..sources.publish import publish_all
     from ..sources.store import Warehouse
 
     inputs = DefectInputs.read(spark, base)
@@ -558,8 +558,6 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
         "defect_cause_tree": cause_tree(month),
         "defect_detail": json_documents(fact, key="ticket_no"),
     }
-    out = [("dwd.defect_sla_fact", fact_rows)]
-    for collection, df in published.items():
-        out.append((f"pub.{collection}", publish_counted(warehouse, df, collection)))
+    out = [("dwd.defect_sla_fact", fact_rows)] + publish_all(warehouse, published)
     warehouse.stamp_freshness("defect_sla")
     return spark.createDataFrame(out, "dataset string, rows long")

@@ -197,7 +197,7 @@ def contractor_dashboard_publish(spark: SparkSession, base: str, as_of: datetime
     Each collection is written completely before it replaces the previous one. Returns one row
     per collection with its row count.
     """
-    from ..sources.publish import publish_counted
+    from ..sources.publish import publish_all
     from ..sources.store import Warehouse
 
     warehouse = Warehouse(spark)
@@ -215,8 +215,6 @@ def contractor_dashboard_publish(spark: SparkSession, base: str, as_of: datetime
         "permit_detail": permit_detail(spark, base),
         "permit_on_site_roster": permit_on_site_roster(spark, base),
     }
-    out = []
-    for collection, df in figures.items():
-        out.append((f"pub.{collection}", publish_counted(warehouse, df, collection)))
+    out = publish_all(warehouse, figures)
     warehouse.stamp_freshness("contractor_dashboard")
     return spark.createDataFrame(out, "dataset string, rows long")

@@ -90,23 +90,37 @@ def sync_replica(
     source_label: str | None = None,
     stamp: bool = True,
 ) -> SyncOutcome:
-    """Bring ``layer.name`` up to ``source``; see the module docstring."""
+    """Bring ``layer.name`` up to ``source``; see the module docstring.
+
+    The target counts as drifted when the column list saved at its last full load is missing or
+    differs from the target's columns, or when the source's columns differ from the target's.
+    A missing or drifted target is refreshed fully; its counts are still computed (against the
+    columns both sides share) but the change set is not materialised, as nothing reads it twice.
+    """
     spark = warehouse.spark
     started = time.time()
     exists = warehouse.exists(layer, name)
     target = warehouse.read(layer, name) if exists else None
     drifted = False
-    if exists and warehouse.exists("meta", _saved_columns_name(name)):
-        saved = {(r["name"], r["type"].lower()) for r in warehouse.read("meta", _saved_columns_name(name)).collect()}
-        drifted = saved != {(f.name, f.dataType.simpleString()) for f in target.schema.fields}
+    if exists:
+        own = {(f.name, f.dataType.simpleString()) for f in target.schema.fields}
+        incoming = {(f.name, f.dataType.simpleString()) for f in source.schema.fields}
+        saved = None
+        if warehouse.exists("meta", _saved_columns_name(name)):
+            cols = warehouse.read("meta", _saved_columns_name(name)).collect()
+            saved = {(r["name"], r["type"].lower()) for r in cols}
+        drifted = saved != own or incoming != own
     if target is not None and not drifted:
         changes = reliable_checkpoint(change_set(source, target, keys, compare), spark)
+    elif target is not None:
+        shared = [c for c in source.columns if c in target.columns]
+        shared_compare = None if compare is None else [c for c in compare if c in shared]
+        changes = change_set(source.select(*shared), target.select(*shared), keys, shared_compare)
     else:
-        empty = target if target is not None else source.limit(0)
-        changes = reliable_checkpoint(change_set(source, empty, keys, compare), spark)
+        changes = change_set(source, source.limit(0), keys, compare)
     d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
     if d["mode"] == "full":
-        result = full_refresh(target if not drifted else None, source, keys, propagate_deletes)
+        result = full_refresh(target, source, keys, propagate_deletes)
     else:
         result = apply_changes(target, source, changes, keys, propagate_deletes, fetched_bound=threshold)
     version, rows_after = warehouse.replace_counted(result, layer, name)

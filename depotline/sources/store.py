@@ -1,11 +1,13 @@
 """Warehouse tables on shared storage with whole-version commits.
 
 A table ``<root>/<layer>/<name>`` holds version folders ``v=<version>`` and a commit log
-``_commits`` of one-line text files. A write first materialises the complete new version, then
-appends its commit line; readers take the newest committed version. So a table can be rebuilt from
-its own contents, a failed write leaves the previous version in place, and a published collection
-is replaced only once its successor is complete. Append-only tables (audit trails) are plain
-Parquet folders written in append mode.
+``_commits`` with one empty marker file per committed version, named after it. A write first
+materialises the complete new version, then creates its marker; readers take the newest marked
+version. So a table can be rebuilt from its own contents, a failed write leaves the previous
+version in place, and a published collection is replaced only once its successor is complete.
+Markers are created and listed through the warehouse's Hadoop file system, which costs one
+file-system call instead of a Spark job per commit or look-up. Append-only tables (audit
+trails) are plain Parquet folders written in append mode.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,12 +23,8 @@ from pyspark.sql import types as T
 from ..session import warehouse_root
 
 
-# Versions committed by this application, so reading a table just written needs no look-up job.
-# Versions committed by other applications are found in the commit log on first read.
-_KNOWN_VERSIONS: dict[str, str] = {}
-
-
 def _new_version() -> str:
+    """Version names sort in commit-time order: nanoseconds, then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -44,31 +41,36 @@ class Warehouse:
     def _commits(self, layer: str, name: str) -> str:
         return self.path(layer, name) + "/_commits"
 
+    # --- file system ---------------------------------------------------------------------------
+
+    def _fs_path(self, path: str):
+        sc = self.spark.sparkContext
+        p = sc._jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
     def _path_exists(self, path: str) -> bool:
-        """Whether ``path`` exists on the warehouse file system (asked of the file system itself,
-        so a missing table is not a failed query)."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        """Whether ``path`` exists (asked of the file system, so a missing table is not a failed query)."""
+        p, fs = self._fs_path(path)
+        return bool(fs.exists(p))
 
     def has_rows_table(self, layer: str, name: str) -> bool:
         """Whether an append-only table has been written."""
         return self._path_exists(self.path(layer, name))
 
+    def _mark_committed(self, layer: str, name: str, version: str) -> None:
+        p, fs = self._fs_path(f"{self._commits(layer, name)}/{version}")
+        fs.create(p, False).close()  # fails rather than overwrite an existing marker
+
+    # --- versions --------------------------------------------------------------------------------
+
     def current_version(self, layer: str, name: str) -> str | None:
-        known = _KNOWN_VERSIONS.get(self.path(layer, name))
-        if known is not None:
-            return known
-        if not self._path_exists(self._commits(layer, name)):
-            return None
-        try:
-            row = self.spark.read.text(self._commits(layer, name)).agg(F.max("value")).first()
-        except AnalysisException:
+        """The newest committed version, or None if the table was never committed."""
+        p, fs = self._fs_path(self._commits(layer, name))
+        if not fs.exists(p):
             return None
-        version = row[0] if row else None
-        if version is not None:
-            _KNOWN_VERSIONS[self.path(layer, name)] = version
-        return version
+        names = [st.getPath().getName() for st in fs.listStatus(p)]
+        versions = [n for n in names if not n.startswith((".", "_"))]
+        return max(versions) if versions else None
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
@@ -94,10 +96,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path(layer, name)}/v={version}")
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("append").text(
-            self._commits(layer, name)
-        )
-        _KNOWN_VERSIONS[self.path(layer, name)] = version
+        self._mark_committed(layer, name, version)
         return version, int(observed.get.get("rows", 0))
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:

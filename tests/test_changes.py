@@ -113,6 +113,24 @@ def test_sync_replica_modes_give_same_rows(spark):
     assert results[1] == results[None] == _distinct_sets(src.collect())
 
 
+def test_sync_replica_new_source_column_forces_full_refresh_and_keeps_history(spark):
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/sync_drift")
+    old = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "id string, v int")
+    first = sync_replica(wh, "t", old, ["id"], propagate_deletes=False)
+    assert first.reason == "no_target" and first.n_new == 2 and first.rows_after == 3
+    # the source gains a column and loses id 'b'
+    new = spark.createDataFrame([("a", 1, "x"), ("c", 3, None)], "id string, v int, w string")
+    out = sync_replica(wh, "t", new, ["id"], propagate_deletes=False)
+    assert (out.mode, out.reason) == ("full", "schema_drift")
+    assert (out.n_new, out.n_deleted, out.n_changed) == (1, 1, 0)
+    rows = sorted(map(tuple, wh.read("ods", "t").collect()), key=str)
+    assert rows == sorted([("a", 1, "x"), ("c", 3, None), ("b", 2, None), ("b", 2, None)], key=str)
+    # the saved column list now matches, so an unchanged rerun is incremental and changes nothing
+    again = sync_replica(wh, "t", new, ["id"], propagate_deletes=False)
+    assert again.mode == "incremental" and (again.n_new, again.n_changed) == (0, 0)
+    assert sorted(map(tuple, wh.read("ods", "t").collect()), key=str) == rows
+
+
 def test_schema_drift_lists(spark):
     cur = spark.createDataFrame([("a", "bigint"), ("b", "string"), ("c", "int")], "name string, type string")
     saved = spark.createDataFrame([("a", "bigint"), ("b", "VARCHAR(20)"), ("d", "int")], "name string, type string")
