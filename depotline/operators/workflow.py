@@ -34,23 +34,30 @@ DEFECT_MILESTONES: tuple[Milestone, ...] = (
 )
 
 
-def inherit_root_process(instances: DataFrame) -> DataFrame:
-    """Running instance rows with ``process_key``: their own process if not blank, else the root's.
+def with_process_key(instances: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """``rows`` (by default every instance row) with ``process_key``: the row's own process if
+    not blank, else its root's.
 
     The root is any instance row whose ``instance_id`` equals this row's ``root_id`` and whose
-    process is not blank (the smallest such process if they differ). One hop only.
+    process is not blank (the smallest such process if they differ). One hop only. Roots are
+    reduced to one row per instance before the join, so a repeated instance cannot multiply rows.
     """
     roots = (
         instances.where(~is_blank("process"))
         .groupBy(F.col("instance_id").alias("_root_instance"))
         .agg(F.min("process").alias("_root_process"))
     )
-    running = instances.where(F.col("state") == "running")
-    joined = running.join(roots, running["root_id"] == roots["_root_instance"], "left")
+    rows = instances if rows is None else rows
+    joined = rows.join(roots, rows["root_id"] == roots["_root_instance"], "left")
     key = F.when(~is_blank(F.col("process")), F.col("process")).otherwise(F.col("_root_process"))
     return joined.withColumn("process_key", key).drop("_root_instance", "_root_process")
 
 
+def inherit_root_process(instances: DataFrame) -> DataFrame:
+    """Running instance rows with ``process_key`` (see :func:`with_process_key`)."""
+    return with_process_key(instances, instances.where(F.col("state") == "running"))
+
+
 def workflow_instances(
     instances: DataFrame,
     reports: DataFrame,

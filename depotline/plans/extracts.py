@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import decode_codes
 from ..operators.people import person_dimension
+from ..operators.workflow import with_process_key
 from ..sources.store import Warehouse
 from ..sources.tables import Tables
 from .defects import REPORT_STATUS, TREATMENT_STATUS
@@ -96,3 +97,28 @@ def extract_proposals(spark: SparkSession, base: str) -> DataFrame:
     """Proposals with the first proposer's name and organisation from the person dimension."""
     t = Tables(spark, base)
     return proposals_with_people(t.proposals, t.staff)
+
+
+WORKFLOW_LOG_COLUMNS = ("id", "instance_id", "ts", "activity", "result", "operator_no")
+WORKFLOW_INSTANCE_COLUMNS = (
+    "id", "instance_id", "ticket_no", "entity", "process", "process_key", "state", "root_id", "started_at",
+)
+
+
+def extract_workflow_log(spark: SparkSession, base: str) -> DataFrame:
+    """The workflow operation log, incrementally synced into its replica.
+
+    Rows that share an id are copies made by the extraction, so the replica keeps each distinct
+    row once (a whole-row distinct, so rows that differ are never merged). The distinct is a
+    hash aggregation keyed by the whole row, so the instance that owns a large share of the log
+    is spread over many tasks.
+    """
+    log = Tables(spark, base).flow_log.select(*WORKFLOW_LOG_COLUMNS).distinct()
+    return _synced(spark, "workflow_log", log)
+
+
+def extract_workflow_instances(spark: SparkSession, base: str) -> DataFrame:
+    """Workflow instances, finished and running, with the process key a running sub-instance
+    inherits from its root, incrementally synced into their replica."""
+    instances = with_process_key(Tables(spark, base).flow_instances).select(*WORKFLOW_INSTANCE_COLUMNS)
+    return _synced(spark, "workflow_instances", instances)

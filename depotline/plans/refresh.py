@@ -24,6 +24,8 @@ STEPS: tuple[tuple[str, Callable, tuple[str, ...]], ...] = (
     ("extract_defect_treatments", extracts.extract_defect_treatments, ()),
     ("extract_permits", extracts.extract_permits, ()),
     ("extract_work_reports", replication.extract_work_reports, ()),
+    ("extract_workflow_log", extracts.extract_workflow_log, ()),
+    ("extract_workflow_instances", extracts.extract_workflow_instances, ()),
     ("defect_sla_publish", defects.defect_sla_publish,
      ("extract_staff", "extract_holiday_overrides", "extract_defect_reports", "extract_defect_treatments")),
     ("contractor_dashboard_publish", permits.contractor_dashboard_publish, ("extract_permits", "extract_staff")),

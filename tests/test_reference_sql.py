@@ -25,6 +25,8 @@ JOBS = {
     "extract_proposals": extracts.extract_proposals,
     "extract_staff": extracts.extract_staff,
     "extract_work_reports": replication.extract_work_reports,
+    "extract_workflow_instances": extracts.extract_workflow_instances,
+    "extract_workflow_log": extracts.extract_workflow_log,
     "inherit_root_process": defects.inherit_root_process,
     "monthly_work_hours": replication.monthly_work_hours,
     "permit_breakdowns": permits.permit_breakdowns,
