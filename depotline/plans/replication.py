@@ -37,7 +37,7 @@ from ..operators.changes import (
 )
 from ..session import reliable_checkpoint
 from ..sources.metadata import column_metadata, column_types
-from ..sources.store import Warehouse
+from ..sources.store import Warehouse, bucket_of
 from ..sources.tables import Tables
 
 WORK_REPORT_COLUMNS = ("id", "worked_at", "worker", "hours", "extra_hours")
@@ -89,9 +89,14 @@ def sync_replica(
     step: int = 1,
     source_label: str | None = None,
     stamp: bool = True,
+    buckets: int | None = None,
 ) -> SyncOutcome:
     """Bring ``layer.name`` up to ``source``; see the module docstring.
 
+    The replica is bucketed by ``keys`` into ``buckets`` buckets (default: the session's shuffle
+    partitions, fixed at the first full load). An incremental refresh rewrites only the buckets
+    holding keys it removes or fetches.
+
     The target counts as drifted when the column list saved at its last full load is missing or
     differs from the target's columns, or when the source's columns differ from the target's.
     A missing or drifted target is refreshed fully; its counts are still computed (against the
@@ -119,11 +124,24 @@ def sync_replica(
     else:
         changes = change_set(source, source.limit(0), keys, compare)
     d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
+    n_buckets = buckets or default_buckets(spark)
+    m = warehouse.manifest(layer, name) if exists else None
     if d["mode"] == "full":
         result = full_refresh(target, source, keys, propagate_deletes)
-    else:
+        version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
+    elif m is None or list(m["keys"]) != list(keys):
         result = apply_changes(target, source, changes, keys, propagate_deletes, fetched_bound=threshold)
-    version, rows_after = warehouse.replace_counted(result, layer, name)
+        version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
+    else:
+        bucket = bucket_of(keys, m["buckets"])
+        moving = ["new", "changed", "deleted"] if propagate_deletes else ["new", "changed"]
+        # at most one value per bucket, so the list is bounded by the bucket count
+        touched = [
+            r[0] for r in changes.where(F.col("change_type").isin(*moving)).select(bucket.alias("_b")).distinct().collect()
+        ]
+        part = warehouse.read_buckets(layer, name, touched)
+        result = apply_changes(part, source, changes, keys, propagate_deletes, fetched_bound=threshold)
+        version, rows_after = warehouse.update_buckets(result, layer, name, touched)
     if d["mode"] == "full":
         warehouse.replace(column_types(source).coalesce(1), "meta", _saved_columns_name(name))
     audit = spark.createDataFrame(
@@ -141,9 +159,27 @@ def sync_replica(
     return SyncOutcome(d["n_new"], d["n_deleted"], d["n_changed"], d["mode"], d["reason"], rows_after, version)
 
 
-def replace_table(warehouse: Warehouse, name: str, df: DataFrame, layer: str = "ods", stamp: bool = True) -> str:
-    """Full extract: replace the table whole (the new version is complete before it is committed)."""
-    version = warehouse.replace(df, layer, name)
+def default_buckets(spark: SparkSession) -> int:
+    """Bucket count of a new replica: the session's shuffle partitions, sized for the cluster."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def replace_table(
+    warehouse: Warehouse,
+    name: str,
+    df: DataFrame,
+    layer: str = "ods",
+    stamp: bool = True,
+    keys: Sequence[str] | None = None,
+    buckets: int | None = None,
+) -> str:
+    """Full extract: replace the table whole (the new version is complete before it is committed).
+
+    With ``keys`` the table is bucketed by them, ready for incremental refreshes."""
+    if keys:
+        version = warehouse.replace_bucketed(df, layer, name, keys, buckets or default_buckets(warehouse.spark))[0]
+    else:
+        version = warehouse.replace(df, layer, name)
     warehouse.replace(column_types(df).coalesce(1), "meta", _saved_columns_name(name))
     if stamp:
         warehouse.stamp_freshness(name)
@@ -190,7 +226,7 @@ def replay_snapshots(
     nos = list(snap_nos) if snap_nos is not None else snap_numbers(snaps)
     outcomes = []
     first = snapshot(snaps, nos[0])
-    replace_table(warehouse, name, first, stamp=False)
+    replace_table(warehouse, name, first, stamp=False, keys=WORK_REPORT_KEYS)
     for i, no in enumerate(nos[1:], start=1):
         outcomes.append(
             sync_replica(

@@ -8,12 +8,21 @@ version in place, and a published collection is replaced only once its successor
 Markers are created and listed through the warehouse's Hadoop file system, which costs one
 file-system call instead of a Spark job per commit or look-up. Append-only tables (audit
 trails) are plain Parquet folders written in append mode.
+
+Keyed replicas are *bucketed*: rows are spread over a fixed number of buckets by a hash of their
+key, each bucket is a folder, and the commit marker holds a manifest naming the version folder
+that holds each bucket, with its row count and the table's schema. An incremental refresh then
+writes only the buckets its changed keys fall into and carries every other bucket over by
+reference, so its cost follows the size of the change, not of the table; the commit is still a
+single marker, so readers see the old or the new table, never a mix.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -23,6 +32,14 @@ from pyspark.sql import types as T
 from ..session import warehouse_root
 
 
+BUCKET_COLUMN = "_bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    """The bucket of each row: a hash of its key columns modulo ``buckets`` (NULL keys included)."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def _new_version() -> str:
     """Version names sort in commit-time order: nanoseconds, then a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -57,9 +74,29 @@ class Warehouse:
         """Whether an append-only table has been written."""
         return self._path_exists(self.path(layer, name))
 
-    def _mark_committed(self, layer: str, name: str, version: str) -> None:
+    def _mark_committed(self, layer: str, name: str, version: str, manifest: dict | None = None) -> None:
         p, fs = self._fs_path(f"{self._commits(layer, name)}/{version}")
-        fs.create(p, False).close()  # fails rather than overwrite an existing marker
+        out = fs.create(p, False)  # fails rather than overwrite an existing marker
+        try:
+            if manifest is not None:
+                out.write(bytearray(json.dumps(manifest).encode("utf-8")))
+        finally:
+            out.close()
+
+    def manifest(self, layer: str, name: str, version: str | None = None) -> dict | None:
+        """The bucket manifest of the current (or given) version; None for a whole-folder table."""
+        version = version or self.current_version(layer, name)
+        if version is None:
+            return None
+        p, fs = self._fs_path(f"{self._commits(layer, name)}/{version}")
+        if fs.getFileStatus(p).getLen() == 0:
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(text)
 
     # --- versions --------------------------------------------------------------------------------
 
@@ -79,7 +116,25 @@ class Warehouse:
         version = self.current_version(layer, name)
         if version is None:
             raise FileNotFoundError(f"table {layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(f"{self.path(layer, name)}/v={version}")
+        m = self.manifest(layer, name, version)
+        if m is None:
+            return self.spark.read.parquet(f"{self.path(layer, name)}/v={version}")
+        return self._read_parts(layer, name, m, m["parts"])
+
+    def read_buckets(self, layer: str, name: str, buckets: Iterable[int]) -> DataFrame:
+        """Only the rows of the given buckets of a bucketed table (their folders alone are read)."""
+        m = self.manifest(layer, name)
+        if m is None:
+            raise ValueError(f"table {layer}.{name} is not bucketed")
+        wanted = {str(b) for b in buckets}
+        return self._read_parts(layer, name, m, {b: v for b, v in m["parts"].items() if b in wanted})
+
+    def _read_parts(self, layer: str, name: str, m: dict, parts: dict) -> DataFrame:
+        schema = T.StructType.fromJson(m["schema"])
+        paths = [f"{self.path(layer, name)}/v={ver}/{BUCKET_COLUMN}={b}" for b, (ver, _rows) in sorted(parts.items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def replace(self, df: DataFrame, layer: str, name: str, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next version and commit it; returns the version."""
@@ -99,6 +154,53 @@ class Warehouse:
         self._mark_committed(layer, name, version)
         return version, int(observed.get.get("rows", 0))
 
+    # --- bucketed tables ---------------------------------------------------------------------------
+
+    def _write_buckets(self, df: DataFrame, layer: str, name: str, keys: Sequence[str], buckets: int):
+        """Write ``df`` into a new version folder, one sub-folder (and file) per bucket; returns
+        the version and the row count of each bucket written."""
+        version = _new_version()
+        out = f"{self.path(layer, name)}/v={version}"
+        b = bucket_of(keys, buckets)
+        df.withColumn(BUCKET_COLUMN, b).repartition(buckets, BUCKET_COLUMN).write.mode("errorifexists").partitionBy(
+            BUCKET_COLUMN
+        ).parquet(out)
+        p, fs = self._fs_path(out)
+        written = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+        if not any(n.startswith(BUCKET_COLUMN + "=") for n in written):
+            return version, {}
+        with_bucket = T.StructType(df.schema.fields + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
+        counts = self.spark.read.schema(with_bucket).parquet(out).groupBy(BUCKET_COLUMN).count().collect()
+        return version, {str(r[0]): int(r[1]) for r in counts}
+
+    def replace_bucketed(
+        self, df: DataFrame, layer: str, name: str, keys: Sequence[str], buckets: int
+    ) -> tuple[str, int]:
+        """Write ``df`` as the table's next version, bucketed by ``keys``; returns the version and
+        the number of rows."""
+        version, counts = self._write_buckets(df, layer, name, keys, buckets)
+        manifest = {
+            "keys": list(keys), "buckets": buckets, "schema": df.schema.jsonValue(),
+            "parts": {b: [version, n] for b, n in counts.items()},
+        }
+        self._mark_committed(layer, name, version, manifest)
+        return version, sum(counts.values())
+
+    def update_buckets(self, df: DataFrame, layer: str, name: str, touched: Iterable[int]) -> tuple[str, int]:
+        """Replace the ``touched`` buckets of a bucketed table with the rows of ``df`` (which must
+        hold every row those buckets are to contain, and only those) and carry the other buckets
+        over; returns the new version and the table's row count."""
+        m = self.manifest(layer, name)
+        if m is None:
+            raise ValueError(f"table {layer}.{name} is not bucketed")
+        touched = {int(b) for b in touched}
+        rows = df.where(bucket_of(m["keys"], m["buckets"]).isin(*touched)) if touched else df.limit(0)
+        version, counts = self._write_buckets(rows, layer, name, m["keys"], m["buckets"])
+        parts = {b: v for b, v in m["parts"].items() if int(b) not in touched}
+        parts.update({b: [version, n] for b, n in counts.items()})
+        self._mark_committed(layer, name, version, {**m, "parts": parts})
+        return version, sum(n for _v, n in parts.values())
+
     def append(self, df: DataFrame, layer: str, name: str) -> None:
         """Append rows, by name, to an append-only table."""
         df.write.mode("append").parquet(self.path(layer, name))

@@ -65,7 +65,7 @@ def snapshot_batch_writer(
                     continue
                 snap = batch.where(F.col("snap_no") == F.lit(no)).select(*columns)
                 if done is None or not warehouse.exists("ods", name):
-                    replace_table(warehouse, name, snap)
+                    replace_table(warehouse, name, snap, keys=keys)
                 else:
                     sync_replica(
                         warehouse, name, snap, keys, threshold=threshold, propagate_deletes=propagate_deletes,

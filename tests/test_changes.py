@@ -131,6 +131,33 @@ def test_sync_replica_new_source_column_forces_full_refresh_and_keeps_history(sp
     assert sorted(map(tuple, wh.read("ods", "t").collect()), key=str) == rows
 
 
+def test_incremental_sync_rewrites_only_touched_buckets(spark):
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/sync_buckets")
+    rows = [(f"k{i}", i % 7, None if i % 5 == 0 else f"v{i}") for i in range(200)] + [("k1", 1, "v1")]
+    old = spark.createDataFrame(rows, "id string, a int, b string")
+    first = sync_replica(wh, "t", old, ["id"], buckets=16)
+    before = wh.manifest("ods", "t")
+    assert first.mode == "full" and before["buckets"] == 16 and len(before["parts"]) > 8
+    assert first.rows_after == 201
+    # one key edited, one deleted, one added
+    edited = [r for r in rows if r[0] not in ("k3", "k4")] + [("k3", 99, "changed"), ("new", 0, None)]
+    new = spark.createDataFrame(edited, "id string, a int, b string")
+    out = sync_replica(wh, "t", new, ["id"], buckets=16)
+    assert out.mode == "incremental" and (out.n_new, out.n_deleted, out.n_changed) == (1, 1, 1)
+    after = wh.manifest("ods", "t")
+    rewritten = {b for b, (v, _n) in after["parts"].items() if v == out.version}
+    carried = {b: p for b, p in after["parts"].items() if b not in rewritten}
+    assert 1 <= len(rewritten) <= 3
+    assert all(before["parts"][b] == p for b, p in carried.items())
+    got = sorted(map(tuple, wh.read("ods", "t").collect()), key=str)
+    assert got == sorted(edited, key=str)
+    assert out.rows_after == len(edited)
+    # nothing changed: no bucket is rewritten and the rows stay
+    same = sync_replica(wh, "t", new, ["id"], buckets=16)
+    assert same.mode == "incremental" and wh.manifest("ods", "t")["parts"] == after["parts"]
+    assert same.rows_after == len(edited)
+
+
 def test_schema_drift_lists(spark):
     cur = spark.createDataFrame([("a", "bigint"), ("b", "string"), ("c", "int")], "name string, type string")
     saved = spark.createDataFrame([("a", "bigint"), ("b", "VARCHAR(20)"), ("d", "int")], "name string, type string")
