@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.workflow import DEFECT_MILESTONES, workflow_instances
 from ..session import checkpoint_dir
-from ..sources.store import Warehouse
+from ..sources.store import Warehouse, bucket_of
 from ..sources.tables import SCHEMAS, Tables
 from .snapshots import source_tag
 
@@ -41,14 +41,29 @@ def milestone_updates(log_stream: DataFrame, instances: DataFrame, specs=DEFECT_
     return joined.groupBy("ticket_no").agg(*aggs)
 
 
-def upsert_writer(warehouse: Warehouse, name: str):
+def upsert_writer(warehouse: Warehouse, name: str, buckets: int | None = None):
+    """The ``foreachBatch`` function: upsert the batch's tickets into the bucketed milestone table.
+
+    Only the buckets that hold a ticket of the batch are rewritten; the others are carried over,
+    so a micro-batch costs in proportion to the tickets it touches, not to the whole table.
+    """
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        if warehouse.exists("dwd", name):
-            old = warehouse.read("dwd", name)
+        batch = batch.persist()
+        try:
+            m = warehouse.manifest("dwd", name) if warehouse.exists("dwd", name) else None
+            if m is None:
+                n = buckets or max(1, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
+                warehouse.replace_bucketed(batch, "dwd", name, ["ticket_no"], n)
+                return
+            bucket = bucket_of(["ticket_no"], m["buckets"])
+            # at most one value per bucket
+            touched = [r[0] for r in batch.select(bucket.alias("_b")).distinct().collect()]
+            old = warehouse.read_buckets("dwd", name, touched)
             merged = old.join(batch.select("ticket_no"), "ticket_no", "left_anti").unionByName(batch)
-        else:
-            merged = batch
-        warehouse.replace(merged, "dwd", name)
+            warehouse.update_buckets(merged, "dwd", name, touched)
+        finally:
+            batch.unpersist()
 
     return apply
 
