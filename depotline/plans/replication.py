@@ -6,7 +6,8 @@
    change set once in the checkpoint directory, so the counts and the write see the same keys;
 2. decide between a full and an incremental refresh (missing target, drifted columns, or more
    new plus changed keys than the threshold mean full);
-3. write the new replica version, append an audit row and stamp the dataset's freshness.
+3. write the new replica version and append an audit row, which is also the dataset's freshness
+   stamp.
 
 Both refresh modes give the same rows. Work-hour reports have one row per worker line, so an id
 names a group of rows that is always replaced whole and never de-duplicated.
@@ -57,6 +58,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("rows_after", T.LongType()),
         T.StructField("synced_at", T.TimestampNTZType()),
         T.StructField("seconds", T.DoubleType()),
+        T.StructField("stamped", T.BooleanType()),  # also the dataset's freshness stamp
     ]
 )
 
@@ -122,8 +124,13 @@ def sync_replica(
         shared_compare = None if compare is None else [c for c in compare if c in shared]
         changes = change_set(source.select(*shared), target.select(*shared), keys, shared_compare)
     else:
-        changes = change_set(source, source.limit(0), keys, compare)
-    d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
+        changes = None
+    if changes is None:
+        # first load: every distinct key is new, and the refresh is full whatever the counts
+        n_new = source.select(*keys).distinct().count()
+        d = {"n_new": n_new, "n_deleted": 0, "n_changed": 0, "mode": "full", "reason": "no_target"}
+    else:
+        d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
     n_buckets = buckets or default_buckets(spark)
     m = warehouse.manifest(layer, name) if exists else None
     if d["mode"] == "full":
@@ -148,14 +155,12 @@ def sync_replica(
         [
             (
                 run_id or uuid.uuid4().hex, name, step, source_label, d["n_new"], d["n_deleted"], d["n_changed"],
-                d["mode"], d["reason"], rows_after, datetime.now(), time.time() - started,
+                d["mode"], d["reason"], rows_after, datetime.now(), time.time() - started, stamp,
             )
         ],
         AUDIT_SCHEMA,
     )
-    warehouse.append(audit.coalesce(1), "logger", "sync_audit")
-    if stamp:
-        warehouse.stamp_freshness(name)
+    warehouse.append(audit.coalesce(1), *Warehouse.AUDIT_TABLE)
     return SyncOutcome(d["n_new"], d["n_deleted"], d["n_changed"], d["mode"], d["reason"], rows_after, version)
 
 
@@ -294,7 +299,7 @@ def sync_audit(spark: SparkSession, base: str, threshold: int | None = DEFAULT_T
     """Audit trail of syncing the work-report replica through all snapshots in order."""
     warehouse = Warehouse(spark)
     run_id, _ = replay_snapshots(warehouse, Tables(spark, base).work_report_snaps, "work_reports_audited", None, True, threshold)
-    audit = warehouse.read_appended("logger", "sync_audit", AUDIT_SCHEMA).where(F.col("run_id") == run_id)
+    audit = warehouse.read_appended(*Warehouse.AUDIT_TABLE, AUDIT_SCHEMA).where(F.col("run_id") == run_id)
     steps = F.split(F.col("source_label"), "->")
     return audit.select(
         steps[0].cast("int").alias("from_snap"),

@@ -222,7 +222,26 @@ class Warehouse:
         stamp = self.spark.createDataFrame([(dataset, as_of or datetime.now())], self.FRESHNESS_SCHEMA)
         self.append(stamp.coalesce(1), "meta", "freshness")
 
+    # Sync audit rows double as freshness stamps (when flagged ``stamped``), so a sync appends one
+    # row, not two.
+    AUDIT_TABLE = ("logger", "sync_audit")
+    _AUDIT_STAMP_SCHEMA = T.StructType(
+        [
+            T.StructField("dataset", T.StringType()),
+            T.StructField("synced_at", T.TimestampNTZType()),
+            T.StructField("stamped", T.BooleanType()),
+        ]
+    )
+
     def freshness(self) -> DataFrame:
-        """One row per dataset: its latest refresh time."""
-        stamps = self.read_appended("meta", "freshness", self.FRESHNESS_SCHEMA)
+        """One row per dataset: its latest refresh time, from stamps and stamped sync audit rows."""
+        parts = []
+        if self.has_rows_table("meta", "freshness"):
+            parts.append(self.read_appended("meta", "freshness", self.FRESHNESS_SCHEMA))
+        if self.has_rows_table(*self.AUDIT_TABLE):
+            audit = self.read_appended(*self.AUDIT_TABLE, self._AUDIT_STAMP_SCHEMA)
+            parts.append(audit.where(F.col("stamped")).select("dataset", F.col("synced_at").alias("refreshed_at")))
+        if not parts:
+            return self.spark.createDataFrame([], self.FRESHNESS_SCHEMA)
+        stamps = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return stamps.groupBy("dataset").agg(F.max("refreshed_at").alias("refreshed_at"))

@@ -2,8 +2,8 @@
 
 Snapshot files land in a folder; each file holds whole snapshots (all rows of each ``snap_no``
 it contains), so a snapshot is never applied half-arrived. Every micro-batch applies its
-snapshots in ``snap_no`` order through ``sync_replica`` and records each applied number in a
-progress table right after the replica commit. A restart resumes from the stream checkpoint;
+snapshots in ``snap_no`` order through ``sync_replica``, whose audit row, appended right after
+the replica commit, records the applied number. A restart resumes from the stream checkpoint;
 snapshots at or below the recorded progress are skipped, so none is applied twice or skipped,
 and re-applying a snapshot whose progress row was lost changes nothing.
 """
@@ -12,12 +12,11 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.changes import DEFAULT_THRESHOLD
-from ..plans.replication import WORK_REPORT_COLUMNS, WORK_REPORT_KEYS, replace_table, sync_replica
+from ..plans.replication import AUDIT_SCHEMA, WORK_REPORT_COLUMNS, WORK_REPORT_KEYS, sync_replica
 from ..session import checkpoint_dir
 from ..sources.store import Warehouse
 from ..sources.tables import SCHEMAS
@@ -29,20 +28,15 @@ def source_tag(path: str) -> str:
 
 
 def last_applied(warehouse: Warehouse, name: str) -> int | None:
-    if not warehouse.has_rows_table("meta", f"{name}__progress"):
-        return None
-    try:
-        row = warehouse.read_appended("meta", f"{name}__progress").agg(F.max("snap_no")).first()
-    except AnalysisException:
+    """The largest snapshot number applied to replica ``name``, from its sync audit rows (each
+    applied snapshot appends one, right after the replica commit, with the number as its step)."""
+    if not warehouse.has_rows_table(*Warehouse.AUDIT_TABLE):
         return None
+    audit = warehouse.read_appended(*Warehouse.AUDIT_TABLE, AUDIT_SCHEMA)
+    row = audit.where(F.col("dataset") == name).agg(F.max("step")).first()
     return row[0] if row else None
 
 
-def _record(warehouse: Warehouse, name: str, snap_no: int) -> None:
-    row = warehouse.spark.createDataFrame([(snap_no,)], "snap_no int")
-    warehouse.append(row.coalesce(1), "meta", f"{name}__progress")
-
-
 def snapshot_batch_writer(
     warehouse: Warehouse,
     name: str,
@@ -64,14 +58,11 @@ def snapshot_batch_writer(
                 if done is not None and no <= done:
                     continue
                 snap = batch.where(F.col("snap_no") == F.lit(no)).select(*columns)
-                if done is None or not warehouse.exists("ods", name):
-                    replace_table(warehouse, name, snap, keys=keys)
-                else:
-                    sync_replica(
-                        warehouse, name, snap, keys, threshold=threshold, propagate_deletes=propagate_deletes,
-                        source_label=f"snap {no}",
-                    )
-                _record(warehouse, name, no)
+                # the first snapshot finds no replica and loads fully; its audit row records it too
+                sync_replica(
+                    warehouse, name, snap, keys, threshold=threshold, propagate_deletes=propagate_deletes,
+                    step=no, source_label=f"snap {no}",
+                )
                 done = no
         finally:
             batch.unpersist()

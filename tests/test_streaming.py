@@ -52,8 +52,9 @@ def test_snapshot_stream_with_restart(spark):
     run_snapshot_stream(spark, feed, "replica", True, warehouse=wh, file_glob="snap_*")
     final = _rows(wh.read("ods", "replica"))
     assert set(final) == set(_rows(snaps.where("snap_no = 4").select(*WORK_REPORT_COLUMNS)))
-    progress = sorted(r.snap_no for r in wh.read_appended("meta", "replica__progress").collect())
-    assert progress == [1, 2, 3, 4]
+    # every snapshot was applied exactly once: one audit row each, with its number as the step
+    applied = sorted(r.step for r in wh.read_appended(*Warehouse.AUDIT_TABLE).where("dataset = 'replica'").collect())
+    assert applied == [1, 2, 3, 4]
 
 
 def test_retaining_stream_keeps_latest_rows_of_every_id(spark):
