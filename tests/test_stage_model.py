@@ -228,3 +228,32 @@ def test_on_time_by_team_matches_model(spark, case):
             (r["overall_rate"] is None and expected_rate is None) or abs(r["overall_rate"] - expected_rate) < 1e-9
             for r in rows_of_stage
         )
+
+
+def test_response_sla_matches_model(spark, case):
+    folder, expected = case
+    report_tickets = {r["ticket_no"] for r in rows(folder, "defect_reports") if r["ticket_no"] is not None}
+    got = {r["ticket_no"]: r for r in defects.response_sla(spark, folder, AS_OF).collect()}
+    assert set(got) == report_tickets
+    for ticket in report_tickets:
+        start, end, due, minutes, st, _open = expected[(ticket, "response")]
+        g = got[ticket]
+        assert (g["start_at"], g["end_at"], g["due_at"], g["status"]) == (start, end, due, st), ticket
+        assert (g["work_minutes"] is None and minutes is None) or abs(g["work_minutes"] - minutes) < 1e-6
+
+
+def test_stage_minutes_percentiles_within_rank_tolerance(spark, case):
+    folder, expected = case
+    got = {r["stage"]: r for r in defects.stage_minutes_percentiles(spark, folder).collect()}
+    for stage in STAGES:
+        values = sorted(v[3] for (_t, s), v in expected.items() if s == stage and v[3] is not None)
+        if not values:
+            assert stage not in got
+            continue
+        n = len(values)
+        row = got[stage]
+        assert row["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            lo_rank = max(0, int(q * n - 0.01 * n) - 1)
+            hi_rank = min(n - 1, int(q * n + 0.01 * n) + 1)
+            assert values[lo_rank] <= row[col] <= values[hi_rank], (stage, col)
