@@ -108,12 +108,16 @@ def sync_replica(
     started = time.time()
     exists = warehouse.exists(layer, name)
     target = warehouse.read(layer, name) if exists else None
+    m = warehouse.manifest(layer, name) if exists else None
     drifted = False
     if exists:
         own = {(f.name, f.dataType.simpleString()) for f in target.schema.fields}
         incoming = {(f.name, f.dataType.simpleString()) for f in source.schema.fields}
         saved = None
-        if warehouse.exists("meta", _saved_columns_name(name)):
+        if m is not None:
+            # a bucketed table's manifest keeps the schema of its last full load
+            saved = {(f.name, f.dataType.simpleString()) for f in T.StructType.fromJson(m["schema"]).fields}
+        elif warehouse.exists("meta", _saved_columns_name(name)):
             cols = warehouse.read("meta", _saved_columns_name(name)).collect()
             saved = {(r["name"], r["type"].lower()) for r in cols}
         drifted = saved != own or incoming != own
@@ -132,7 +136,6 @@ def sync_replica(
     else:
         d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
     n_buckets = buckets or default_buckets(spark)
-    m = warehouse.manifest(layer, name) if exists else None
     if d["mode"] == "full":
         result = full_refresh(target, source, keys, propagate_deletes)
         version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
@@ -149,8 +152,6 @@ def sync_replica(
         part = warehouse.read_buckets(layer, name, touched)
         result = apply_changes(part, source, changes, keys, propagate_deletes, fetched_bound=threshold)
         version, rows_after = warehouse.update_buckets(result, layer, name, touched)
-    if d["mode"] == "full":
-        warehouse.replace(column_types(source).coalesce(1), "meta", _saved_columns_name(name))
     audit = spark.createDataFrame(
         [
             (
@@ -182,10 +183,11 @@ def replace_table(
 
     With ``keys`` the table is bucketed by them, ready for incremental refreshes."""
     if keys:
+        # the manifest records the schema of this full load
         version = warehouse.replace_bucketed(df, layer, name, keys, buckets or default_buckets(warehouse.spark))[0]
     else:
         version = warehouse.replace(df, layer, name)
-    warehouse.replace(column_types(df).coalesce(1), "meta", _saved_columns_name(name))
+        warehouse.replace(column_types(df).coalesce(1), "meta", _saved_columns_name(name))
     if stamp:
         warehouse.stamp_freshness(name)
     return version
