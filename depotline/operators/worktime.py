@@ -134,15 +134,15 @@ class WorkCalendar:
         return total
 
     def with_clock(self, df: DataFrame, ts: str | Column, out: str) -> DataFrame:
-        """Add ``out``: working microseconds from the calendar start up to ``ts`` (NULL if NULL)."""
-        tmp = f"_clk_ts_{out}"
-        df = df.withColumn(tmp, col_(ts))
-        joined = df.join(self._by_day, F.to_date(F.col(tmp)) == F.col("_cal_day"), "left")
-        tod = tod_micros(F.col(tmp))
-        clock = F.col("_cal_cum_us") + F.when(F.col("_cal_work"), self._in_day_us(tod)).otherwise(F.lit(0))
-        return joined.withColumn(out, F.when(F.col(tmp).isNotNull(), clock)).drop(
-            tmp, "_cal_day", "_cal_work", "_cal_cum_us"
-        )
+        """Add ``out``: working microseconds from the calendar start up to ``ts`` (NULL if NULL).
+
+        ``ts`` must be a column of ``df`` or an expression over its columns. One join and one
+        projection, so long pipelines stay cheap to plan.
+        """
+        t = col_(ts)
+        joined = df.join(self._by_day, F.to_date(t) == F.col("_cal_day"), "left")
+        clock = F.col("_cal_cum_us") + F.when(F.col("_cal_work"), self._in_day_us(tod_micros(t))).otherwise(F.lit(0))
+        return joined.select(*[df[c] for c in df.columns], F.when(t.isNotNull(), clock).alias(out))
 
     # --- deadline ---------------------------------------------------------------------------
 
@@ -163,11 +163,13 @@ class WorkCalendar:
         if budget_us == 0:
             res = df.withColumn(out, start_c)
             return res.drop(clock_col) if own_clock else res
-        x, k = f"_dl_x_{out}", f"_dl_k_{out}"
-        df = df.withColumn(x, F.col(clock_col) + F.lit(budget_us))
-        df = df.withColumn(k, F.expr(f"({x} - 1) div {self.day_us}"))
-        df = df.join(self._by_index, F.col(k) == F.col("_wk_index"), "left")
-        offset = F.col(x) - F.col(k) * F.lit(self.day_us)
+        cols = [c for c in df.columns if not (own_clock and c == clock_col)]
+        x = F.col(clock_col) + F.lit(budget_us)
+        # (x - 1) div L, exactly: subtract the remainder first, so the division is of a multiple
+        k = (((x - F.lit(1)) - F.pmod(x - F.lit(1), F.lit(self.day_us))) / F.lit(self.day_us)).cast("long")
+        keyed = df.select(*[df[c] for c in df.columns], x.alias("_dl_x"), k.alias("_dl_k"))
+        joined = keyed.join(self._by_index, F.col("_dl_k") == F.col("_wk_index"), "left")
+        offset = F.col("_dl_x") - F.col("_dl_k") * F.lit(self.day_us)
         tod = None
         done = 0
         for s in self.shifts:
@@ -177,9 +179,7 @@ class WorkCalendar:
             )
             done += s.length_us
         due = F.timestamp_add("MICROSECOND", tod, F.col("_wk_day").cast("timestamp_ntz"))
-        df = df.withColumn(out, F.when(start_c.isNotNull(), due))
-        df = df.drop(x, k, "_wk_index", "_wk_day")
-        return df.drop(clock_col) if own_clock else df
+        return joined.select(*[keyed[c] for c in cols], F.when(start_c.isNotNull(), due).alias(out))
 
     # --- elapsed working time ---------------------------------------------------------------
 
@@ -200,9 +200,11 @@ class WorkCalendar:
         end_clock = f"_mb_e_{out}"
         df = self.with_clock(df, e, end_clock)
         minutes = (F.col(end_clock) - F.col(start_clock)).cast("double") / F.lit(float(MINUTE_US))
-        df = df.withColumn(out, F.when(s.isNotNull() & e.isNotNull() & (e >= s), minutes))
-        df = df.drop(end_clock)
-        return df.drop(start_clock) if own else df
+        drop = {end_clock} | ({start_clock} if own else set())
+        return df.select(
+            *[df[c] for c in df.columns if c not in drop],
+            F.when(s.isNotNull() & e.isNotNull() & (e >= s), minutes).alias(out),
+        )
 
 
 def sla_status(due: Column, actual: Column, as_of: Column) -> Column:

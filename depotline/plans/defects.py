@@ -181,8 +181,8 @@ def with_sla(
     rows = calendar.with_clock(rows, start, "_start_clock")
     rows = calendar.with_deadline(rows, start, budget_minutes, "due_at", clock_col="_start_clock")
     rows = calendar.with_minutes_between(rows, start, end, "work_minutes", start_clock="_start_clock")
-    rows = rows.drop("_start_clock")
-    return rows.withColumn("status", sla_status(F.col("due_at"), F.col(end), ts_lit(as_of)))
+    status = sla_status(F.col("due_at"), F.col(end), ts_lit(as_of))
+    return rows.select(*[rows[c] for c in rows.columns if c != "_start_clock"], status.alias("status"))
 
 
 def sla_stages(inputs: DefectInputs, as_of: datetime, budget_minutes: float = BUDGET_MINUTES) -> DataFrame:
