@@ -49,6 +49,14 @@ def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str
     return sc.getCheckpointDir()
 
 
+def stream_checkpoint_root(spark: SparkSession) -> str:
+    """Root of streaming checkpoints: the cluster's ``spark.checkpoint.dir`` itself (not the
+    per-application folder Spark creates below it), else a folder below the warehouse, so a
+    restarted application finds its streams' offsets and state again."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or warehouse_root(spark) + "/_checkpoints"
+    return base.rstrip("/") + "/streams"
+
+
 def reliable_checkpoint(df, spark: SparkSession | None = None):
     """Materialise ``df`` in the shared checkpoint directory and cut its lineage."""
     spark = spark or df.sparkSession
