@@ -49,11 +49,12 @@ def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str
     return sc.getCheckpointDir()
 
 
-def stream_checkpoint_root(spark: SparkSession) -> str:
+def stream_checkpoint_root(spark: SparkSession, fallback_root: str | None = None) -> str:
     """Root of streaming checkpoints: the cluster's ``spark.checkpoint.dir`` itself (not the
-    per-application folder Spark creates below it), else a folder below the warehouse, so a
-    restarted application finds its streams' offsets and state again."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or warehouse_root(spark) + "/_checkpoints"
+    per-application folder Spark creates below it), else a folder below ``fallback_root`` (by
+    default the warehouse), so a restarted application finds its streams' offsets and state."""
+    root = (fallback_root or warehouse_root(spark)).rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None) or root + "/_checkpoints"
     return base.rstrip("/") + "/streams"
 
 

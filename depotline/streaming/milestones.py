@@ -88,7 +88,7 @@ def run_milestone_stream(
         milestone_updates(log_stream, instances)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_writer(warehouse, name))
-        .option("checkpointLocation", f"{stream_checkpoint_root(spark)}/{name}")
+        .option("checkpointLocation", f"{stream_checkpoint_root(spark, warehouse.root)}/{name}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()

@@ -91,7 +91,7 @@ def run_snapshot_stream(
     )
     writer = (
         stream.writeStream.foreachBatch(snapshot_batch_writer(warehouse, name, propagate_deletes, threshold))
-        .option("checkpointLocation", f"{stream_checkpoint_root(spark)}/{name}")
+        .option("checkpointLocation", f"{stream_checkpoint_root(spark, warehouse.root)}/{name}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
