@@ -8,6 +8,8 @@ below the warehouse, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 WAREHOUSE_SUBDIR = "depotline"
@@ -49,13 +51,18 @@ def checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str
     return sc.getCheckpointDir()
 
 
-def stream_checkpoint_root(spark: SparkSession, fallback_root: str | None = None) -> str:
-    """Root of streaming checkpoints: the cluster's ``spark.checkpoint.dir`` itself (not the
-    per-application folder Spark creates below it), else a folder below ``fallback_root`` (by
-    default the warehouse), so a restarted application finds its streams' offsets and state."""
-    root = (fallback_root or warehouse_root(spark)).rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or root + "/_checkpoints"
-    return base.rstrip("/") + "/streams"
+def stream_checkpoint(spark: SparkSession, target_root: str, name: str) -> str:
+    """Checkpoint location of stream ``name`` writing below ``target_root``.
+
+    It lies below the cluster's ``spark.checkpoint.dir`` itself (not the per-application folder
+    Spark creates there), else below ``target_root``, so a restarted application finds its
+    offsets and state again. The path includes a tag of ``target_root``: a stream writing to
+    another warehouse starts from its own progress, never from one that belongs to tables it
+    cannot see.
+    """
+    tag = hashlib.sha1(target_root.encode()).hexdigest()[:10]
+    base = spark.conf.get("spark.checkpoint.dir", None) or target_root.rstrip("/") + "/_checkpoints"
+    return f"{base.rstrip('/')}/streams/{tag}/{name}"
 
 
 def reliable_checkpoint(df, spark: SparkSession | None = None):

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.workflow import DEFECT_MILESTONES, workflow_instances
-from ..session import stream_checkpoint_root
+from ..session import stream_checkpoint
 from ..sources.store import Warehouse, bucket_of
 from ..sources.tables import SCHEMAS, Tables
 from .snapshots import source_tag
@@ -88,7 +88,7 @@ def run_milestone_stream(
         milestone_updates(log_stream, instances)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_writer(warehouse, name))
-        .option("checkpointLocation", f"{stream_checkpoint_root(spark, warehouse.root)}/{name}")
+        .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()

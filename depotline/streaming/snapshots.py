@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators.changes import DEFAULT_THRESHOLD
 from ..plans.replication import AUDIT_SCHEMA, WORK_REPORT_COLUMNS, WORK_REPORT_KEYS, sync_replica
-from ..session import stream_checkpoint_root
+from ..session import stream_checkpoint
 from ..sources.store import Warehouse
 from ..sources.tables import SCHEMAS
 
@@ -91,7 +91,7 @@ def run_snapshot_stream(
     )
     writer = (
         stream.writeStream.foreachBatch(snapshot_batch_writer(warehouse, name, propagate_deletes, threshold))
-        .option("checkpointLocation", f"{stream_checkpoint_root(spark, warehouse.root)}/{name}")
+        .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
