@@ -17,7 +17,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import decode_codes, is_blank, is_present, split_levels
+from ..functions.text import decode_codes, is_present, split_levels
 from ..functions.time import DEFAULT_AS_OF, epoch_millis, month_start, ts_lit
 from ..operators.people import lookup_roles, person_dimension
 from ..operators.workflow import milestones, workflow_instances

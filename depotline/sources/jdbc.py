@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.changes import DEFAULT_THRESHOLD, change_counts, change_set, refresh_decision
+from ..operators.changes import DEFAULT_THRESHOLD, change_set, refresh_decision
 from ..session import reliable_checkpoint
 
 # Statement to rename a table, per dialect.
@@ -190,6 +190,5 @@ def sync_remote(
 
 __all__ = [
     "copy_remote_table", "jdbc_scan", "jdbc_write", "key_predicates", "remote_columns", "replace_remote_table",
-    "sync_remote",
-    "sql_literal", "change_counts",
+    "sql_literal", "sync_remote",
 ]
