@@ -80,10 +80,19 @@ def workflow_instances(
         .select(F.col("process_key").alias("process"), "instance_id", "ticket_no")
     )
     both = finished.unionByName(running)
-    live = reports.where(F.col("bill_status").isNotNull() & (F.col("bill_status") != "A")).select("ticket_no")
-    report_rows = both.where(F.col("process") == report_flow).join(live, "ticket_no", "left_semi")
-    other_rows = both.where(F.col("process") != report_flow)
-    rows = report_rows.unionByName(other_rows).select("process", "instance_id", "ticket_no")
+    # Tickets with a submitted (non-draft) report, one row each; a report-flow row needs one. A
+    # single left join keeps the instance list one branch, so its scans are planned once.
+    live = (
+        reports.where(F.col("bill_status").isNotNull() & (F.col("bill_status") != "A"))
+        .select("ticket_no")
+        .distinct()
+        .withColumn("_live", F.lit(True))
+    )
+    rows = (
+        both.join(live, "ticket_no", "left")
+        .where((F.col("process") != F.lit(report_flow)) | F.col("_live").isNotNull())
+        .select("process", "instance_id", "ticket_no")
+    )
     return rows.distinct() if distinct else rows
 
 
