@@ -11,6 +11,7 @@ with ``max_by`` aggregates (no pairing of every report with every treatment).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -542,8 +543,6 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
     rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
     warehouse.replace(rows, "dwd", "defect_sla_stages")
     stages = warehouse.read("dwd", "defect_sla_stages")
-    fact_rows = warehouse.replace_counted(wide_fact(stages, tickets), "dwd", "defect_sla_fact")[1]
-    fact = warehouse.read("dwd", "defect_sla_fact")
 
     cards = summarise_stages(stages, as_of).select(
         F.col("idx").alias("index"), F.col("stage").alias("title"), F.col("open_count").alias("value"),
@@ -560,13 +559,20 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
     breakdown_docs = bd.groupBy("dimension").agg(
         F.sort_array(F.collect_list(F.struct(F.col("label").alias("name"), "value"))).alias("data")
     )
-    published = {
+    from_stages = {
         "defect_stage_cards": cards,
         "defect_team_rates": team_rates,
         "defect_breakdowns": breakdown_docs,
         "defect_cause_tree": cause_tree(month),
-        "defect_detail": json_documents(fact, key="ticket_no"),
     }
-    out = [("dwd.defect_sla_fact", fact_rows)] + publish_all(warehouse, published)
+    # The fact is written while the collections that need only the stage rows are published;
+    # the detail documents follow once the fact is stored.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        fact_job = pool.submit(warehouse.replace_counted, wide_fact(stages, tickets), "dwd", "defect_sla_fact")
+        published = publish_all(warehouse, from_stages)
+        fact_rows = fact_job.result()[1]
+    fact = warehouse.read("dwd", "defect_sla_fact")
+    published += publish_all(warehouse, {"defect_detail": json_documents(fact, key="ticket_no")})
+    out = [("dwd.defect_sla_fact", fact_rows)] + published
     warehouse.stamp_freshness("defect_sla")
     return spark.createDataFrame(out, "dataset string, rows long")
