@@ -157,12 +157,17 @@ class Warehouse:
     # --- bucketed tables ---------------------------------------------------------------------------
 
     def _write_buckets(self, df: DataFrame, layer: str, name: str, keys: Sequence[str], buckets: int):
-        """Write ``df`` into a new version folder, one sub-folder (and file) per bucket; returns
-        the version and the row count of each bucket written."""
+        """Write ``df`` into a new version folder, one sub-folder per bucket; returns the version
+        and the row count of each bucket written.
+
+        Rows are rebalanced by bucket before the write: adaptive execution gathers small buckets
+        into few files and splits a bucket that holds a large share of the rows (a hot key) over
+        several tasks, so no single task writes it whole.
+        """
         version = _new_version()
         out = f"{self.path(layer, name)}/v={version}"
         b = bucket_of(keys, buckets)
-        df.withColumn(BUCKET_COLUMN, b).repartition(buckets, BUCKET_COLUMN).write.mode("errorifexists").partitionBy(
+        df.withColumn(BUCKET_COLUMN, b).hint("rebalance", BUCKET_COLUMN).write.mode("errorifexists").partitionBy(
             BUCKET_COLUMN
         ).parquet(out)
         p, fs = self._fs_path(out)

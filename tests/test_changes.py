@@ -158,6 +158,30 @@ def test_incremental_sync_rewrites_only_touched_buckets(spark):
     assert same.rows_after == len(edited)
 
 
+def test_hot_key_bucket_is_written_by_several_tasks(spark, tmp_path):
+    import os
+
+    from pyspark.sql import functions as F
+
+    wh = Warehouse(spark, str(tmp_path))
+    # one key holds a third of the rows
+    df = spark.range(300_000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), (F.col("id") * 2).alias("v")
+    )
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        version, rows = wh.replace_bucketed(df, "ods", "hot", ["k"], 8)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    parts = wh.manifest("ods", "hot")["parts"]
+    hot = max(parts, key=lambda b: parts[b][1])
+    assert rows == 300_000 and parts[hot][1] > 100_000
+    files = [f for f in os.listdir(tmp_path / "ods" / "hot" / f"v={version}" / f"_bucket={hot}") if f.endswith(".parquet")]
+    assert len(files) > 1
+    assert wh.read("ods", "hot").count() == 300_000
+
+
 def test_schema_drift_lists(spark):
     cur = spark.createDataFrame([("a", "bigint"), ("b", "string"), ("c", "int")], "name string, type string")
     saved = spark.createDataFrame([("a", "bigint"), ("b", "VARCHAR(20)"), ("d", "int")], "name string, type string")
