@@ -5,7 +5,7 @@ it contains), so a snapshot is never applied half-arrived. Every micro-batch app
 snapshots in ``snap_no`` order through ``sync_replica``, whose audit row, appended right after
 the replica commit, records the applied number. A restart resumes from the stream checkpoint;
 snapshots at or below the recorded progress are skipped, so none is applied twice or skipped,
-and re-applying a snapshot whose progress row was lost changes nothing.
+and re-applying a snapshot whose audit row was lost changes nothing.
 """
 
 from __future__ import annotations
