@@ -41,16 +41,32 @@ def with_process_key(instances: DataFrame, rows: DataFrame | None = None) -> Dat
     The root is any instance row whose ``instance_id`` equals this row's ``root_id`` and whose
     process is not blank (the smallest such process if they differ). One hop only. Roots are
     reduced to one row per instance before the join, so a repeated instance cannot multiply rows.
+
+    Only rows with a blank process and a root look their root up. The others join on a key of
+    another kind (their own instance id, tagged 1, where roots are tagged 0), which never matches
+    and spreads them by instance instead of sending every row without a root (a NULL key) to
+    one task.
     """
     roots = (
         instances.where(~is_blank("process"))
         .groupBy(F.col("instance_id").alias("_root_instance"))
         .agg(F.min("process").alias("_root_process"))
+        .withColumn("_root_kind", F.lit(0))
     )
     rows = instances if rows is None else rows
-    joined = rows.join(roots, rows["root_id"] == roots["_root_instance"], "left")
+    needs_root = is_blank("process") & F.col("root_id").isNotNull()
+    keyed = rows.withColumns(
+        {
+            "_lookup_kind": F.when(needs_root, F.lit(0)).otherwise(F.lit(1)),
+            "_lookup_id": F.when(needs_root, F.col("root_id")).otherwise(F.col("instance_id")),
+        }
+    )
+    cond = (keyed["_lookup_kind"] == roots["_root_kind"]) & (keyed["_lookup_id"] == roots["_root_instance"])
+    joined = keyed.join(roots, cond, "left")
     key = F.when(~is_blank(F.col("process")), F.col("process")).otherwise(F.col("_root_process"))
-    return joined.withColumn("process_key", key).drop("_root_instance", "_root_process")
+    return joined.withColumn("process_key", key).drop(
+        "_lookup_kind", "_lookup_id", "_root_kind", "_root_instance", "_root_process"
+    )
 
 
 def inherit_root_process(instances: DataFrame) -> DataFrame:
@@ -71,15 +87,11 @@ def workflow_instances(
     ``distinct=False`` repeats are left in, which saves a shuffle for consumers that only take
     maxima per ticket.
     """
-    finished = instances.where((F.col("state") == "finished") & F.col("process").isin(*flows)).select(
-        "process", "instance_id", "ticket_no"
-    )
-    running = (
-        inherit_root_process(instances)
-        .where(F.col("process_key").isin(*flows))
-        .select(F.col("process_key").alias("process"), "instance_id", "ticket_no")
-    )
-    both = finished.unionByName(running)
+    # A finished row belongs to its own process; a running row to its process key (its own
+    # process, else its root's). One pass over the rows with the root lookup joined in.
+    rows = with_process_key(instances, instances.where(F.col("state").isin("finished", "running")))
+    flow = F.when(F.col("state") == "finished", F.col("process")).otherwise(F.col("process_key"))
+    both = rows.select(flow.alias("process"), "instance_id", "ticket_no").where(F.col("process").isin(*flows))
     # Tickets with a submitted (non-draft) report, one row each; a report-flow row needs one. A
     # single left join keeps the instance list one branch, so its scans are planned once.
     live = (
