@@ -130,9 +130,9 @@ def sync_replica(
     else:
         changes = None
     if changes is None:
-        # first load: every distinct key is new, and the refresh is full whatever the counts
-        n_new = source.select(*keys).distinct().count()
-        d = {"n_new": n_new, "n_deleted": 0, "n_changed": 0, "mode": "full", "reason": "no_target"}
+        # first load: the refresh is full whatever the counts; every distinct key is new, and
+        # they are counted from the written replica below rather than by computing the source twice
+        d = {"n_new": None, "n_deleted": 0, "n_changed": 0, "mode": "full", "reason": "no_target"}
     else:
         d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
     n_buckets = buckets or default_buckets(spark)
@@ -152,6 +152,8 @@ def sync_replica(
         part = warehouse.read_buckets(layer, name, touched)
         result = apply_changes(part, source, changes, keys, propagate_deletes, fetched_bound=threshold)
         version, rows_after = warehouse.update_buckets(result, layer, name, touched)
+    if d["n_new"] is None:
+        d["n_new"] = warehouse.read(layer, name).select(*keys).distinct().count()
     audit = spark.createDataFrame(
         [
             (
