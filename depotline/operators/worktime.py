@@ -134,7 +134,9 @@ class WorkCalendar:
         return total
 
     def with_clock(self, df: DataFrame, ts: str | Column, out: str) -> DataFrame:
-        """Add ``out``: working microseconds from the calendar start up to ``ts`` (NULL if NULL)."""
+        """Add ``out``: working microseconds from the calendar start up to ``ts`` (NULL if NULL,
+        and NULL for an instant outside the calendar's date range, which is why the default range
+        is far wider than the data)."""
         tmp = f"_clk_ts_{out}"
         df = df.withColumn(tmp, col_(ts))
         joined = df.join(self._by_day, F.to_date(F.col(tmp)) == F.col("_cal_day"), "left")
