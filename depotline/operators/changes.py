@@ -58,12 +58,13 @@ def change_set_of_sides(stacked: DataFrame, keys: Sequence[str], compare: Sequen
     return per_key.select(*keys, change.alias("change_type")).where(F.col("change_type").isNotNull())
 
 
-def change_counts(changes: DataFrame) -> DataFrame:
-    """One row: ``n_new, n_deleted, n_changed`` (distinct keys)."""
+def change_counts(changes: DataFrame, extra_aggs: Sequence = ()) -> DataFrame:
+    """One row: ``n_new, n_deleted, n_changed`` (distinct keys), plus any ``extra_aggs``."""
     return changes.agg(
         F.count_if(F.col("change_type") == "new").alias("n_new"),
         F.count_if(F.col("change_type") == "deleted").alias("n_deleted"),
         F.count_if(F.col("change_type") == "changed").alias("n_changed"),
+        *extra_aggs,
     )
 
 
@@ -72,13 +73,16 @@ def refresh_decision(
     threshold: int | None = DEFAULT_THRESHOLD,
     target_exists: bool = True,
     schema_matches: bool = True,
+    extra_aggs: Sequence = (),
 ) -> DataFrame:
     """One row ``n_new, n_deleted, n_changed, mode, reason``.
 
     Full refresh if the target is missing, its columns drifted, or ``n_new + n_changed``
     reaches ``threshold``; deletes never count. ``threshold=None`` disables the last rule.
+    ``extra_aggs`` are computed in the same pass and appended to the row.
     """
-    counts = change_counts(changes)
+    counts = change_counts(changes, extra_aggs)
+    extra_names = [c for c in counts.columns if c not in ("n_new", "n_deleted", "n_changed")]
     over = (
         (F.col("n_new") + F.col("n_changed") >= F.lit(threshold)) if threshold is not None else F.lit(False)
     )
@@ -94,6 +98,7 @@ def refresh_decision(
         "n_changed",
         F.when(reason == "none", F.lit("incremental")).otherwise(F.lit("full")).alias("mode"),
         reason.alias("reason"),
+        *extra_names,
     )
 
 

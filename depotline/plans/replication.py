@@ -134,7 +134,16 @@ def sync_replica(
         # they are counted from the written replica below rather than by computing the source twice
         d = {"n_new": None, "n_deleted": 0, "n_changed": 0, "mode": "full", "reason": "no_target"}
     else:
-        d = refresh_decision(changes, threshold, target_exists=exists, schema_matches=not drifted).first()
+        bucketed = m is not None and list(m["keys"]) == list(keys) and not drifted
+        moving = ["new", "changed", "deleted"] if propagate_deletes else ["new", "changed"]
+        # the buckets an incremental refresh would rewrite, found in the same pass as the counts;
+        # at most one value per bucket
+        extra = (
+            [F.collect_set(F.when(F.col("change_type").isin(*moving), bucket_of(keys, m["buckets"]))).alias("_touched")]
+            if bucketed
+            else []
+        )
+        d = refresh_decision(changes, threshold, exists, not drifted, extra_aggs=extra).first()
     n_buckets = buckets or default_buckets(spark)
     if d["mode"] == "full":
         result = full_refresh(target, source, keys, propagate_deletes)
@@ -143,12 +152,7 @@ def sync_replica(
         result = apply_changes(target, source, changes, keys, propagate_deletes, fetched_bound=threshold)
         version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
     else:
-        bucket = bucket_of(keys, m["buckets"])
-        moving = ["new", "changed", "deleted"] if propagate_deletes else ["new", "changed"]
-        # at most one value per bucket, so the list is bounded by the bucket count
-        touched = [
-            r[0] for r in changes.where(F.col("change_type").isin(*moving)).select(bucket.alias("_b")).distinct().collect()
-        ]
+        touched = list(d["_touched"])
         part = warehouse.read_buckets(layer, name, touched)
         result = apply_changes(part, source, changes, keys, propagate_deletes, fetched_bound=threshold)
         version, rows_after = warehouse.update_buckets(result, layer, name, touched)
