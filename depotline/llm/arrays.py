@@ -11,6 +11,10 @@ import pyarrow.compute as pc
 WHITE = np.zeros(256, dtype=bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
+#: Bytes with A to Z in lower case.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+
 #: An odd multiplier and its inverse modulo 2**64, for polynomial hashes from running sums.
 BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -53,8 +57,9 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def hashes(self) -> np.ndarray:
-        return hash_spans(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
+    def hashes(self, lower: bool = False) -> np.ndarray:
+        data = LOWER[self.data] if lower else self.data
+        return hash_spans(data.astype(np.uint64) + np.uint64(1), self.starts, self.ends)
 
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -62,7 +67,9 @@ def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     n = len(values) + 1
     if len(_powers[0]) < n:
         for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            _powers[k] = np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64))
+            factors = np.full(n, base, np.uint64)
+            factors[0] = 1
+            _powers[k] = np.cumprod(factors)
     sums = np.zeros(n, np.uint64)
     np.cumsum(values * _powers[0][: n - 1], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers[1][starts])

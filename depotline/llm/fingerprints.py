@@ -10,10 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrays import Words, pieces
+from .arrays import LOWER, Words, pieces
 
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
 SEED = 42
 #: For each byte, its eight bits as eight bytes.
 SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
