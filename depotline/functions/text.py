@@ -50,10 +50,10 @@ def decode_codes(c: str | Column, mapping: Mapping[str, str], fallback: str = "c
     return expr.otherwise(F.lit(fallback))
 
 
-def decode_flag(c: str | Column, true_code, yes: str, no: str) -> Column:
+def decode_flag(c: str | Column, true_code, false_code, yes: str, no: str) -> Column:
     """0/1 style flag to a label; anything else gives NULL."""
     c = col_(c)
-    return F.when(c == F.lit(true_code), F.lit(yes)).when(c.isNotNull(), F.lit(no))
+    return F.when(c == F.lit(true_code), F.lit(yes)).when(c == F.lit(false_code), F.lit(no))
 
 
 def normalize_code(c: str | Column, length: int, prefix: str) -> Column:

@@ -14,7 +14,6 @@ share of the rows is collapsed before the shuffle, and no join is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +22,16 @@ DEFAULT_THRESHOLD = 2000
 
 
 def change_set(
-    source: DataFrame, target: DataFrame, keys: Sequence[str], compare: Sequence[str] | None = None
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    compare: Sequence[str] | None = None,
+    count_repeats: bool = False,
 ) -> DataFrame:
     """``(keys..., change_type)`` for keys that are ``new``, ``deleted`` or ``changed``.
 
+    With ``count_repeats``, keys whose tuples only repeat more or less often are ``recounted``.
+
     ``compare`` defaults to every non-key column of ``source``. Repeated rows do not change a
     key's tuple set; keys with equal sets give no row.
     """
@@ -38,22 +43,28 @@ def change_set(
     stacked = target.select(*cols, F.lit(1).alias("_t"), F.lit(0).alias("_s")).unionByName(
         source.select(*cols, F.lit(0).alias("_t"), F.lit(1).alias("_s"))
     )
-    return change_set_of_sides(stacked, keys, compare)
+    return change_set_of_sides(stacked, keys, compare, count_repeats)
 
 
-def change_set_of_sides(stacked: DataFrame, keys: Sequence[str], compare: Sequence[str]) -> DataFrame:
+def change_set_of_sides(
+    stacked: DataFrame, keys: Sequence[str], compare: Sequence[str], count_repeats: bool = False
+) -> DataFrame:
     """:func:`change_set` for rows of both sides in one frame, flagged by 0/1 columns ``_t``
     (in the target) and ``_s`` (in the source); lets both snapshots come from one scan."""
     keys, compare = list(keys), list(compare)
     cols = keys + compare
-    tuples = stacked.groupBy(*cols).agg(F.max("_t").alias("_t"), F.max("_s").alias("_s"))
+    tuples = stacked.groupBy(*cols).agg(
+        F.max("_t").alias("_t"), F.max("_s").alias("_s"), (F.sum("_t") == F.sum("_s")).alias("_even")
+    )
     per_key = tuples.groupBy(*keys).agg(
-        F.max("_t").alias("_has_t"), F.max("_s").alias("_has_s"), F.min(F.col("_t") * F.col("_s")).alias("_shared")
+        F.max("_t").alias("_has_t"), F.max("_s").alias("_has_s"), F.min(F.col("_t") * F.col("_s")).alias("_shared"),
+        F.min("_even").alias("_even"),
     )
     change = (
         F.when(F.col("_has_t") == 0, F.lit("new"))
         .when(F.col("_has_s") == 0, F.lit("deleted"))
         .when(F.col("_shared") == 0, F.lit("changed"))
+        .when(F.lit(count_repeats) & ~F.col("_even"), F.lit("recounted"))
     )
     return per_key.select(*keys, change.alias("change_type")).where(F.col("change_type").isNotNull())
 
@@ -108,22 +119,17 @@ def apply_changes(
     changes: DataFrame,
     keys: Sequence[str],
     propagate_deletes: bool = True,
-    fetched_bound: int | None = None,
 ) -> DataFrame:
     """Incremental refresh: the target minus removed keys, plus source rows of new and changed keys.
 
     Groups are replaced whole: every row of a touched key leaves, and every source row of it
     comes in; repeated rows stay as often as they occur on their side. With
-    ``propagate_deletes=False`` deleted keys keep their rows. ``fetched_bound`` is a proven
-    upper bound on new plus changed keys (the refresh threshold when the decision was
-    incremental); below the broadcast size it lets the fetched key list be broadcast.
+    ``propagate_deletes=False`` deleted keys keep their rows.
     """
     keys = list(keys)
-    removed_types = ["deleted", "changed"] if propagate_deletes else ["changed"]
+    removed_types = ["deleted", "changed", "recounted"] if propagate_deletes else ["changed", "recounted"]
     removed = changes.where(F.col("change_type").isin(*removed_types)).select(*keys)
-    fetched = changes.where(F.col("change_type").isin("new", "changed")).select(*keys)
-    if fetched_bound is not None and fetched_bound <= 100_000:
-        fetched = F.broadcast(fetched)
+    fetched = changes.where(F.col("change_type").isin("new", "changed", "recounted")).select(*keys)
     kept = target.join(removed, keys, "left_anti")
     added = source.join(fetched, keys, "left_semi")
     return kept.unionByName(added.select(*target.columns))
@@ -142,14 +148,6 @@ def full_refresh(
     return source.unionByName(gone, allowMissingColumns=True).select(*source.columns)
 
 
-@dataclass(frozen=True)
-class ColumnDiff:
-    name: str
-    current_type: str | None
-    saved_type: str | None
-    status: str
-
-
 def schema_drift(current: DataFrame, saved: DataFrame) -> DataFrame:
     """Compare two ``(name, type)`` column lists: one row per added, removed or retyped name."""
     c = current.select(F.col("name"), F.lower("type").alias("current_type"))

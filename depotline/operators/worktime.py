@@ -54,8 +54,8 @@ DEFAULT_SHIFTS: tuple[Shift, ...] = (Shift("08:30", "12:00"), Shift("13:30", "17
 
 # Range of the calendar used for deadlines and elapsed times; wide enough for every timestamp of
 # the source systems, and a fixed, small broadcast (one row per day).
-SLA_CALENDAR_START = date(2015, 1, 1)
-SLA_CALENDAR_END = date(2035, 12, 31)
+SLA_CALENDAR_START = date(1900, 1, 1)
+SLA_CALENDAR_END = date(2199, 12, 31)
 
 
 def work_calendar(

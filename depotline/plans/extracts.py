@@ -94,9 +94,9 @@ def proposals_with_people(proposals: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def extract_proposals(spark: SparkSession, base: str) -> DataFrame:
-    """Proposals with the first proposer's name and organisation from the person dimension."""
+    """Proposals with the first proposer's name and organisation, synced into their replica."""
     t = Tables(spark, base)
-    return proposals_with_people(t.proposals, t.staff)
+    return _synced(spark, "proposals", proposals_with_people(t.proposals, t.staff))
 
 
 WORKFLOW_LOG_COLUMNS = ("id", "instance_id", "ts", "activity", "result", "operator_no")

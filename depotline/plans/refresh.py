@@ -22,6 +22,7 @@ STEPS: tuple[tuple[str, Callable, tuple[str, ...]], ...] = (
     ("extract_holiday_overrides", extracts.extract_holiday_overrides, ()),
     ("extract_defect_reports", extracts.extract_defect_reports, ()),
     ("extract_defect_treatments", extracts.extract_defect_treatments, ()),
+    ("extract_proposals", extracts.extract_proposals, ()),
     ("extract_permits", extracts.extract_permits, ()),
     ("extract_work_reports", replication.extract_work_reports, ()),
     ("extract_workflow_log", extracts.extract_workflow_log, ()),

@@ -39,7 +39,7 @@ from ..operators.changes import (
 from ..session import reliable_checkpoint
 from ..sources.metadata import column_metadata, column_types
 from ..sources.store import Warehouse, bucket_of
-from ..sources.tables import Tables
+from ..sources.tables import Tables, table_path
 
 WORK_REPORT_COLUMNS = ("id", "worked_at", "worker", "hours", "extra_hours")
 WORK_REPORT_KEYS = ("id",)
@@ -92,6 +92,7 @@ def sync_replica(
     source_label: str | None = None,
     stamp: bool = True,
     buckets: int | None = None,
+    count_repeats: bool = False,
 ) -> SyncOutcome:
     """Bring ``layer.name`` up to ``source``; see the module docstring.
 
@@ -101,6 +102,9 @@ def sync_replica(
 
     The target counts as drifted when the column list saved at its last full load is missing or
     differs from the target's columns, or when the source's columns differ from the target's.
+    With ``count_repeats`` a key is also fetched again when its rows only repeat more or less often;
+    the counts leave such keys out.
+
     A missing or drifted target is refreshed fully; its counts are still computed (against the
     columns both sides share) but the change set is not materialised, as nothing reads it twice.
     """
@@ -122,7 +126,7 @@ def sync_replica(
             saved = {(r["name"], r["type"].lower()) for r in cols}
         drifted = saved != own or incoming != own
     if target is not None and not drifted:
-        changes = reliable_checkpoint(change_set(source, target, keys, compare), spark)
+        changes = reliable_checkpoint(change_set(source, target, keys, compare, count_repeats), spark)
     elif target is not None:
         shared = [c for c in source.columns if c in target.columns]
         shared_compare = None if compare is None else [c for c in compare if c in shared]
@@ -135,7 +139,7 @@ def sync_replica(
         d = {"n_new": None, "n_deleted": 0, "n_changed": 0, "mode": "full", "reason": "no_target"}
     else:
         bucketed = m is not None and list(m["keys"]) == list(keys) and not drifted
-        moving = ["new", "changed", "deleted"] if propagate_deletes else ["new", "changed"]
+        moving = ["new", "changed", "recounted"] + ["deleted"] * propagate_deletes
         # the buckets an incremental refresh would rewrite, found in the same pass as the counts;
         # at most one value per bucket
         extra = (
@@ -149,12 +153,12 @@ def sync_replica(
         result = full_refresh(target, source, keys, propagate_deletes)
         version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
     elif m is None or list(m["keys"]) != list(keys):
-        result = apply_changes(target, source, changes, keys, propagate_deletes, fetched_bound=threshold)
+        result = apply_changes(target, source, changes, keys, propagate_deletes)
         version, rows_after = warehouse.replace_bucketed(result, layer, name, keys, n_buckets)
     else:
         touched = list(d["_touched"])
         part = warehouse.read_buckets(layer, name, touched)
-        result = apply_changes(part, source, changes, keys, propagate_deletes, fetched_bound=threshold)
+        result = apply_changes(part, source, changes, keys, propagate_deletes)
         version, rows_after = warehouse.update_buckets(result, layer, name, touched)
     if d["n_new"] is None:
         d["n_new"] = warehouse.read(layer, name).select(*keys).distinct().count()
@@ -354,7 +358,7 @@ def default_saved_columns(current: DataFrame) -> DataFrame:
 
 def schema_drift(spark: SparkSession, base: str, saved: DataFrame | None = None) -> DataFrame:
     """Differences between defect_reports' columns and the list saved at its last full load."""
-    current = column_types(Tables(spark, base).defect_reports)
+    current = column_types(spark.read.parquet(table_path(base, "defect_reports")))
     return compare_columns(current, saved if saved is not None else default_saved_columns(current))
 
 

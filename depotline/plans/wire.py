@@ -39,13 +39,13 @@ def label_layout(labels: DataFrame, specs=SLEEVE_SPECS) -> DataFrame:
     known = labels.where(F.col("spec").isin(*specs)).select("spec", "project", "creator", "upper", "lower", "seq")
     groups = known.groupBy("spec", "project", "creator").agg(F.min("seq").alias("gmin"))
     items = null_safe_join(known, groups, ["spec", "project", "creator"]).select(
-        "spec", "gmin", F.lit(1).alias("kind"), "seq", "upper", "lower"
+        "spec", "project", "creator", "gmin", F.lit(1).alias("kind"), "seq", "upper", "lower"
     )
     headers = groups.select(
-        "spec", "gmin", F.lit(0).alias("kind"), F.col("gmin").alias("seq"),
+        "spec", "project", "creator", "gmin", F.lit(0).alias("kind"), F.col("gmin").alias("seq"),
         F.col("project").alias("upper"), F.col("creator").alias("lower"),
     )
-    rows = with_row_index(items.unionByName(headers), ["spec", "gmin", "kind", "seq"], "_ix")
+    rows = with_row_index(items.unionByName(headers), ["spec", "gmin", "project", "creator", "kind", "seq"], "_ix")
     first = rows.groupBy("spec").agg(F.min("_ix").alias("_first"))
     body = rows.join(F.broadcast(first), "spec").select(
         "spec", (F.col("_ix") - F.col("_first") + F.lit(2)).alias("row_no"), "upper", "lower"
@@ -64,7 +64,7 @@ def label_layout(labels: DataFrame, specs=SLEEVE_SPECS) -> DataFrame:
 def position_layout(positions: DataFrame) -> DataFrame:
     """``(creator_rank, row_no, left, right)`` cells of the connector-position sheet."""
     creators = positions.groupBy("creator").agg(F.min("seq").alias("gmin"))
-    ranked = with_row_index(creators, ["gmin"], "_rank").withColumn("creator_rank", F.col("_rank") + 1)
+    ranked = with_row_index(creators, ["gmin", "creator"], "_rank").withColumn("creator_rank", F.col("_rank") + 1)
     items = null_safe_join(positions.select("creator", "seq", "position", "connector"), creators, ["creator"]).select(
         "creator", "gmin", F.lit(1).alias("kind"), "seq", F.col("position").alias("left"),
         F.col("connector").alias("right"),
@@ -73,9 +73,10 @@ def position_layout(positions: DataFrame) -> DataFrame:
         "creator", "gmin", F.lit(0).alias("kind"), F.col("gmin").alias("seq"), F.col("creator").alias("left"),
         F.lit("").alias("right"),
     )
-    rows = with_row_index(items.unionByName(headers), ["gmin", "kind", "seq"], "_ix")
-    first = rows.groupBy("gmin").agg(F.min("_ix").alias("_first"))
-    rows = rows.join(first, "gmin").join(ranked.select("gmin", "creator_rank"), "gmin")
+    rows = with_row_index(items.unionByName(headers), ["gmin", "creator", "kind", "seq"], "_ix")
+    first = rows.groupBy("creator").agg(F.min("_ix").alias("_first"))
+    places = null_safe_join(first, ranked.select("creator", "creator_rank"), ["creator"])
+    rows = null_safe_join(rows, places, ["creator"])
     return rows.select(
         F.col("creator_rank").cast("long").alias("creator_rank"),
         (F.col("_ix") - F.col("_first") + F.lit(1)).cast("long").alias("row_no"),

@@ -45,6 +45,10 @@ def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+class ConcurrentUpdateError(RuntimeError):
+    """A table got a new version while an update of some of its buckets was being written."""
+
+
 class Warehouse:
     """Layered store (``ods`` replicas, ``dwd`` facts, ``pub`` published documents, ``meta``)."""
 
@@ -109,6 +113,11 @@ class Warehouse:
         versions = [n for n in names if not n.startswith((".", "_"))]
         return max(versions) if versions else None
 
+    def tables(self, layer: str) -> list[str]:
+        """The names of the tables in a layer, in order."""
+        p, fs = self._fs_path(f"{self.root}/{layer}")
+        return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
     def exists(self, layer: str, name: str) -> bool:
         return self.current_version(layer, name) is not None
 
@@ -195,7 +204,8 @@ class Warehouse:
         """Replace the ``touched`` buckets of a bucketed table with the rows of ``df`` (which must
         hold every row those buckets are to contain, and only those) and carry the other buckets
         over; returns the new version and the table's row count."""
-        m = self.manifest(layer, name)
+        base = self.current_version(layer, name)
+        m = self.manifest(layer, name, base)
         if m is None:
             raise ValueError(f"table {layer}.{name} is not bucketed")
         touched = {int(b) for b in touched}
@@ -203,15 +213,21 @@ class Warehouse:
         version, counts = self._write_buckets(rows, layer, name, m["keys"], m["buckets"])
         parts = {b: v for b, v in m["parts"].items() if int(b) not in touched}
         parts.update({b: [version, n] for b, n in counts.items()})
+        if self.current_version(layer, name) != base:
+            raise ConcurrentUpdateError(f"{layer}.{name} was changed by another job; run the update again")
         self._mark_committed(layer, name, version, {**m, "parts": parts})
         return version, sum(n for _v, n in parts.values())
 
     def append(self, df: DataFrame, layer: str, name: str) -> None:
-        """Append rows, by name, to an append-only table."""
-        df.write.mode("append").parquet(self.path(layer, name))
+        """Append rows, by name, to an append-only table.
+
+        Each append has a folder of its own, so jobs that append at the same time never share the
+        writer's temporary files.
+        """
+        df.write.parquet(f"{self.path(layer, name)}/{_new_version()}")
 
     def read_appended(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", True)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(layer, name))

@@ -74,6 +74,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def table_files(spark: SparkSession, base: str, name: str) -> tuple[str, str]:
+    """Where a stream finds a table's files: the folder, and the pattern of their names.
+
+    A table is a folder of files or a single file; a missing one raises ``FileNotFoundError``.
+    """
+    sc, path = spark.sparkContext, table_path(base, name)
+    at = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not files.exists(at):
+        raise FileNotFoundError(path)
+    return (path, "*.parquet") if files.getFileStatus(at).isDirectory() else (base, f"{name}.parquet")
+
+
 class Tables:
     """Lazy access to the source tables below one folder: ``Tables(spark, base).permits``."""
 

@@ -9,14 +9,13 @@ every micro-batch; the stream checkpoint keeps offsets and state for restarts.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.workflow import DEFECT_MILESTONES, workflow_instances
 from ..session import stream_checkpoint
 from ..sources.store import Warehouse, bucket_of
-from ..sources.tables import SCHEMAS, Tables
+from ..sources.tables import SCHEMAS, Tables, table_files
 from .snapshots import source_tag
 
 MILESTONE_NAMES = tuple(m.name for m in DEFECT_MILESTONES)
@@ -81,8 +80,7 @@ def run_milestone_stream(
     processes what has arrived and stops, resuming from its checkpoint on the next start."""
     warehouse = warehouse or Warehouse(spark)
     log_stream = (
-        spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", 1)
-        .parquet(log_dir)
+        spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", file_glob).parquet(log_dir)
     )
     writer = (
         milestone_updates(log_stream, instances)
@@ -101,10 +99,7 @@ def milestone_table(spark: SparkSession, instances: DataFrame, name: str, wareho
     """The streamed milestones for every ticket with an instance (NULLs where no log row matched)."""
     warehouse = warehouse or Warehouse(spark)
     tickets = instances.select("ticket_no").distinct()
-    try:
-        table = warehouse.read("dwd", name)
-    except (FileNotFoundError, AnalysisException):
-        table = spark.createDataFrame([], "ticket_no string, " + ", ".join(f"{m} timestamp_ntz" for m in MILESTONE_NAMES))
+    table = warehouse.read("dwd", name)
     return tickets.join(table, "ticket_no", "left").select("ticket_no", *MILESTONE_NAMES)
 
 
@@ -113,5 +108,6 @@ def stream_ticket_milestones(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     instances = workflow_instances(t.flow_instances, t.defect_reports)
     name = f"ticket_milestones_stream_{source_tag(base)}"
-    run_milestone_stream(spark, base, instances, name, file_glob="flow_log.parquet")
+    folder, pattern = table_files(spark, base, "flow_log")
+    run_milestone_stream(spark, folder, instances, name, file_glob=pattern)
     return milestone_table(spark, instances, name)

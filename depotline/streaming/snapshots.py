@@ -1,16 +1,16 @@
 """Keep a replica current as whole source snapshots arrive.
 
-Snapshot files land in a folder; each file holds whole snapshots (all rows of each ``snap_no``
-it contains), so a snapshot is never applied half-arrived. Every micro-batch applies its
-snapshots in ``snap_no`` order through ``sync_replica``, whose audit row, appended right after
-the replica commit, records the applied number. A restart resumes from the stream checkpoint;
-snapshots at or below the recorded progress are skipped, so none is applied twice or skipped,
-and re-applying a snapshot whose audit row was lost changes nothing.
+Snapshot files land in a folder, in order of ``snap_no``; a snapshot may span several of them. Every
+micro-batch is staged first. A snapshot is applied, by ``sync_replica``, once a later one has begun or
+a run over all available files has ended, so none is applied half-arrived. The audit row of each sync
+records its number and row count: a restart resumes there, repeats nothing, and applies a snapshot
+again only if more of its rows have come since.
 """
 
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from ..operators.changes import DEFAULT_THRESHOLD
 from ..plans.replication import AUDIT_SCHEMA, WORK_REPORT_COLUMNS, WORK_REPORT_KEYS, sync_replica
 from ..session import stream_checkpoint
 from ..sources.store import Warehouse
-from ..sources.tables import SCHEMAS
+from ..sources.tables import SCHEMAS, table_files
 
 
 def source_tag(path: str) -> str:
@@ -27,47 +27,42 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:10]
 
 
-def last_applied(warehouse: Warehouse, name: str) -> int | None:
-    """The largest snapshot number applied to replica ``name``, from its sync audit rows (each
-    applied snapshot appends one, right after the replica commit, with the number as its step)."""
+def last_applied(warehouse: Warehouse, name: str) -> tuple[int, str] | None:
+    """The largest snapshot number applied to replica ``name`` and how it was described then."""
     if not warehouse.has_rows_table(*Warehouse.AUDIT_TABLE):
         return None
-    audit = warehouse.read_appended(*Warehouse.AUDIT_TABLE, AUDIT_SCHEMA)
-    row = audit.where(F.col("dataset") == name).agg(F.max("step")).first()
-    return row[0] if row else None
-
-
-def snapshot_batch_writer(
-    warehouse: Warehouse,
-    name: str,
-    propagate_deletes: bool,
-    threshold: int | None,
-    keys=WORK_REPORT_KEYS,
-    columns=WORK_REPORT_COLUMNS,
-):
-    """The ``foreachBatch`` function that applies the whole snapshots of one micro-batch."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        numbers = [r[0] for r in batch.select("snap_no").distinct().orderBy("snap_no").collect()]
-        if not numbers:
-            return
-        batch = batch.persist()
-        try:
-            done = last_applied(warehouse, name)
-            for no in numbers:
-                if done is not None and no <= done:
-                    continue
-                snap = batch.where(F.col("snap_no") == F.lit(no)).select(*columns)
-                # the first snapshot finds no replica and loads fully; its audit row records it too
-                sync_replica(
-                    warehouse, name, snap, keys, threshold=threshold, propagate_deletes=propagate_deletes,
-                    step=no, source_label=f"snap {no}",
-                )
-                done = no
-        finally:
-            batch.unpersist()
-
-    return apply
+    audit = warehouse.read_appended(*Warehouse.AUDIT_TABLE, AUDIT_SCHEMA).where(F.col("dataset") == name)
+    return audit.orderBy(F.desc("step"), F.desc("synced_at")).select("step", "source_label").first()
+
+
+def stage_rows(warehouse: Warehouse, name: str, batch: DataFrame, epoch: int) -> None:
+    """Keep a micro-batch until its snapshots are whole; a repeated batch replaces its first copy."""
+    last = batch.agg(F.max("snap_no")).first()[0]
+    if last is not None:
+        warehouse.replace(batch, f"stage/{name}", f"{last:010d}-{epoch:010d}", partition_by=["snap_no"])
+
+
+def apply_staged(warehouse: Warehouse, name: str, last_too: bool, propagate_deletes: bool, threshold: int | None) -> None:
+    """Sync the staged snapshots, in order, from the last one applied on.
+
+    The largest number may still be arriving, so it waits unless ``last_too``. A snapshot that got more
+    rows since it was applied is applied again.
+    """
+    done = last_applied(warehouse, name)
+    staged = [b for b in warehouse.tables(f"stage/{name}") if done is None or int(b.split("-")[0]) >= done[0]]
+    if not staged:
+        return
+    rows = reduce(DataFrame.unionByName, (warehouse.read(f"stage/{name}", b) for b in staged))
+    counts = sorted((r["snap_no"], r["count"]) for r in rows.groupBy("snap_no").count().collect())
+    for number, count in counts if last_too else counts[:-1]:
+        label = f"snap {number}: {count} rows"
+        if done is None or number > done[0] or (number == done[0] and label != done[1]):
+            snap = rows.where(F.col("snap_no") == number).select(*WORK_REPORT_COLUMNS)
+            # the first snapshot finds no replica and loads fully; its audit row records it too
+            sync_replica(
+                warehouse, name, snap, WORK_REPORT_KEYS, threshold=threshold, propagate_deletes=propagate_deletes,
+                step=number, source_label=label, count_repeats=True,
+            )
 
 
 def run_snapshot_stream(
@@ -86,29 +81,36 @@ def run_snapshot_stream(
     stream = (
         spark.readStream.schema(SCHEMAS["work_report_snaps"])
         .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", 1)
         .parquet(source_dir)
     )
+
+    def take(batch: DataFrame, epoch: int) -> None:
+        stage_rows(warehouse, name, batch, epoch)
+        apply_staged(warehouse, name, False, propagate_deletes, threshold)
+
     writer = (
-        stream.writeStream.foreachBatch(snapshot_batch_writer(warehouse, name, propagate_deletes, threshold))
+        stream.writeStream.foreachBatch(take)
         .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, name))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
     if available_now:
         query.awaitTermination()
+        apply_staged(warehouse, name, True, propagate_deletes, threshold)
     return query
 
 
 def stream_replica_sync(spark: SparkSession, base: str) -> DataFrame:
     """Stream the work-report snapshots of ``base`` into a replica that propagates deletes."""
     name = f"work_reports_stream_{source_tag(base)}"
-    run_snapshot_stream(spark, base, name, True, file_glob="work_report_snaps.parquet")
+    folder, pattern = table_files(spark, base, "work_report_snaps")
+    run_snapshot_stream(spark, folder, name, True, file_glob=pattern)
     return Warehouse(spark).read("ods", name).select(*WORK_REPORT_COLUMNS)
 
 
 def stream_retaining_sync(spark: SparkSession, base: str) -> DataFrame:
     """Stream the work-report snapshots of ``base`` into a history replica that keeps left reports."""
     name = f"work_reports_stream_history_{source_tag(base)}"
-    run_snapshot_stream(spark, base, name, False, file_glob="work_report_snaps.parquet")
+    folder, pattern = table_files(spark, base, "work_report_snaps")
+    run_snapshot_stream(spark, folder, name, False, file_glob=pattern)
     return Warehouse(spark).read("ods", name).select(*WORK_REPORT_COLUMNS)

@@ -44,14 +44,14 @@ def test_snapshot_stream_with_restart(spark):
     _write_snapshots(snaps, feed, [1, 2])
     run_snapshot_stream(spark, feed, "replica", True, warehouse=wh, file_glob="snap_*")
     after_two = _rows(wh.read("ods", "replica"))
-    assert set(after_two) == set(_rows(snaps.where("snap_no = 2").select(*WORK_REPORT_COLUMNS)))
+    assert after_two == _rows(snaps.where("snap_no = 2").select(*WORK_REPORT_COLUMNS))
     # Restart with nothing new: nothing changes and no snapshot is applied again.
     run_snapshot_stream(spark, feed, "replica", True, warehouse=wh, file_glob="snap_*")
     assert _rows(wh.read("ods", "replica")) == after_two
     _write_snapshots(snaps, feed, [3, 4])
     run_snapshot_stream(spark, feed, "replica", True, warehouse=wh, file_glob="snap_*")
     final = _rows(wh.read("ods", "replica"))
-    assert set(final) == set(_rows(snaps.where("snap_no = 4").select(*WORK_REPORT_COLUMNS)))
+    assert final == _rows(snaps.where("snap_no = 4").select(*WORK_REPORT_COLUMNS))
     # every snapshot was applied exactly once: one audit row each, with its number as the step
     applied = sorted(r.step for r in wh.read_appended(*Warehouse.AUDIT_TABLE).where("dataset = 'replica'").collect())
     assert applied == [1, 2, 3, 4]
@@ -68,7 +68,21 @@ def test_retaining_stream_keeps_latest_rows_of_every_id(spark):
     run_snapshot_stream(spark, feed, "history", False, warehouse=wh, file_glob="snap_*")
     latest = snaps.groupBy("id").agg(F.max("snap_no").alias("snap_no"))
     expected = snaps.join(latest, ["id", "snap_no"]).select(*WORK_REPORT_COLUMNS)
-    assert set(_rows(wh.read("ods", "history"))) == set(_rows(expected))
+    assert _rows(wh.read("ods", "history")) == _rows(expected)
+
+
+def test_snapshot_that_spans_files_is_applied_whole(spark):
+    snaps = Tables(spark, data_dir("sf0.001")).work_report_snaps
+    feed = _feed_dir()
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/stream_split_test")
+    _write_snapshots(snaps, feed, [1])
+    half = F.xxhash64("id", "worker") % 2 == 0
+    _land(snaps.where((F.col("snap_no") == 2) & half), os.path.join(feed, "snap_2a.parquet"))
+    run_snapshot_stream(spark, feed, "split", True, warehouse=wh, file_glob="snap_*")
+    # The run stopped between the two files of the second snapshot.
+    _land(snaps.where((F.col("snap_no") == 2) & ~half), os.path.join(feed, "snap_2b.parquet"))
+    run_snapshot_stream(spark, feed, "split", True, warehouse=wh, file_glob="snap_*")
+    assert _rows(wh.read("ods", "split")) == _rows(snaps.where("snap_no = 2").select(*WORK_REPORT_COLUMNS))
 
 
 def test_milestone_stream_with_restart_equals_batch(spark):
