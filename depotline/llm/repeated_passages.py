@@ -126,7 +126,8 @@ def repeated_words(docs: DataFrame, window: int, finish: Callable[[pa.RecordBatc
             yield post(part["id"].to_numpy(), owners, hashes, buckets, short)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in pieces(batches, "text", 8 << 20):
+        met = (batch.filter(batch["shared"].is_valid()) for batch in batches)
+        for part in pieces(met, "text", 8 << 20):
             words = Words(part["text"])
             each = words.hashes()
             starts, hashes = windows(words, each, block)
@@ -147,7 +148,8 @@ def repeated_words(docs: DataFrame, window: int, finish: Callable[[pa.RecordBatc
 
     named = docs.where("id is not null and text is not null")
     anchors = exchange(named.mapInArrow(probe, MESSAGE), True)
-    stretches = exchange(named.join(anchors, "id").mapInArrow(compare, MESSAGE), False)
+    # Both joins keep all documents, so that Spark shuffles the texts once and reads them twice.
+    stretches = exchange(docs.join(anchors, "id", "left").mapInArrow(compare, MESSAGE), False)
     return docs.join(stretches, "id", "left").mapInArrow(remove, schema)
 
 
