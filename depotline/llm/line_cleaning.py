@@ -93,18 +93,17 @@ def judge_documents(
     split = split.withColumn(bits, F.length(F.bin(F.size(F.col(parts)["words"]))))
     lines, words = F.col(parts)["lines"], F.col(parts)["words"]
     good = F.filter(lines, is_good_line)
-    counted = split.withColumn(
-        counts,
-        F.struct(
-            F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.regexp_count(column, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-            count_repeated_words(words, F.col(bits)).alias("n_repeat_words"),
-            good.alias("good"),
-            F.size(lines).alias("n_lines"),
-        ),
+    found = F.struct(
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.regexp_count(column, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        count_repeated_words(words, F.col(bits)).alias("n_repeat_words"),
+        good.alias("good"),
+        F.size(lines).alias("n_lines"),
     )
+    # Exploding an array of one keeps a later filter on the verdict from repeating all of this.
+    counted = split.select("*", F.explode(F.array(found)).alias(counts))
     c = F.col(counts)
     clean = F.array_join(c["good"], "\n")
     n_kept = F.when(F.size(c["good"]) == c["n_lines"], c["n_words"]).otherwise(count_words(clean))
