@@ -140,7 +140,8 @@ class Model(NamedTuple):
 def co_train(text: Features, metadata: Features, good: np.ndarray) -> Model:
     """Train both views on rows whose ``good`` is 1, 0 or, in the unlabelled pool, -1."""
     labelled, pool = np.flatnonzero(good >= 0), np.flatnonzero(good < 0)
-    apart, taught = labelled[::4], np.delete(labelled, np.s_[::4])
+    mixed = np.random.default_rng(1).permutation(labelled)
+    apart, taught = np.sort(mixed[::4]), np.sort(np.delete(mixed, np.s_[::4]))
     if len(set(good[taught])) < 2 or len(set(good[apart])) < 2:
         share = (good[labelled].sum() + 1) / (len(labelled) + 2)
         return Model(np.zeros(SIZE), np.zeros(SIZE), np.array([0.0, 0.0, np.log(share / (1 - share))]))
