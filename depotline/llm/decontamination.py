@@ -25,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from .arrays import Words, pieces
 from .columns import read_documents
@@ -156,6 +157,7 @@ def find_items(
     """
     doc_kind, item_kind = docs.schema[doc_key].dataType.simpleString(), items.schema[item_key].dataType.simpleString()
     schema = f"doc_key {doc_kind}, item_key {item_kind}, edits int, end_word int"
+    item_type = to_arrow_type(items.schema[item_key].dataType)
     plain = docs.select(F.col(doc_key).alias("doc_key"), F.col(text).cast("string").alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items, item_key, text):
@@ -166,7 +168,7 @@ def find_items(
                 words = Words(part["text"])
                 hits = list(index.search(words.hashes(lower=True), words.bounds))
                 rows = part["doc_key"].take(pa.array([h[0] for h in hits], pa.int64()))
-                keys = pa.array([index.ids[h[1]] for h in hits])
+                keys = pa.array([index.ids[h[1]] for h in hits], item_type)
                 columns = [rows, keys, *(pa.array([h[k] for h in hits], pa.int32()) for k in (2, 3))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_key", "item_key", "edits", "end_word"])
 

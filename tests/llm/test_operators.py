@@ -141,7 +141,8 @@ def test_benchmark_items_are_found_despite_edits(spark, texts):
             held.append((100 + len(held), f"{prose(draw, 50)} {' '.join(changed)} {prose(draw, 50)}", key))
     clean = [(k, t, None) for k, t in texts.items()]
     found = decontamination.find_items(
-        spark.createDataFrame(held + clean, "doc_id long, text string, item long"), spark.createDataFrame(items, "item_id long, text string")
+        # In so many partitions that some batches hold no item.
+        spark.createDataFrame(held + clean, "doc_id long, text string, item long").repartition(20), spark.createDataFrame(items, "item_id int, text string")
     )
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(key, item) for key, _, item in held}
 
