@@ -15,6 +15,7 @@ stay as they are, as do documents without an id; rows that share an id are taken
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from .arrays import BASE, Words, hash_spans, mix, pieces
-from .columns import fresh_name, read_documents
+from .columns import WORD, fresh_name, read_documents
 
 MIN_WORDS = 8
 AT = "struct<id:bigint,line:int>"
@@ -68,7 +69,7 @@ def variants(words: np.ndarray) -> np.ndarray:
 
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether two lines' words differ by one replaced, added or missing word at most."""
-    a, b = a.split(), b.split()
+    a, b = (re.findall(WORD, line) for line in (a, b))
     short = min(len(a), len(b))
     head = next((k for k in range(short) if a[k] != b[k]), short)
     tail = next((k for k in range(short - head) if a[-1 - k] != b[-1 - k]), short - head)
