@@ -2,25 +2,26 @@
 
 Three predictions are made for each id: the id that last followed the two ids before it (order 2), the
 one that last followed the id before it (order 1), and the one last seen with the same low byte (order
-0). The coder stores which of them was right, and for order 0 that byte, or else the whole id. How
-likely each case is comes from a mix of two adaptive distributions, chosen by how reliable the order-2
-and order-1 contexts have been. Every block starts afresh, so blocks can be decoded on their own; numpy
-takes one step in all blocks of a batch at a time.
+0). The range coder stores which of them was right. How likely each case is comes from a mix of two
+adaptive distributions, chosen by how reliable the order-2 and order-1 contexts have been. Order 0 also
+needs that byte, and an id that nothing predicted its three bytes; these follow the coded cases as they
+are. Every block starts afresh, so blocks can be decoded on their own; numpy takes one step in all
+blocks of a batch at a time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-#: Ids per block, and blocks coded side by side.
+#: Ids per block, and blocks coded side by side. Ids must be below 2**24.
 BLOCK, LANES = 4096, 1024
-#: Ids must be below 2**LITERAL.
-LITERAL = 24
 SHARE = 12  # bits of a probability
 ORDER2, ORDER1 = 1024, 512  # contexts remembered per block
-#: Upper ends of the first three cases after each case was seen: what the distributions move towards.
-TOWARDS = (np.arange(4)[:, None] <= np.arange(3)).astype(np.int32) << SHARE
-FREE_BITS = np.array([LITERAL, LITERAL, LITERAL - 8, 0], np.uint64)
+#: Steps after which the distributions take in what was counted, and after which settled bits leave.
+ADAPT, SETTLE = 64, 4
+#: Plain bytes that follow from each case, and the bits of an id that they hold.
+PLAIN = np.array([0, 0, 1, 3], np.uint8)
+PLAIN_BITS = np.array([0, 0, 0xFF, 0xFFFFFF])
 U = np.uint64
 
 
@@ -28,60 +29,59 @@ class Model:
     """What each of ``lanes`` blocks has learnt so far."""
 
     def __init__(self, lanes: int):
-        self.lane = np.arange(lanes)
+        lane = np.arange(lanes)
+        self.slots2, self.slots1, self.slots0, self.rows = lane * ORDER2, lane * ORDER1, lane * 256, lane * 64
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.next2, self.next1 = np.full(lanes * ORDER2, -1, np.int32), np.full(lanes * ORDER1, -1, np.int32)
-        self.trust2, self.trust1 = np.zeros(lanes * ORDER2, np.int8), np.zeros(lanes * ORDER1, np.int8)
+        # Four times the id that followed a context, plus how often in a row it was right (3 at most).
+        self.next2, self.next1 = np.full(lanes * ORDER2, -4, np.int32), np.full(lanes * ORDER1, -4, np.int32)
         self.recent = np.full(lanes * 256, -1, np.int32)
-        start = np.array([1, 2, 3], np.int32) << (SHARE - 2)
-        self.cases2, self.cases1 = np.tile(start, (lanes * 4, 1)), np.tile(start, (lanes * 4, 1))
-
-    def predict(self, n: int) -> np.ndarray:
-        """Predict the next id of the first ``n`` blocks; the four cases' bounds, from 0 to 2**SHARE."""
-        lane, last = self.lane[:n], self.last[:n]
-        self.at2 = lane * ORDER2 + ((last * 40503 + self.before[:n] * 30011) >> 5) % ORDER2
-        self.at1 = lane * ORDER1 + last % ORDER1
-        self.guess2, self.guess1 = self.next2[self.at2], self.next1[self.at1]
-        self.row2, self.row1 = lane * 4 + self.trust2[self.at2], lane * 4 + self.trust1[self.at1]
-        bounds = np.empty((n, 5), np.int64)
-        bounds[:, 0], bounds[:, 4] = 0, 1 << SHARE
-        mixed = (self.cases2[self.row2] + self.cases1[self.row1]) >> 1
-        bounds[:, 1:4] = (mixed * 63 >> 6) + np.array([16, 32, 48])  # no case is ever impossible
-        return bounds
-
-    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
-        n = len(ids)
-        for rows, cases in ((self.row2, self.cases2), (self.row1, self.cases1)):
-            old = cases[rows]
-            cases[rows] = old + ((TOWARDS[case] - old) >> 4)
-        self.trust2[self.at2] = np.where(self.guess2 == ids, np.minimum(self.trust2[self.at2] + 1, 3), 0)
-        self.trust1[self.at1] = np.where(self.guess1 == ids, np.minimum(self.trust1[self.at1] + 1, 3), 0)
-        self.next2[self.at2] = self.next1[self.at1] = ids
-        self.recent[self.lane[:n] * 256 + (ids & 255)] = ids
-        self.before[:n], self.last[:n] = self.last[:n], ids
+        self.counts = np.zeros(lanes * 64, np.int32)
+
+    def adapt(self) -> None:
+        """Where each case starts, and its size, of 2**SHARE, for every reliability of both contexts."""
+        counts = self.counts.reshape(-1, 4, 4, 4)
+        by2, by1 = (counts.sum(axis=k).cumsum(axis=-1) + np.arange(1, 5) for k in (2, 1))
+        share2, share1 = ((by[..., :3] << SHARE) // by[..., 3:] for by in (by2, by1))
+        starts = np.zeros(counts.shape, np.int64)
+        mixed = (share2[:, :, None] + share1[:, None]) >> 1
+        starts[..., 1:] = (mixed * 63 >> 6) + np.array([16, 32, 48])  # no case is ever impossible
+        self.starts, self.sizes = starts.ravel().astype(U), np.diff(starts, append=1 << SHARE).ravel().astype(U)
+
+    def predict(self) -> None:
+        self.at2 = self.slots2 + ((self.last * 37 + self.before) & (ORDER2 - 1))
+        self.at1 = self.slots1 + (self.last & (ORDER1 - 1))
+        self.seen2, self.seen1 = self.next2.take(self.at2), self.next1.take(self.at1)
+        self.row = self.rows + (((self.seen2 & 3) << 4) + ((self.seen1 & 3) << 2))
+
+    def learn(self, ids: np.ndarray, cell: np.ndarray) -> None:
+        self.counts[cell] += 1
+        fresh = (ids << 2).astype(np.int32)
+        most = fresh + np.int32(3)
+        for seen, following, at in ((self.seen2, self.next2, self.at2), (self.seen1, self.next1, self.at1)):
+            following[at] = np.where((seen | 3) == most, np.minimum(seen + 1, most), fresh)
+        self.recent[self.slots0 + (ids & 255)] = ids
+        self.before, self.last = self.last, ids
 
 
 class Range:
     """The interval each block has been narrowed to; 16 bits leave when no later step can change them."""
 
+    #: No case takes more than 8 bits, so an interval of this width lasts for ``SETTLE`` steps.
     FLOOR = 1 << 44
 
     def __init__(self, lanes: int):
         self.low, self.width = np.zeros(lanes, U), np.full(lanes, (1 << 64) - 1, U)
 
-    def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
-        n = len(start)
-        unit = self.width[:n] >> U(SHARE + LITERAL)
-        self.low[:n] += start * unit
-        self.width[:n] = size * unit
+    def narrow(self, start: np.ndarray, size: np.ndarray, unit: np.ndarray) -> None:
+        self.low += start * unit
+        self.width = size * unit
 
-    def settled(self, n: int) -> np.ndarray:
+    def settled(self) -> np.ndarray:
         """Blocks whose top 16 bits are final; a narrow interval is cut short to make them so."""
-        low, width = self.low[:n], self.width[:n]
-        final = ((low ^ (low + width)) >> U(48)) == 0
-        small = ~final & (width < U(self.FLOOR))
+        final = ((self.low ^ (self.low + self.width)) >> U(48)) == 0
+        small = ~final & (self.width < U(self.FLOOR))
         if small.any():
-            width[small] = (~low[small] + U(1)) & U(self.FLOOR - 1)
+            self.width[small] = (~self.low[small] + U(1)) & U(self.FLOOR - 1)
         return np.flatnonzero(final | small)
 
     def shift(self, lanes: np.ndarray) -> None:
@@ -91,64 +91,73 @@ class Range:
 
 def encode(ids: np.ndarray) -> list[bytes]:
     """One byte string for every ``BLOCK`` ids, the last block being shorter; up to ``LANES`` blocks."""
-    sizes = np.minimum(BLOCK, len(ids) - np.arange(0, len(ids), BLOCK))
-    lanes = len(sizes)
-    table = np.zeros((lanes, BLOCK), np.int64)
-    table.ravel()[: len(ids)] = ids
-    table = np.ascontiguousarray(table.T)
+    lanes, steps = -(-len(ids) // BLOCK), min(BLOCK, len(ids))
+    padded = np.zeros((lanes, steps), "<i4")
+    padded.ravel()[: len(ids)] = ids
+    table, cases = np.ascontiguousarray(padded.T), np.zeros((steps, lanes), np.uint8)
     model, state = Model(lanes), Range(lanes)
-    out, used = np.zeros((lanes, 3 * BLOCK + 4), "<u2"), np.zeros(lanes, np.int64)
-    for step in range(sizes[0] if lanes else 0):
-        n = lanes - (sizes[-1] <= step)
-        now = table[step, :n]
-        bounds = model.predict(n)
-        known = model.recent[model.lane[:n] * 256 + (now & 255)] == now
-        case = np.where(model.guess2 == now, 0, np.where(model.guess1 == now, 1, np.where(known, 2, 3)))
-        low = bounds[model.lane[:n], case]
-        size = (bounds[model.lane[:n], case + 1] - low).astype(U) << FREE_BITS[case]
-        literal = np.where(case == 2, now & 255, np.where(case == 3, now, 0)).astype(U)
-        state.narrow((low.astype(U) << U(LITERAL)) + literal * size, size)
-        while len(ready := state.settled(n)):
-            out[ready, used[ready]] = state.low[ready] >> U(48)
-            used[ready] += 1
-            state.shift(ready)
-        model.learn(now, case)
+    out, used = np.zeros((lanes, steps // 2 + 8), "<u2"), np.zeros(lanes, np.int64)
+    for step in range(steps):
+        if step % ADAPT == 0:
+            model.adapt()
+        now = table[step].astype(np.int64)
+        model.predict()
+        case = 3 - (model.recent.take(model.slots0 + (now & 255)) == now)
+        case[(model.seen1 >> 2) == now] = 1
+        case[(model.seen2 >> 2) == now] = 0
+        cases[step] = case
+        cell = model.row + case
+        state.narrow(model.starts.take(cell), model.sizes.take(cell), state.width >> U(SHARE))
+        if step % SETTLE == SETTLE - 1:
+            while len(ready := state.settled()):
+                out[ready, used[ready]] = state.low[ready] >> U(48)
+                used[ready] += 1
+                state.shift(ready)
+        model.learn(now, cell)
     for shift in (48, 32, 16, 0):
         out[np.arange(lanes), used] = (state.low >> U(shift)) & U(0xFFFF)
         used += 1
-    return [out[lane, : used[lane]].tobytes() for lane in range(lanes)]
+    plain = PLAIN[cases.T]
+    literals = padded.view(np.uint8).reshape(lanes, steps, 4)[np.arange(4) < plain[..., None]].tobytes()
+    ends = np.cumsum(plain.sum(axis=1)).tolist()
+    parts = zip(used.tolist(), out, [0, *ends], ends, strict=False)
+    return [n.to_bytes(4, "little") + words[:n].tobytes() + literals[a:b] for n, words, a, b in parts]
 
 
 def decode(blocks: list[bytes], total: int) -> np.ndarray:
     """The ``total`` ids that ``encode`` turned into these blocks."""
-    lanes = len(blocks)
-    sizes = np.minimum(BLOCK, total - np.arange(0, total, BLOCK))
-    words = np.zeros((lanes, max(map(len, blocks), default=0) // 2 + 4), U)
-    for lane, block in enumerate(blocks):
-        words[lane, : len(block) // 2] = np.frombuffer(block, "<u2")
+    lanes, steps = len(blocks), min(BLOCK, total)
+    coded = [int.from_bytes(block[:4], "little") for block in blocks]
+    words = np.zeros((lanes, max(coded, default=0) + 4), U)
+    for lane, (n, block) in enumerate(zip(coded, blocks, strict=True)):
+        words[lane, :n] = np.frombuffer(block, "<u2", n, 4)
+    literals = [block[4 + 2 * n :] for n, block in zip(coded, blocks, strict=True)]
+    plain = np.frombuffer(b"".join([*literals, bytes(3)]), np.uint8).astype(np.int32)
+    plain = plain[:-2] | plain[1:-1] << 8 | plain[2:] << 16  # the three bytes from each place on
+    at = np.cumsum([0, *map(len, literals)])[:-1]
     model, state = Model(lanes), Range(lanes)
     code, used = np.zeros(lanes, U), np.full(lanes, 4)
     for k in range(4 if lanes else 0):
         code = (code << U(16)) | words[:, k]
-    table = np.zeros((BLOCK, lanes), np.int64)
-    for step in range(sizes[0] if lanes else 0):
-        n = lanes - (sizes[-1] <= step)
-        bounds = model.predict(n)
-        unit = state.width[:n] >> U(SHARE + LITERAL)
-        value = np.minimum((code[:n] - state.low[:n]) // unit, U((1 << (SHARE + LITERAL)) - 1))
-        place = (value >> U(LITERAL)).astype(np.int64)
-        case = (place[:, None] >= bounds[:, 1:4]).sum(axis=1)
-        low = bounds[model.lane[:n], case]
-        size = (bounds[model.lane[:n], case + 1] - low).astype(U) << FREE_BITS[case]
-        literal = (value - (low.astype(U) << U(LITERAL))) // size
-        found = literal.astype(np.int64)
-        recent = model.recent[model.lane[:n] * 256 + (found & 255)]
-        now = np.where(case == 0, model.guess2, np.where(case == 1, model.guess1, np.where(case == 2, recent, found)))
-        state.narrow((low.astype(U) << U(LITERAL)) + np.where(case < 2, U(0), literal) * size, size)
-        while len(ready := state.settled(n)):
-            code[ready] = (code[ready] << U(16)) | words[ready, np.minimum(used[ready], words.shape[1] - 1)]
-            used[ready] += 1
-            state.shift(ready)
-        table[step, :n] = now
-        model.learn(now, case)
+    table = np.zeros((steps, lanes), np.int32)
+    for step in range(steps):
+        if step % ADAPT == 0:
+            model.adapt()
+        model.predict()
+        unit = state.width >> U(SHARE)
+        place = (code - state.low) // unit
+        case = sum((place >= model.starts.take(model.row + k)).astype(np.int64) for k in (1, 2, 3))
+        cell = model.row + case
+        state.narrow(model.starts.take(cell), model.sizes.take(cell), unit)
+        literal = plain.take(at) & PLAIN_BITS.take(case)
+        at += PLAIN.take(case)
+        now = np.where(case == 3, literal, model.recent.take(model.slots0 + (literal & 255)))
+        now = np.where(case == 0, model.seen2 >> 2, np.where(case == 1, model.seen1 >> 2, now))
+        if step % SETTLE == SETTLE - 1:
+            while len(ready := state.settled()):
+                code[ready] = (code[ready] << U(16)) | words[ready, np.minimum(used[ready], words.shape[1] - 1)]
+                used[ready] += 1
+                state.shift(ready)
+        table[step] = now
+        model.learn(now, cell)
     return table.T.ravel()[:total]

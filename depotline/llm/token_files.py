@@ -12,10 +12,12 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,8 +32,8 @@ END = 2
 FILE = "part int, place int, doc_ids array<long>, n_tokens array<long>, n_ids long, blocks array<binary>, checksums array<long>"
 #: White space outside ASCII, which a tokenizer may join with the spaces around it.
 WIDE_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
-#: Words remembered by one worker before it starts a new list.
-REMEMBERED = 300_000
+#: Words in one worker's list before it starts a new one; the list before that is kept, too.
+REMEMBERED = 200_000
 
 
 class WordEncoder:
@@ -44,34 +46,50 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, np.ndarray] = {}
+        self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
-    def encode_words(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_words(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of 32-bit integers."""
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text, with the end id."""
-        words = Words(texts)
-        # A piece is a word with the white space before it; what follows a text's last word is one more.
-        text_starts = np.concatenate([[0], words.text_ends[:-1]])
-        tails = np.where(np.diff(words.bounds) > 0, words.ends[np.maximum(words.bounds[1:] - 1, 0)] if len(words) else 0, text_starts)
-        edges = np.unique(np.concatenate([text_starts, words.ends, tails, words.text_ends - 1, words.text_ends]))
-        stops = edges[1:]
-        starts, stops = edges[:-1][~np.isin(stops, words.text_ends)], stops[~np.isin(stops, words.text_ends)]
-        raw = words.data.tobytes()
-        chunks = [raw[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+    def ids_of(self, words: list[bytes]) -> list[bytes]:
+        """As ``encode_words``, for distinct words; those not met for long are forgotten."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set(chunks).difference(self.known))
-        self.known.update(zip(new, self.encode_words([c.decode() for c in new]), strict=True))
-        ids = [self.known[c] for c in chunks]
-        first = np.searchsorted(starts, np.append(text_starts, len(raw)))
-        end = np.array([END], np.int32)
-        out = [np.concatenate([*ids[a:b], end]) for a, b in zip(first[:-1], first[1:], strict=True)]
-        for k, text in enumerate(texts.to_pylist()):
-            if text and not text.isascii() and any(c in text for c in WIDE_SPACE):
-                out[k] = np.append(self.encode_words([text])[0], end)
-        return out
+            self.known, self.older = {}, self.known
+        missing = [word for word in words if word not in self.known]
+        self.known.update((word, self.older[word]) for word in missing if word in self.older)
+        new = [word for word in missing if word not in self.older]
+        self.known.update(zip(new, self.encode_words([word.decode() for word in new]), strict=True))
+        return [self.known[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, each text's followed by the end id, and how many each has."""
+        if not len(texts):
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
+        words = Words(texts)
+        # A piece is a word with the white space before it; what follows a text's last word is one more,
+        # and so is the line feed that Words puts after each text, which stands for the end id.
+        edges = np.sort(np.concatenate([[0], words.ends, words.text_ends - 1, words.text_ends]), kind="stable")
+        edges = edges[np.diff(edges, prepend=-1) > 0]
+        offsets, data = pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(words.data)
+        coded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, offsets, data]).dictionary_encode()
+        found = [*self.ids_of(coded.dictionary.to_pylist()), array("i", [END]).tobytes()]
+        which, last = coded.indices.to_numpy().copy(), np.searchsorted(edges, words.text_ends) - 1
+        which[last] = len(found) - 1
+        sizes = np.array([len(ids) // 4 for ids in found])
+        places = np.cumsum(sizes) - sizes
+        lengths = sizes[which]
+        ends = np.cumsum(lengths)
+        ids = np.frombuffer(b"".join(found), np.int32)[np.arange(ends[-1]) + np.repeat(places[which] - ends + lengths, lengths)]
+        counts = np.diff(ends[last], prepend=0)
+        wide = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, f"[{WIDE_SPACE}]"), False).to_numpy(zero_copy_only=False))
+        if len(wide):
+            each = np.split(ids, np.cumsum(counts)[:-1])
+            for k, whole in zip(wide, self.encode_words(texts.take(pa.array(wide)).to_pylist()), strict=True):
+                each[k] = np.append(np.frombuffer(whole, np.int32), np.int32(END))
+            ids, counts = np.concatenate(each), np.array([len(some) for some in each])
+        return ids, counts
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> None:
@@ -79,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = file.read()
 
-    def bunch(place: int, keys: list, ids: list[np.ndarray]) -> pa.RecordBatch:
+    def bunch(place: int, keys: list, sizes: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
         every = np.concatenate(ids)
         blocks, sums = [], []
         for start in range(0, len(every), BLOCK * LANES):
@@ -87,7 +105,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
             blocks += encode(some)
             sums += [zlib.crc32(some[k : k + BLOCK].astype("<u4").tobytes()) for k in range(0, len(some), BLOCK)]
         row = {
-            "part": TaskContext.get().partitionId(), "place": place, "doc_ids": keys, "n_tokens": [len(x) for x in ids],
+            "part": TaskContext.get().partitionId(), "place": place, "doc_ids": keys, "n_tokens": np.concatenate(sizes),
             "n_ids": len(every), "blocks": blocks, "checksums": sums,
         }
         return pa.RecordBatch.from_pylist([row], schema)
@@ -99,64 +117,77 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
-        place, keys, ids, size = 0, [], [], 0
+        place, keys, sizes, ids = 0, [], [], []
         for part in pieces(batches, "text"):
             keys += part["key"].to_pylist()
-            ids += (found := encoder.encode(part["text"]))
-            size += sum(map(len, found))
-            if size >= BLOCK * LANES:
-                yield bunch(place, keys, ids)
-                place, keys, ids, size = place + 1, [], [], 0
+            found, counts = encoder.encode(part["text"])
+            ids.append(found)
+            sizes.append(counts)
+            if sum(map(len, ids)) >= BLOCK * LANES:
+                yield bunch(place, keys, sizes, ids)
+                place, keys, sizes, ids = place + 1, [], [], []
         if keys:
-            yield bunch(place, keys, ids)
+            yield bunch(place, keys, sizes, ids)
 
     plain = docs.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"))
     ordered = plain.repartitionByRange("key").sortWithinPartitions("key", "text")
     ordered.mapInArrow(run, FILE).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids in all documents before it) and ``ids`` of every document."""
-    files = spark.read.parquet(path)
+def place_rows(files: DataFrame) -> DataFrame:
+    """Token file rows with ``start``, the number of ids in all rows before each."""
     parts = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("n").over(before.orderBy("part")), F.lit(0)).alias("offset"))
     within = F.coalesce(F.sum("n_ids").over(before.partitionBy("part").orderBy("place")), F.lit(0))
     places = files.select("part", "place", within.alias("within")).join(offsets, "part")
     starts = places.select("part", "place", (F.col("offset") + F.col("within")).alias("start"))
+    return files.join(starts, ["part", "place"])
+
+
+def decode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """For some documents at a time: their ids, starts, ends in the token ids that follow, and those.
+
+    Every block's checksum is compared first.
+    """
+    for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(len(batch))):
+        blocks, doc_ids, sizes = row["blocks"], pa.array(row["doc_ids"], pa.int64()), np.array(row["n_tokens"])
+        total, ends = row["n_ids"], np.cumsum(sizes)
+        ids = np.empty(total, "<i4")
+        for k in range(0, len(blocks), LANES):
+            some = ids[k * BLOCK : (k + LANES) * BLOCK]
+            some[:] = decode(blocks[k : k + LANES], len(some))
+        for k, checksum in enumerate(row["checksums"]):
+            if zlib.crc32(ids[k * BLOCK : (k + 1) * BLOCK]) != checksum:
+                raise ValueError(f"damaged token file: part {row['part']}, row {row['place']}, block {k}")
+        for low in range(0, len(sizes), 1000):
+            some = slice(low, low + 1000)
+            first = ends[low] - sizes[low]
+            yield doc_ids[some], row["start"] + ends[some] - sizes[some], ends[some] - first, ids[first : ends[some][-1]]
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id``, ``start`` (ids in all documents before it) and ``ids`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(len(batch))):
-                blocks, total = row["blocks"], row["n_ids"]
-                ids = np.concatenate([decode(blocks[k : k + LANES], min(total - k * BLOCK, LANES * BLOCK)) for k in range(0, len(blocks), LANES)]).astype("<u4")
-                for k, checksum in enumerate(row["checksums"]):
-                    if zlib.crc32(ids[k * BLOCK : (k + 1) * BLOCK].tobytes()) != checksum:
-                        raise ValueError(f"damaged token file: part {row['part']}, row {row['place']}, block {k}")
-                sizes = np.array(row["n_tokens"])
-                ends = np.cumsum(sizes)
-                for low in range(0, len(sizes), 1000):
-                    high = min(low + 1000, len(sizes))
-                    some = pa.array(ids[ends[low] - sizes[low] : ends[high - 1]].astype(np.int32))
-                    edges = np.append(ends[low:high] - sizes[low:high], ends[high - 1]) - (ends[low] - sizes[low])
-                    lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), some)
-                    columns = [pa.array(row["doc_ids"][low:high], pa.int64()), pa.array(row["start"] + ends[low:high] - sizes[low:high]), lists]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
-
-    return files.join(starts, ["part", "place"]).mapInArrow(run, "doc_id long, start long, ids array<int>")
-
-
-def check_ids(documents: DataFrame) -> DataFrame:
-    """The number of ids of each document and the checksum of their little-endian 32-bit form."""
+        for doc_ids, starts, ends, ids in decode_rows(batches):
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(starts), lists], ["doc_id", "start", "ids"])
+
+    return place_rows(spark.read.parquet(path)).mapInArrow(run, "doc_id long, start long, ids array<int>")
+
+
+def check_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each document's ``start``, number of ids and the checksum of their little-endian 32-bit form."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, edges = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
-            sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-            columns = [batch["doc_id"], batch["start"], pa.array(np.diff(edges).astype(np.int64)), pa.array(sums, pa.int64())]
+        for doc_ids, starts, ends, ids in decode_rows(batches):
+            sizes = np.diff(ends, prepend=0)
+            sums = [zlib.crc32(ids[b - n : b]) for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
+            columns = [doc_ids, pa.array(starts), pa.array(sizes), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return documents.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return place_rows(spark.read.parquet(path)).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -164,7 +195,7 @@ def store_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFram
     spark = docs.sparkSession
     path = f"{checkpoint_dir(spark)}/token-files/{uuid.uuid4().hex}"
     write_token_files(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    return check_ids(read_token_files(spark, path))
+    return check_token_files(spark, path)
 
 
 def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:

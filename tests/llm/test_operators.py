@@ -7,6 +7,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -147,19 +148,32 @@ def test_benchmark_items_are_found_despite_edits(spark, texts):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(key, item) for key, _, item in held}
 
 
-def test_ids_survive_coding_and_files(spark, docs, texts):
+def test_ids_survive_coding_and_files(spark, docs, texts, tmp_path):
     for n, top in ((0, 1), (1, 5), (BLOCK + 3, 50_000), (3 * BLOCK, 1 << 24)):
         ids = np.random.default_rng(n).integers(0, top, n)
         assert (decode(encode(ids), n) == ids).all()
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer, start = Tokenizer.from_file(file), 0
     got = {row["doc_id"]: row for row in token_files.store_tokens(docs, file).collect()}
+    token_files.write_token_files(docs, f"{tmp_path}/tokens", file)
+    read = {row["doc_id"]: row["ids"] for row in token_files.read_token_files(spark, f"{tmp_path}/tokens").collect()}
     for key in sorted(texts):
         ids = np.array([*tokenizer.encode(texts[key] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (got[key]["start"], got[key]["n_tokens"], got[key]["ids_crc32"]) == (start, len(ids), zlib.crc32(ids.tobytes()))
+        assert read[key] == ids.tolist()
         start += len(ids)
 
 
+def test_words_are_encoded_as_in_whole_texts():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as opened:
+        encoder = token_files.WordEncoder(opened.read())
+    odd = [None, "", "  ", " \n", "a", "a ", "a  b\n\n", "x\u00a0 y", "\n", "\u00e9\u3000 z  ", "don't 12345  \t go", "a\n"]
+    ids, sizes = encoder.encode(pa.array(odd))
+    for text, some in zip(odd, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+        assert some.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+
+
 def test_pseudonyms_keep_form_and_links(spark):
     # All personal data here is invented.
     text = "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; +1 (293) 555-9830, ann.09@mail.example.com, 10.0.0.255, 2024-02-29."
