@@ -74,18 +74,15 @@ class DefectInputs:
 def pair_tickets(reports: DataFrame, treatments: DataFrame) -> DataFrame:
     """Every (report, treatment) with equal ticket number, plus unmatched reports and treatments.
 
-    Written as an inner join plus two anti-joins rather than one full outer join: the three
-    give the same rows, but adaptive execution can split a heavily repeated ticket number across
-    tasks for inner and anti joins, not for a full outer join. The shuffles of both inputs by
-    ticket number are shared by the three joins.
+    Written as a left join plus an anti-join rather than one full outer join: the rows are the same,
+    but adaptive execution can split a heavily repeated ticket number across tasks. The anti-join needs
+    each reported ticket number only once.
     """
     r = reports.select("ticket_no", F.col("id").alias("report_id"))
     t = treatments.select("ticket_no", F.col("id").alias("treatment_id"))
-    paired = r.join(t, "ticket_no", "inner")
-    lone_reports = r.join(t, "ticket_no", "left_anti").withColumn("treatment_id", F.lit(None).cast("long"))
-    lone_treatments = t.join(r, "ticket_no", "left_anti").withColumn("report_id", F.lit(None).cast("long"))
-    cols = ["ticket_no", "report_id", "treatment_id"]
-    return paired.select(*cols).unionByName(lone_reports.select(*cols)).unionByName(lone_treatments.select(*cols))
+    reported = r.join(t, "ticket_no", "left").select("ticket_no", "report_id", "treatment_id")
+    lone = t.join(r.select("ticket_no").distinct(), "ticket_no", "left_anti")
+    return reported.unionByName(lone.select("ticket_no", F.lit(None).cast("long").alias("report_id"), "treatment_id"))
 
 
 def ticket_documents(reports: DataFrame, treatments: DataFrame) -> DataFrame:

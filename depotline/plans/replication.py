@@ -211,9 +211,9 @@ def snapshot(snaps: DataFrame, snap_no: int) -> DataFrame:
 
 
 def newest_snapshot(snaps: DataFrame) -> DataFrame:
-    """Rows of the largest ``snap_no`` (an equi-join with the one-row maximum, no collect)."""
-    newest = snaps.agg(F.max("snap_no").alias("_newest"))
-    return snaps.join(F.broadcast(newest), snaps["snap_no"] == newest["_newest"]).select(*WORK_REPORT_COLUMNS)
+    """Rows of the largest ``snap_no``, fetched first so that the scan can skip all other snapshots."""
+    newest = snaps.agg(F.max("snap_no")).first()[0]
+    return snaps.where(F.col("snap_no") == F.lit(newest)).select(*WORK_REPORT_COLUMNS)
 
 
 def work_report_extract(snaps: DataFrame, as_of: datetime = DEFAULT_AS_OF, months: int = 24) -> DataFrame:
