@@ -9,8 +9,9 @@ One edit also leaves the first or the second half of a line intact, so only line
 another line need variants at all; the others are settled by two hashes each.
 
 Lines come in order of document id and place. A line goes if any earlier line is equal or one edit away,
-as the input has them. Lines under ``MIN_WORDS`` words stay: they repeat by chance. NULL and empty texts
-stay as they are, as do documents without an id; rows that share an id are taken for the same document.
+as the input has them. Lines under ``MIN_WORDS`` words go only if an earlier one is equal: one word is too
+much of them to call the rest the same. Lines without a word stay. NULL and empty texts stay as they are,
+as do documents without an id; rows that share an id are taken for the same document.
 """
 
 from __future__ import annotations
@@ -27,32 +28,38 @@ from ..session import reliable_checkpoint
 from .arrays import BASE, Words, hash_spans, mix, pieces
 from .columns import WORD, fresh_name, read_documents
 
+#: Lines are compared up to one edit from this many words on.
 MIN_WORDS = 8
 AT = "struct<id:bigint,line:int>"
 
 
 class Lines:
-    """The lines of a piece of texts that have at least ``MIN_WORDS`` words."""
+    """The lines of a piece of texts that have at least ``least`` words."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, least: int = 1):
         self.words = Words(texts)
         self.hashes = self.words.hashes()
         feeds = np.flatnonzero(self.words.data == 10)
         bounds = np.searchsorted(self.words.starts, np.concatenate([[0], feeds + 1]))
-        enough = np.flatnonzero(np.diff(bounds) >= MIN_WORDS)
+        enough = np.flatnonzero(np.diff(bounds) >= least)
         self.first, self.stop = bounds[enough], bounds[enough + 1]
         self.text = self.words.owners()[self.first]
         text_starts = np.concatenate([[0], self.words.text_ends[:-1]])
         self.number = (enough - np.searchsorted(feeds, text_starts)[self.text]).astype(np.int32)
 
-    def halves(self) -> np.ndarray:
-        """Hashes of each line's beginning and end, cut for its own length and for one word less."""
-        size = self.stop - self.first
+    def halves(self) -> pa.ListArray:
+        """Hashes of each line's beginning and end, cut for its own length and for one word less.
+
+        Lines under ``MIN_WORDS`` words have none.
+        """
+        long = self.stop - self.first >= MIN_WORDS
+        first, stop = self.first[long], self.stop[long]
         keys = []
-        for half in (size // 2, (size - 1) // 2):
-            for side, start in enumerate((self.first, self.stop - half)):
+        for half in ((stop - first) // 2, (stop - first - 1) // 2):
+            for side, start in enumerate((first, stop - half)):
                 keys.append(mix(hash_spans(self.hashes, start, start + half) + (half * 2 + side).astype(np.uint64)))
-        return np.stack(keys, axis=1)
+        bounds = np.concatenate([[0], np.cumsum(long * len(keys))])
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.stack(keys, axis=1).ravel().view(np.int64)))
 
     def text_of(self, line: int) -> str:
         words = self.words
@@ -77,15 +84,13 @@ def one_edit_apart(a: str, b: str) -> bool:
 
 
 def list_lines(docs: DataFrame) -> DataFrame:
-    """Place, hash and half hashes of every line of ``docs (id, text)``."""
+    """Place, hash and half hashes of every line of ``docs (id, text)`` that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
             lines = Lines(part["text"])
-            halves = lines.halves().view(np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(halves) + 1) * 4, pa.int32()), pa.array(halves.ravel()))
             whole = hash_spans(lines.hashes, lines.first, lines.stop).view(np.int64)
-            columns = [part["id"].take(pa.array(lines.text)), pa.array(lines.number), pa.array(whole), lists]
+            columns = [part["id"].take(pa.array(lines.text)), pa.array(lines.number), pa.array(whole), lines.halves()]
             yield pa.RecordBatch.from_arrays(columns, ["id", "line", "whole", "halves"])
 
     return docs.mapInArrow(run, "id long, line int, whole long, halves array<long>")
@@ -99,7 +104,7 @@ def list_variants(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
-            lines = Lines(part["text"])
+            lines = Lines(part["text"], MIN_WORDS)
             wanted = [set(some) for some in part["wanted"].to_pylist()]
             keys, without, at, texts = [], [], [], []
             for k, (text, number) in enumerate(zip(lines.text.tolist(), lines.number.tolist(), strict=True)):

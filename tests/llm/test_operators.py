@@ -85,19 +85,27 @@ def test_repeated_passages_match_brute_force(docs, texts):
 
 def test_repeated_lines_match_brute_force(docs, texts):
     got = {row["doc_id"]: row["text"] for row in repeated_lines.remove_repeated_lines(docs).collect()}
-    seen = []
+    seen, every = [], set()
     for key in sorted(texts):
         kept = []
         for line in (texts[key] or "").split("\n"):
             own = " ".join(words(line))
             long = len(words(line)) >= repeated_lines.MIN_WORDS
-            if not (long and any(repeated_lines.one_edit_apart(own, other) for other in seen)):
+            if not own or own not in every and not (long and any(repeated_lines.one_edit_apart(own, other) for other in seen)):
                 kept.append(line)
+            every.add(own)
             if long:
                 seen.append(own)
         assert got[key] == (None if texts[key] is None else "\n".join(kept))
 
 
+def test_exact_copies_of_short_lines_go(spark):
+    # The lines are made up.
+    rows = [(1, "Released under the MIT License.\n\n今日はいい天気です。"), (2, "Released under the  MIT License.\nReleased under the BSD License.\n\n今日はいい天気です。")]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row["text"], row["n_removed"]) for row in got] == [(rows[0][1], 0), ("Released under the BSD License.\n", 2)]
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, texts):
     def fingerprint(text):
         own = words((text or "").lower())
