@@ -3,9 +3,13 @@
 Edit distance is turned into Hamming distance by random walks: a walk reads a word of a window at
 each step, and random bits of that word decide whether it moves on, so walks over similar windows
 fall into step again after an edit. Two windows are candidates if, in one of several walks, the words
-read at a few sampled steps agree. Windows are as long as the items they are compared with: items are
-put into classes by powers of two, and documents are scanned with each class's window at half-window
-distances. Each candidate is confirmed by the exact edit distance between the item and the passage.
+read at a few sampled steps agree. Each candidate is confirmed by the exact edit distance between the item
+and the passage.
+
+Walks drift apart the longer they run over edited text, so windows are short whatever the item's length: any
+stretch of an item can find it, and the longer it is, the more stretches there are. Each text is scanned at
+half-window distances from its own beginning. Walks are repeated until they find the share
+``recall`` of items that are edited as far as allowed, which is tried out on random words.
 
 An item counts as found if a passage is within ``1 - similarity`` edits per item word. Letters A-Z
 are compared without case. Items under ``MIN_WORDS`` words, and NULL ones, are too short to tell from
@@ -18,7 +22,9 @@ documents in one pass without a shuffle.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
+from itertools import groupby
 from random import Random
 
 import numpy as np
@@ -27,12 +33,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from .arrays import Words, pieces
+from .arrays import Words, mix, pieces
 from .columns import read_documents
 
 MIN_WORDS = 8
-#: Random walks per window and steps compared in each.
-WALKS, SAMPLED = 10, 4
+#: Words of a window, and steps compared in each walk over it.
+WINDOW, SAMPLED = 8, 3
+#: Edited items of each length that the number of walks is tried out on, and the most walks tried.
+TRIALS, MOST_WALKS = 200, 1000
 #: Words of all items in a block, which bounds what each task holds.
 BLOCK_WORDS = 500_000
 
@@ -40,75 +48,132 @@ BLOCK_WORDS = 500_000
 class ItemIndex:
     """A block of items, findable by the signatures of the windows that start in them."""
 
-    def __init__(self, items: list[tuple[object, str]], similarity: float):
+    def __init__(self, items: list[tuple[object, str]], similarity: float, recall: float):
         self.ids, self.words, self.edits = [], [], []
         for key, text in items:
             words = Words(pa.array([text])).hashes(lower=True)
             if len(words) >= MIN_WORDS:
                 self.ids.append(key)
                 self.words.append(words)
-                self.edits.append(int((1 - similarity) * len(words) + 1e-9))
-        self.places: dict[int, list[np.ndarray]] = defaultdict(list)
-        for item, words in enumerate(self.words):
-            window = 1 << (len(words).bit_length() - 1)
-            offsets = np.arange(len(words) - window // 2 + 1)
-            signed = walk(words, offsets, window)
-            for signatures in signed:
-                place = np.stack([np.full(len(offsets), item), offsets]).astype(np.uint64)
-                self.places[window].append(np.concatenate([signatures[None], place]))
-        self.tables = {}
-        for window, found in self.places.items():
-            table = np.concatenate(found, axis=1)
-            table = table[:, np.argsort(table[0], kind="stable")]
-            seen = np.zeros(1 << 22, bool)
-            seen[table[0] >> np.uint64(42)] = True
-            self.tables[window] = seen, table
-        del self.places
+                self.edits.append(edits_allowed(len(words), similarity))
+        spaced, begins = apart(self.words)
+        item, offset = grid(np.array([len(words) for words in self.words], np.int64) - WINDOW // 2 + 1, 1)
+        places = (item << 32 | offset).astype(np.uint64)
+        self.walks = walks_needed(similarity, recall)
+        signed = [walk(spaced, begins[item] + offset, number) for number in range(self.walks)]
+        signatures = np.concatenate([some[telling] for some, telling in signed])
+        order = np.argsort(signatures, kind="stable")
+        self.signatures, self.places = signatures[order], np.concatenate([places[telling] for _, telling in signed])[order]
+        self.seen = np.zeros(1 << 22, bool)
+        self.seen[signatures >> np.uint64(42)] = True
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, edits, end)`` for every item found in texts whose words are given end to end."""
-        tried = set()
-        for window, (seen, table) in self.tables.items():
-            starts = np.arange(0, len(words), window // 2)
-            for signatures in walk(words, starts, window):
-                maybe = np.flatnonzero(seen[signatures >> np.uint64(42)])
-                first = np.searchsorted(table[0], signatures[maybe], "left")
-                stop = np.searchsorted(table[0], signatures[maybe], "right")
-                for k in np.flatnonzero(stop > first):
-                    start = int(starts[maybe[k]])
-                    for item, offset in {(int(i), int(o)) for i, o in table[1:3, first[k] : stop[k]].T}:
-                        tried.add((start - offset, item))
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        owners = np.searchsorted(bounds, [max(place, 0) for place, _ in tried], "right") - 1
-        for (place, item), owner in sorted(zip(tried, owners.tolist(), strict=True)):
-            slack, size = self.edits[item], len(self.words[item])
-            # The passage lies in the text where the item begins, or in the next if it began before that.
-            for text in {owner, int(np.searchsorted(bounds, min(place + size // 2, len(words) - 1), "right")) - 1}:
-                low, high = max(place - slack, bounds[text]), min(place + size + slack, bounds[text + 1])
-                if best.get((text, item), (slack + 1, 0))[0] == 0 or high - low < size - slack:
-                    continue
-                edits, end = edits_within(self.words[item], words[low:high])
-                if edits <= slack and edits < best.get((text, item), (slack + 1, 0))[0]:
-                    best[text, item] = edits, int(low + end - bounds[text])
-        yield from ((text, item, edits, end) for (text, item), (edits, end) in best.items())
-
-
-def walk(words: np.ndarray, starts: np.ndarray, window: int) -> list[np.ndarray]:
-    """For each walk the signatures of the windows at ``starts``: a hash of the words at sampled steps."""
-    padded = np.concatenate([words, np.zeros(window, np.uint64)])
-    out = []
-    for number in range(WALKS):
-        draw = Random(f"{window}/{number}")
-        sampled = set(draw.sample(range(window), SAMPLED))
-        at, signature = starts.copy(), np.full(len(starts), number, np.uint64)
-        for step in range(max(sampled) + 1):
-            word = padded[at]
-            if step in sampled:
-                signature = (signature ^ word) * np.uint64(0xD6E8FEB86659FD93)
-                signature ^= signature >> np.uint64(32)
-            at += ((word >> np.uint64(draw.randrange(64))) & np.uint64(1)).astype(np.int64)
-        out.append(signature)
-    return out
+        spaced, begins = apart(np.split(words, bounds[1:-1]))
+        tried = [np.zeros((0, 3), np.int64)]
+        text, start = grid(np.diff(bounds), WINDOW // 2)
+        for number in range(self.walks):
+            signatures, telling = walk(spaced, begins[text] + start, number)
+            maybe = np.flatnonzero(self.seen[signatures >> np.uint64(42)] & telling)
+            first = np.searchsorted(self.signatures, signatures[maybe], "left")
+            size = np.searchsorted(self.signatures, signatures[maybe], "right") - first
+            some, nth = grid(size, 1)
+            item, offset = np.divmod(self.places[first[some] + nth].astype(np.int64), 1 << 32)
+            tried.append(np.stack([text[maybe[some]], item, start[maybe[some]] - offset], axis=1))
+        for (text, item), group in groupby(np.unique(np.concatenate(tried), axis=0).tolist(), lambda row: row[:2]):
+            own, slack = words[bounds[text] : bounds[text + 1]], self.edits[item]
+            best = slack + 1, 0
+            for low, high in stretches((place for *_, place in group), len(self.words[item]), slack):
+                low, passage = max(low, 0), own[max(low, 0) : max(high, 0)]
+                # Each item word that the passage lacks is an edit.
+                if len(set(self.words[item].tolist()) - set(passage.tolist())) <= slack:
+                    edits, end = edits_within(self.words[item], passage)
+                    best = min(best, (edits, low + end))
+            if best[0] <= slack:
+                yield text, item, *best
+
+
+def edits_allowed(size: int, similarity: float) -> int:
+    return int((1 - similarity) * size + 1e-9)
+
+
+def apart(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts with a zero after each, where walks come to rest, and where each text begins."""
+    end = np.zeros(1, np.uint64)
+    begins = np.cumsum([0, *(len(text) + 1 for text in texts)])[:-1]
+    return np.concatenate([end, *(part for text in texts for part in (text, end))])[1:], begins
+
+
+def grid(sizes: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each of ``sizes`` its number and 0, ``step``, ``2 * step`` and so on below it."""
+    counts = -(-sizes // step)
+    owners = np.repeat(np.arange(len(sizes)), counts)
+    return owners, (np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]) * step
+
+
+def stretches(places: Iterable[int], size: int, slack: int) -> Iterator[tuple[int, int]]:
+    """Where an item of ``size`` words may lie that seems to begin at ``places``, in order; overlaps are joined."""
+    low = high = None
+    for place in places:
+        if high is not None and place - slack > high:
+            yield low, high
+            low = None
+        low, high = place - slack if low is None else low, place + size + slack
+    if high is not None:
+        yield low, high
+
+
+def walk(words: np.ndarray, starts: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of the windows at ``starts``, and which of them tell enough.
+
+    A signature is a hash of the words at the walk's sampled steps. If the walk stood still between two of
+    them, it has fewer words, which any text may share by chance.
+    """
+    draw = Random(number)
+    sampled = set(draw.sample(range(WINDOW), SAMPLED))
+    at, signature = starts.copy(), np.full(len(starts), number, np.uint64)
+    last, telling = np.full(len(starts), -1), np.ones(len(starts), bool)
+    for step in range(max(sampled) + 1):
+        word = words[at]
+        if step in sampled:
+            signature = (signature ^ word) * np.uint64(0xD6E8FEB86659FD93)
+            signature ^= signature >> np.uint64(32)
+            telling &= at != last
+            last = at.copy()
+        at += ((word >> np.uint64(draw.randrange(64))) & np.uint64(1)).astype(np.int64)
+    return signature, telling
+
+
+@cache
+def walks_needed(similarity: float, recall: float) -> int:
+    """How many walks find the share ``recall`` of the items of each length, edited as far as allowed.
+
+    Items twice as long as the window and longer have more stretches to be found by, so they need fewer.
+    """
+    draw = np.random.default_rng(1)
+    items, passages = [], []
+    for size in np.repeat(np.arange(WINDOW, 2 * WINDOW), TRIALS).tolist():
+        items.append(draw.integers(1, 1 << 63, size, np.uint64))
+        edited = items[-1].tolist()
+        for _ in range(edits_allowed(size, similarity)):
+            place, kind = int(draw.integers(len(edited))), int(draw.integers(3))
+            edited[place : place + (kind < 2)] = draw.integers(1, 1 << 63, int(kind > 0), np.uint64).tolist()
+        around = draw.integers(1, 1 << 63, int(draw.integers(WINDOW // 2)) + WINDOW, np.uint64)
+        passages.append(np.concatenate([around[WINDOW:], np.array(edited, np.uint64), around[:WINDOW]]))
+    found = np.zeros(len(items), bool)
+    sides = []
+    for texts, step in ((items, 1), (passages, WINDOW // 2)):
+        words, begins = apart(texts)
+        pair, start = grid(np.array([len(text) for text in texts]) - WINDOW // 2 + 1, step)
+        sides.append((words, begins[pair] + start, pair))
+    for number in range(MOST_WALKS):
+        # Told apart by pair, so that only an item's own passage counts.
+        (own, telling), (other, _) = (walk(words, starts, number) for words, starts, _ in sides)
+        own, other = (some ^ mix(pair.astype(np.uint64)) for some, (*_, pair) in zip((own, other), sides, strict=True))
+        found[sides[0][2][np.isin(own, other) & telling]] = True
+        if found.reshape(-1, TRIALS).mean(axis=1).min() >= recall:
+            return number + 1
+    raise ValueError(f"{MOST_WALKS} walks don't find {recall:.0%} of items at a similarity of {similarity}")
 
 
 def edits_within(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -149,7 +214,13 @@ def item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[ob
 
 
 def find_items(
-    docs: DataFrame, items: DataFrame, doc_key: str = "doc_id", item_key: str = "item_id", text: str = "text", similarity: float = 0.8
+    docs: DataFrame,
+    items: DataFrame,
+    doc_key: str = "doc_id",
+    item_key: str = "item_id",
+    text: str = "text",
+    similarity: float = 0.8,
+    recall: float = 0.99,
 ) -> DataFrame:
     """One row per document and benchmark item found in it.
 
@@ -161,7 +232,7 @@ def find_items(
     plain = docs.select(F.col(doc_key).alias("doc_key"), F.col(text).cast("string").alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
     for block in item_blocks(items, item_key, text):
-        index = ItemIndex(block, similarity)
+        index = ItemIndex(block, similarity, recall)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in pieces(batches, "text"):
@@ -176,11 +247,11 @@ def find_items(
     return found.select(F.col("doc_key").alias(doc_key), F.col("item_key").alias(item_key), "edits", "end_word")
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", similarity: float = 0.8) -> DataFrame:
+def remove_contaminated(docs: DataFrame, items: DataFrame, text: str = "text", similarity: float = 0.8, recall: float = 0.99) -> DataFrame:
     """The rows of ``docs`` whose text holds none of the items."""
     clean = docs
     for block in item_blocks(items, items.columns[0], text):
-        index = ItemIndex(block, similarity)
+        index = ItemIndex(block, similarity, recall)
 
         def run(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in pieces(batches, text):

@@ -156,6 +156,28 @@ def test_benchmark_items_are_found_despite_edits(spark, texts):
     assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(key, item) for key, _, item in held}
 
 
+@pytest.mark.parametrize("size", [10, 20, 60, 200, 1000])
+def test_items_edited_as_far_as_allowed_are_found(size):
+    draw = Random(size)
+    items = [(k, prose(draw, size)) for k in range(20)]
+    held = []
+    for _, item in items:
+        changed = item.split()
+        for place in draw.sample(range(size), size // 5):
+            changed[place] = f"x{place}"
+        held.append(f"{prose(draw, draw.randrange(30) + 1)} {' '.join(changed)} {prose(draw, 50)}")
+    index = decontamination.ItemIndex(items, 0.8, 0.99)
+
+    def search(texts):
+        found = decontamination.Words(pa.array(texts))
+        return sorted(index.search(found.hashes(lower=True), found.bounds))
+
+    together = search(held)
+    assert len({text for text, item, *_ in together if text == item}) >= 19
+    # What is found in a text doesn't depend on the texts around it.
+    assert together == [(k, *rest) for k, text in enumerate(held) for _, *rest in search([text])]
+
+
 def test_ids_survive_coding_and_files(spark, docs, texts, tmp_path):
     for n, top in ((0, 1), (1, 5), (BLOCK + 3, 50_000), (3 * BLOCK, 1 << 24)):
         ids = np.random.default_rng(n).integers(0, top, n)
