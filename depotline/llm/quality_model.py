@@ -2,19 +2,22 @@
 
 Two classifiers look at different sides of a document: one at the words of its text, one at its
 metadata (source, language, length). Both start from the labelled documents. In each round either one
-labels the documents of an unlabelled pool that it is sure of, and the other learns from those labels
-too. In the end both scores are calibrated and combined on labelled documents kept apart from
-training, and every document is scored.
-
-Training uses a bounded sample, ``MAX_LABELLED`` and ``MAX_POOL`` documents chosen by the hash of their
-ids, so its cost doesn't grow with the corpus; scoring covers all rows in one pass without a shuffle.
+labels all the other documents that it is sure of, and the other learns from those labels too. In the end
+both scores are calibrated and combined on labelled documents kept apart from training, and every document
+is scored.
+
+The labelled documents are a bounded sample, ``MAX_LABELLED`` chosen by the hash of their ids. Each round
+passes over all others and only counts, for each feature, the documents taken for good and for bad, so what
+is brought together has the same size for any corpus. Those counts say where a feature's weight starts from
+and is drawn to; the labelled documents then correct it.
 NULL and empty texts are scored by their lack of words. With labels of one kind only, or none, every
 document gets the same score: the share of good ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from .arrays import Words, hash_spans, mix, pieces
 from .columns import read_documents
 
-MAX_LABELLED, MAX_POOL = 10_000, 5_000
+MAX_LABELLED = 10_000
 ROUNDS = 3
 #: A pseudo-label is passed on only if its classifier gives it at least this probability.
 SURE = 0.97
@@ -86,24 +89,32 @@ def metadata_features(batch: pa.RecordBatch) -> Features:
     return collect_features(np.tile(rows, len(METADATA)), np.concatenate(hashes), len(rows))
 
 
-def fit(features: Features, good: np.ndarray, steps: int = 60) -> np.ndarray:
+def count_rows(features: Features, chosen: np.ndarray) -> np.ndarray:
+    """In how many of the ``chosen`` rows each feature is present, and last the number of these rows."""
+    owner = np.repeat(np.arange(len(chosen)), np.diff(features.bounds))
+    return np.append(np.bincount(features.index[chosen[owner]], minlength=SIZE), chosen.sum())
+
+
+def fit(features: Features, good: np.ndarray, others: np.ndarray, steps: int = 60) -> np.ndarray:
     """Logistic regression on the features that fall clearly unevenly on good and bad rows.
 
+    ``others`` has the counts of further bad and good rows, which are known by their counts alone.
+
     Most words of a long text say nothing about it. Leaving them out keeps their chance weights from
     drowning the few words that do.
     """
     owner = np.repeat(np.arange(len(good)), np.diff(features.bounds))
-    seen = np.bincount(features.index, minlength=SIZE)
-    with_good = np.bincount(features.index, good[owner], SIZE)
-    ratio = np.log((with_good + 0.5) / (good.sum() + 1)) - np.log((seen - with_good + 0.5) / ((1 - good).sum() + 1))
-    clear = np.abs(ratio) / np.sqrt(1 / (with_good + 0.5) + 1 / (seen - with_good + 0.5))
+    with_bad, with_good = (count_rows(features, good == kind) + others[kind] + 0.5 for kind in (0, 1))
+    ratio = (np.log(with_good / (with_good[-1] + 0.5)) - np.log(with_bad / (with_bad[-1] + 0.5)))[:-1]
+    clear = np.abs(ratio) / np.sqrt(1 / with_good + 1 / with_bad)[:-1]
     telling = clear >= min(CLEAR, np.partition(clear, -LEAST)[-LEAST])
     used = telling[features.index]
     index, owner = features.index[used], owner[used]
-    weights, speed, bias = np.where(telling, ratio / 4, 0.0), np.full(SIZE, 1e-8), 0.0
+    start = np.where(telling, ratio / 4, 0.0)
+    weights, speed, bias = start, np.full(SIZE, 1e-8), 0.0
     for _ in range(steps):
         error = good - sigmoid(np.bincount(owner, weights[index], len(good)) + bias)
-        slope = np.bincount(index, error[owner], SIZE) - 0.1 * weights
+        slope = np.bincount(index, error[owner], SIZE) - 0.1 * (weights - start)
         speed += slope**2
         weights = weights + 0.3 * slope / np.sqrt(speed)
         bias += 2 * error.mean()
@@ -137,29 +148,49 @@ class Model(NamedTuple):
         return sigmoid(columns @ self.combine)
 
 
-def co_train(text: Features, metadata: Features, good: np.ndarray) -> Model:
-    """Train both views on rows whose ``good`` is 1, 0 or, in the unlabelled pool, -1."""
-    labelled, pool = np.flatnonzero(good >= 0), np.flatnonzero(good < 0)
-    mixed = np.random.default_rng(1).permutation(labelled)
+def co_train(text: Features, metadata: Features, good: np.ndarray, teach: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]) -> Model:
+    """Train both views on rows whose ``good`` is 1 or 0.
+
+    ``teach`` takes the weights of both views and how each one's scores become probabilities. It returns
+    what either learns from the other's sure labels: by view and label, the counts of ``count_rows``.
+    """
+    mixed = np.random.default_rng(1).permutation(len(good))
     apart, taught = np.sort(mixed[::4]), np.sort(np.delete(mixed, np.s_[::4]))
     if len(set(good[taught])) < 2 or len(set(good[apart])) < 2:
-        share = (good[labelled].sum() + 1) / (len(labelled) + 2)
+        share = (good.sum() + 1) / (len(good) + 2)
         return Model(np.zeros(SIZE), np.zeros(SIZE), np.array([0.0, 0.0, np.log(share / (1 - share))]))
     views = [text, metadata]
-    lessons = [(taught, good[taught].astype(float)) for _ in views]
+    lessons = np.zeros((2, 2, SIZE + 1), np.int64)
     for turn in range(ROUNDS):
-        weights = [fit(view.rows(rows), labels) for view, (rows, labels) in zip(views, lessons, strict=True)]
-        if turn == ROUNDS - 1:
-            break
-        for k, view in enumerate(views):
-            scores = view.scores(weights[k])
-            chance = sigmoid(np.column_stack([scores[pool], np.ones(len(pool))]) @ calibrate(scores[apart, None], good[apart]))
-            sure = np.maximum(chance, 1 - chance) >= SURE
-            lessons[1 - k] = np.append(taught, pool[sure]), np.append(good[taught], chance[sure] > 0.5).astype(float)
-    scores = np.column_stack([view.scores(w) for view, w in zip(views, weights, strict=True)])
+        weights = [fit(view.rows(taught), good[taught], lesson) for view, lesson in zip(views, lessons, strict=True)]
+        scores = np.column_stack([view.scores(w) for view, w in zip(views, weights, strict=True)])
+        if turn < ROUNDS - 1:
+            lessons = teach(weights, [calibrate(scores[apart, k, None], good[apart]) for k in range(2)])
     return Model(*weights, calibrate(scores[apart], good[apart]))
 
 
+def count_sure_labels(docs: DataFrame, known: dict, weights: list[np.ndarray], chances: list[np.ndarray]) -> np.ndarray:
+    """What either view learns from the other's sure labels of all ``docs`` (plain columns) but the ``known``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, 2, SIZE + 1), np.int64)
+        others = (batch.filter(pa.array([key not in known for key in batch["id"].to_pylist()], pa.bool_())) for batch in batches)
+        for part in pieces(others, "text"):
+            views = [text_features(part["text"]), metadata_features(part)]
+            for k, view in enumerate(views):
+                chance = sigmoid(np.column_stack([view.scores(weights[k]), np.ones(len(part))]) @ chances[k])
+                for kind, sure in enumerate((1 - chance >= SURE, chance >= SURE)):
+                    counts[1 - k, kind] += count_rows(views[1 - k], sure)
+        flat = counts.ravel()
+        place = np.flatnonzero(flat)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(flat[place])], ["place", "n"])
+
+    sums = docs.mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(2 * 2 * (SIZE + 1), np.int64)
+    counts[sums["place"].to_numpy()] = sums["n"].to_numpy()
+    return counts.reshape(2, 2, SIZE + 1)
+
+
 def plain_columns(docs: DataFrame) -> DataFrame:
     """``id``, ``text`` and the metadata of documents; a document's length counts in doublings."""
     length = F.floor(F.log2(F.coalesce(F.length("text"), F.lit(0)) + 1)).cast("string").alias("length")
@@ -174,10 +205,9 @@ def sample(keys: DataFrame, most: int) -> list:
 def train(docs: DataFrame, labels: DataFrame) -> Model:
     """A model from ``docs`` and ``labels (doc_id, good)``, ``good`` being a boolean."""
     known = {row["doc_id"]: int(row["good"]) for row in sample(labels.where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good")), MAX_LABELLED)}
-    chosen = {row["doc_id"]: -1 for row in sample(docs.select("doc_id"), MAX_POOL)} | known
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        some = (batch.filter(pa.array([key in chosen for key in batch["id"].to_pylist()], pa.bool_())) for batch in batches)
+        some = (batch.filter(pa.array([key in known for key in batch["id"].to_pylist()], pa.bool_())) for batch in batches)
         for part in pieces(some, "text"):
             columns = [part["id"]]
             for found in (text_features(part["text"]), metadata_features(part)):
@@ -185,13 +215,15 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays(columns, ["id", "text", "metadata"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    rows = sorted(plain_columns(docs).mapInArrow(run, f"id {kind}, text binary, metadata binary").collect())
+    plain = plain_columns(docs)
+    rows = sorted(plain.mapInArrow(run, f"id {kind}, text binary, metadata binary").collect())
 
     def joined(name: str) -> Features:
         parts = [np.frombuffer(row[name], np.int32) for row in rows]
         return Features(np.concatenate([np.zeros(0, np.int32), *parts]), np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)]).astype(np.int64))
 
-    return co_train(joined("text"), joined("metadata"), np.array([chosen[row["id"]] for row in rows], np.int64))
+    good = np.array([known[row["id"]] for row in rows], np.int64)
+    return co_train(joined("text"), joined("metadata"), good, partial(count_sure_labels, plain, known))
 
 
 def score_documents(docs: DataFrame, model: Model, limit: float = 0.5) -> DataFrame:

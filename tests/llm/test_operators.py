@@ -246,6 +246,30 @@ def test_classifier_on_held_out_documents(spark):
     assert quality_model.score_documents(made, none).select(F.round("score", 6)).distinct().count() == 1
 
 
+def test_classifier_learns_from_all_unlabelled_documents(spark):
+    # Good and bad documents come from different sources. "mould" is in bad ones only, none of them labelled.
+    draw, rows = Random(8), []
+    for k in range(8000):
+        bad = k % 2 == 0
+        text = prose(draw, 12) + (" vile" if bad and k < 400 else "") + (" mould" if bad and k >= 400 and k % 40 == 0 else "")
+        rows.append((k, text, f"s{int(bad)}", "en", not bad))
+    made = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, good boolean")
+    taught = []
+
+    def count(*args):
+        taught.append(counted(*args))
+        return taught[-1]
+
+    counted, patch = quality_model.count_sure_labels, pytest.MonkeyPatch()
+    with patch.context() as changed:
+        changed.setattr(quality_model, "count_sure_labels", count)
+        model = quality_model.train(made, made.where("doc_id < 400").select("doc_id", "good"))
+    # The metadata tell all 7600 others apart, so the text view learns from every one of them.
+    assert [lesson[0, :, -1].tolist() for lesson in taught] == [[3800, 3800]] * (quality_model.ROUNDS - 1)
+    mould, plain = (quality_model.text_features(pa.array([text])).scores(model.text)[0] for text in ("ka mould", "ka lo"))
+    assert mould < plain
+
+
 def test_empty_tables(spark, docs):
     empty = docs.limit(0)
     for run in (
