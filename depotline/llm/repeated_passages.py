@@ -41,14 +41,20 @@ def windows(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np
 
 
 def post(ids: np.ndarray, owners: np.ndarray, hashes: np.ndarray, buckets: int, short: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per bucket: its hashes, document by document, and how many each document has.
+    """One row per bucket: its distinct hashes, document by document, and how many each document has.
 
-    ``short`` are the values to send in place of the hashes that choose the buckets.
+    ``short`` are the values to send in place of the hashes that choose the buckets. Their lowest bit is a
+    mark, which a repeated value keeps if any of its places has it.
     """
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    bucket, owners, hashes = bucket[order], owners[order], (hashes if short is None else short)[order]
-    runs = np.flatnonzero(np.diff(bucket * (len(ids) + 1) + owners, prepend=-1))
+    place = (hashes % np.uint64(buckets)).astype(np.int64) * (len(ids) + 1) + owners
+    values, told = (hashes, hashes) if short is None else (short, short >> 1)
+    order = np.lexsort((values, place))
+    place, told = place[order], told[order]
+    # The last of equal values is a marked one, if there is any.
+    last = np.append((place[1:] != place[:-1]) | (told[1:] != told[:-1]), True)[: len(place)]
+    place, hashes = place[last], values[order][last]
+    bucket, owners = np.divmod(place, len(ids) + 1)
+    runs = np.flatnonzero(np.diff(place, prepend=-1))
     counts = np.diff(runs, append=len(hashes)).astype(np.uint32)
     names, first = np.unique(bucket[runs], return_index=True)
     rows = list(zip(first, [*first[1:], len(runs)], strict=True)) if len(runs) else []

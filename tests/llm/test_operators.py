@@ -83,6 +83,16 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert got[key]["text"] == " ".join(w for k, w in enumerate(own) if k not in gone)
 
 
+def test_repeated_windows_are_posted_once():
+    ids, owners, hashes = np.array([7, 9]), np.repeat([0, 1], [6, 3]), np.array([8, 8, 5, 8, 4, 8, 8, 8, 5], np.uint64)
+    plain = repeated_passages.post(ids, owners, hashes, 2).to_pylist()
+    read = lambda row, kind=np.uint64: (row["bucket"], *(np.frombuffer(row[name], k).tolist() for name, k in (("hashes", kind), ("ids", np.int64), ("counts", np.uint32))))
+    assert [read(row) for row in plain] == [(0, [4, 8, 8], [7, 9], [2, 1]), (1, [5, 5], [7, 9], [1, 1])]
+    marked = (hashes << np.uint64(1)).astype(np.uint32)
+    marked[1] += 1
+    assert read(repeated_passages.post(ids, owners, hashes, 2, marked).to_pylist()[0], np.uint32)[1] == [8, 17, 16]
+
+
 def test_repeated_lines_match_brute_force(docs, texts):
     got = {row["doc_id"]: row["text"] for row in repeated_lines.remove_repeated_lines(docs).collect()}
     seen, every = [], set()
