@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,20 +32,24 @@ def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 2 << 2
             start = stop
 
 
+def visible(data: np.ndarray) -> np.ndarray:
+    return ~WHITE[data]
+
+
 class Words:
-    """The words of a column of texts: runs of anything but ASCII white space.
+    """The words of a column of texts: runs of anything but ASCII white space, or of the bytes that ``belong``.
 
     ``data`` holds the texts' bytes, each followed by a line feed. Word ``j`` is
     ``data[starts[j]:ends[j]]``; text ``i`` has the words from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, belong: Callable[[np.ndarray], np.ndarray] = visible):
         filled = pc.fill_null(texts, "")
         self.text_ends = np.cumsum(pc.binary_length(filled).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
         every = pa.ListArray.from_arrays(pa.array([0, len(filled)], pa.int32()), filled)
         self.data = np.frombuffer(pc.binary_join(every, "\n")[0].as_buffer(), np.uint8)
         self.data = np.concatenate([self.data, np.array([10], np.uint8)]) if len(filled) else self.data
-        self.inside = ~WHITE[self.data]
+        self.inside = belong(self.data)
         change = np.flatnonzero(np.diff(self.inside, prepend=False))
         self.starts, self.ends = change[::2], change[1::2]
         self.bounds = np.concatenate([[0], np.searchsorted(self.starts, self.text_ends)])
