@@ -61,7 +61,7 @@ def settle(bunch: pd.DataFrame, seed: str, last: bool) -> pd.DataFrame:
 
     Large documents come first, so that the one left open is small.
     """
-    bunch = bunch.sort_values(["words", "doc_id"], ascending=[False, True], ignore_index=True)
+    bunch = bunch.sort_values(["words", "document"], ascending=[False, True], ignore_index=True)
     draw = Random(seed)
     chance, words = bunch["p"].tolist(), bunch["words"].tolist()
     held = None
@@ -84,13 +84,13 @@ def settle(bunch: pd.DataFrame, seed: str, last: bool) -> pd.DataFrame:
 
 
 def round_fractions(rows: DataFrame, seed: int) -> DataFrame:
-    """Settle the fraction ``p`` of all rows ``(doc_id, source, words, p)``, source by source."""
+    """Settle the fraction ``p`` of all rows ``(document, source, size, words, p)``, source by source."""
     largest = rows.groupBy("source").count().agg(F.max("count")).first()[0] or 0
     bunches = -(-largest // BUNCH) if largest else 0
     done, level = None, 0
     while bunches:
         number, last = level, bunches == 1
-        name = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "doc_id", "words"), F.lit(bunches))
+        name = F.pmod(F.xxhash64(F.lit(seed), F.lit(level), "document", "words"), F.lit(bunches))
 
         def run(key: tuple, bunch: pd.DataFrame) -> pd.DataFrame:
             return settle(bunch, f"{seed}/{number}/{key}", last)
@@ -122,9 +122,11 @@ def plan_mix(
     rated = reliable_checkpoint(null_safe_join(alike, targets, ["source"]).withColumn("rate", rate))
     fraction = F.col("rate") - F.floor("rate")
     words = (F.col("size") * F.col("rows")).cast("double")
-    parts = rated.select("doc_id", "source", "size", words.alias("words"), fraction.alias("p"))
-    settled = round_fractions(parts.where("words > 0 and p > 0"), seed).select("doc_id", "source", "size", "p")
-    joined = null_safe_join(rated, settled, ["doc_id", "source", "size"], "left")
+    # Pandas would turn long ids into floats if one is NULL, so it gets a text that is never NULL.
+    rated = rated.withColumn("document", F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.lit("none")))
+    parts = rated.select("document", "source", "size", words.alias("words"), fraction.alias("p"))
+    settled = round_fractions(parts.where("words > 0 and p > 0"), seed).select("document", "source", "size", "p")
+    joined = null_safe_join(rated, settled, ["document", "source", "size"], "left")
     copies = (F.floor("rate") + F.coalesce("p", F.lit(0.0))).cast("int")
     return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
