@@ -13,12 +13,15 @@ NULL stays NULL and other columns pass through.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import warehouse_root
 from .columns import fresh_name, read_documents
 
-EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 DATE = r"(?<![\w-])[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
@@ -147,10 +150,17 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count:
     return marked.withColumns({text: replaced, count: F.coalesce(changed, F.lit(0))}).drop(*names)
 
 
+def own_key(spark: SparkSession) -> str:
+    """The secret that the warehouse keeps for pseudonyms, made up at random when first asked for."""
+    path = f"{warehouse_root(spark)}/pseudonym-key"
+    spark.createDataFrame([(secrets.token_hex(32),)], "value string").coalesce(1).write.mode("ignore").text(path)
+    return spark.read.text(path).first()[0]
+
+
 def private_documents(spark: SparkSession, source_dir: str, key: str | None = None) -> DataFrame:
     """Every document's text with personal data replaced, and how many values that were.
 
-    Without ``key`` the session's ``spark.depotline.pseudonymKey`` is used.
+    Without ``key`` the session's ``spark.depotline.pseudonymKey`` is used, else the warehouse's own.
     """
-    key = key or spark.conf.get("spark.depotline.pseudonymKey", "set a secret of your own")
+    key = key or spark.conf.get("spark.depotline.pseudonymKey", None) or own_key(spark)
     return replace_personal_data(read_documents(spark, source_dir).select("doc_id", "text"), key)

@@ -147,6 +147,15 @@ def test_mix_reaches_targets_and_repeats_itself(docs, texts):
     assert all(abs(taken[s] - target[s]) <= largest[s] for s in target)
 
 
+def test_mix_reaches_targets_beside_rows_without_an_id(spark):
+    rows = [(None, 7, "a"), *((2**53 + k, 5 + k % 9, "a") for k in range(300)), *((k, 4, None) for k in range(50))]
+    plan = source_mixing.plan_mix(spark.createDataFrame(rows, "doc_id long, size long, source string")).collect()
+    assert len(plan) == len(rows)
+    for source in ("a", None):
+        some = [row for row in plan if row["source"] == source]
+        assert abs(sum(row["size"] * row["copies"] for row in some) - some[0]["target"]) <= 13
+
+
 def test_benchmark_items_are_found_despite_edits(spark, texts):
     draw = Random(5)
     items = [(k, prose(draw, n)) for k, n in enumerate((9, 15, 30, 70, 200))] + [(98, None), (99, "Too short.")]
@@ -223,6 +232,9 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert re.sub(r"[a-z0-9]", "x", got[1]["text"].split(", 1")[0][:90]) == re.sub(r"[a-z0-9]", "x", text[:90])
     assert "4111 1111 1111 1112" in got[1]["text"] and "4111 1111 1111 1111" not in got[1]["text"]
     assert got[5]["n_replaced"] == 0
+    long = spark.createDataFrame([(1, "ann@" + "a." * 200_000 + "com")], "id int, text string")
+    assert pseudonyms.replace_personal_data(long, "key").first()["n_replaced"] == 1
+    assert len(pseudonyms.own_key(spark)) == 64 and pseudonyms.own_key(spark) == pseudonyms.own_key(spark)
     days = spark.range(36525).select(F.date_format(F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("day"))
     assert days.select(pseudonyms.date_pseudonym(F.col("day"), "key")).distinct().count() == 36525
 
