@@ -1,22 +1,24 @@
 """Working time over a factory calendar, computed with joins instead of per-row recursion.
 
-Each calendar day carries ``cum``, the working time of all earlier days in the range. The
-working clock of an instant ``t`` is::
-
-    clock(t) = cum(day(t)) + (worked(day(t)) ? sum over shifts of clip(time_of_day(t) - start, 0, length) : 0)
-
-The working time between two instants is the difference of their clocks. A deadline after a
-budget ``b`` lands on the worked day whose index is ``k = (clock(start) + b - 1) div L`` (``L`` is
-the working time of one day), at offset ``clock(start) + b - k * L`` into that day's shifts; the
-``- 1`` makes a budget that ends exactly at a shift's end give that end. Everything is integer
-microseconds, and every join is a broadcast equi-join against the calendar, whose size is fixed
-by its date range, not by the data.
+Monday to Friday are worked, except where the calendar's overrides say otherwise. So days count by
+arithmetic on weekdays, and only the span from the first to the last override needs a table. Days are
+numbered by the worked days since that span's start (negative before it), and the working clock of an
+instant ``t`` is::
+
+    clock(t) = worked_before(day(t)) * L + (worked(day(t)) ? sum over shifts of clip(time_of_day(t) - start, 0, length) : 0)
+
+where ``L`` is the working time of one day. The working time between two instants is the difference of
+their clocks. A deadline after a budget ``b`` lands on the worked day number ``k``, which is
+``clock(start) + b - 1`` over ``L``, rounded down, at offset ``clock(start) + b - k * L`` into that
+day's shifts; the ``- 1`` makes a budget that ends exactly at a shift's end give that end. Everything is
+integer microseconds, every join is a broadcast equi-join against the span's table, whose size follows
+from the dates of the overrides and not from the data, and no date is out of range.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,10 +54,24 @@ class Shift:
 # The factory's two shifts: 08:30-12:00 and 13:30-17:30 (450 working minutes a day).
 DEFAULT_SHIFTS: tuple[Shift, ...] = (Shift("08:30", "12:00"), Shift("13:30", "17:30"))
 
-# Range of the calendar used for deadlines and elapsed times; wide enough for every timestamp of
-# the source systems, and a fixed, small broadcast (one row per day).
-SLA_CALENDAR_START = date(1900, 1, 1)
-SLA_CALENDAR_END = date(2199, 12, 31)
+# A Monday from which weekdays are counted.
+MONDAY = date(1970, 1, 5)
+
+
+def is_weekday(day: Column) -> Column:
+    return F.dayofweek(day).between(2, 6)
+
+
+def weekdays_before(day: Column) -> Column:
+    """Mondays to Fridays from ``MONDAY`` up to the day before ``day``; negative for earlier days."""
+    n = F.datediff(day, date_lit(MONDAY)).cast("long")
+    return ((n - F.pmod(n, F.lit(7))) / 7 * 5).cast("long") + F.least(F.pmod(n, F.lit(7)), F.lit(5))
+
+
+def weekday_at(count: Column) -> Column:
+    """The weekday with ``count`` weekdays before it."""
+    rest = F.pmod(count, F.lit(5))
+    return F.date_add(date_lit(MONDAY), ((count - rest) / 5 * 7 + rest).cast("int"))
 
 
 def work_calendar(
@@ -82,7 +98,7 @@ def work_calendar(
     worked = (
         F.when(F.col("_any_rest"), F.lit(True))
         .when(F.col("_any_work"), F.lit(True))
-        .otherwise(F.dayofweek("day").between(2, 6))
+        .otherwise(is_weekday(F.col("day")))
     )
     worked = F.when(F.col("_any_rest"), F.lit(False)).otherwise(worked)
     cal = days.join(F.broadcast(flags), "day", "left").select(
@@ -96,33 +112,48 @@ def work_calendar(
 
 
 class WorkCalendar:
-    """A materialised calendar with the clock, deadline and elapsed-time operators."""
+    """A calendar with the clock, deadline and elapsed-time operators.
+
+    ``start`` and ``end`` bound the table of days; by default they are the first and last override.
+    Beyond them weekdays are worked.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         overrides: DataFrame,
-        start: date = SLA_CALENDAR_START,
-        end: date = SLA_CALENDAR_END,
+        start: date | None = None,
+        end: date | None = None,
         shifts: tuple[Shift, ...] = DEFAULT_SHIFTS,
     ):
         self.shifts = shifts
         self.day_us = sum(s.length_us for s in shifts)
-        self.start, self.end = start, end
-        self.days = work_calendar(spark, overrides, start, end, shifts)
+        flags = overrides.where("is_rest IS NOT NULL").groupBy("day").agg(F.bool_or("is_rest").alias("rests"))
+        if start and end:
+            flags = flags.where(F.col("day").between(date_lit(start), date_lit(end)))
+        moved = (~F.col("rests")).cast("int") - is_weekday(F.col("day")).cast("int")
+        first, last, n_moved = flags.agg(F.min("day"), F.max("day"), F.sum(moved)).first()
+        self.start, self.end = start or first or MONDAY, end or last or MONDAY
+        self.days = work_calendar(spark, overrides, self.start, self.end, shifts)
+        # Weekdays up to the span and up to its end, and the days worked in it.
+        count = lambda day: (day - MONDAY).days // 7 * 5 + min((day - MONDAY).days % 7, 5)
+        self._before, self._after = count(self.start), count(self.end + timedelta(days=1))
+        self._worked = self._after - self._before + (n_moved or 0)
+        number = F.expr(f"cum_minutes div {self.day_us // MINUTE_US}")
         self._by_day = F.broadcast(
-            self.days.select(
-                F.col("day").alias("_cal_day"),
-                F.col("is_workday").alias("_cal_work"),
-                (F.col("cum_minutes") * F.lit(MINUTE_US)).alias("_cal_cum_us"),
-            )
-        )
-        day_minutes = self.day_us // MINUTE_US
-        self._by_index = F.broadcast(
-            self.days.where("is_workday").select(
-                F.expr(f"cum_minutes div {day_minutes}").alias("_wk_index"), F.col("day").alias("_wk_day")
-            )
+            self.days.select(F.col("day").alias("_cal_day"), F.col("is_workday").alias("_cal_work"), number.alias("_cal_number"))
         )
+        self._by_number = F.broadcast(self.days.where("is_workday").select(number.alias("_wk_number"), F.col("day").alias("_wk_day")))
+
+    def with_workday(self, df: DataFrame, day: str | Column, out: str, number: str | None = None) -> DataFrame:
+        """Add ``out``, whether the date ``day`` is worked, and in ``number`` how many worked days precede it."""
+        day = col_(day)
+        joined = df.join(self._by_day, day == F.col("_cal_day"), "left")
+        outside = weekdays_before(day) - F.when(day < date_lit(self.start), F.lit(self._before)).otherwise(F.lit(self._after - self._worked))
+        added = {out: F.coalesce("_cal_work", is_weekday(day))}
+        if number:
+            added[number] = F.coalesce("_cal_number", outside)
+        return joined.withColumns(added).drop("_cal_day", "_cal_work", "_cal_number")
 
     # --- clock ------------------------------------------------------------------------------
 
@@ -134,17 +165,11 @@ class WorkCalendar:
         return total
 
     def with_clock(self, df: DataFrame, ts: str | Column, out: str) -> DataFrame:
-        """Add ``out``: working microseconds from the calendar start up to ``ts`` (NULL if NULL,
-        and NULL for an instant outside the calendar's date range, which is why the default range
-        is far wider than the data)."""
-        tmp = f"_clk_ts_{out}"
-        df = df.withColumn(tmp, col_(ts))
-        joined = df.join(self._by_day, F.to_date(F.col(tmp)) == F.col("_cal_day"), "left")
-        tod = tod_micros(F.col(tmp))
-        clock = F.col("_cal_cum_us") + F.when(F.col("_cal_work"), self._in_day_us(tod)).otherwise(F.lit(0))
-        return joined.withColumn(out, F.when(F.col(tmp).isNotNull(), clock)).drop(
-            tmp, "_cal_day", "_cal_work", "_cal_cum_us"
-        )
+        """Add ``out``: working microseconds from the calendar's start up to ``ts``, negative before it; NULL if NULL."""
+        tmp, work, number = (f"_clk_{name}_{out}" for name in ("ts", "work", "number"))
+        df = self.with_workday(df.withColumn(tmp, col_(ts)), F.to_date(F.col(tmp)), work, number)
+        clock = F.col(number) * F.lit(self.day_us) + F.when(F.col(work), self._in_day_us(tod_micros(F.col(tmp)))).otherwise(F.lit(0))
+        return df.withColumn(out, clock).drop(tmp, work, number)
 
     # --- deadline ---------------------------------------------------------------------------
 
@@ -167,8 +192,10 @@ class WorkCalendar:
             return res.drop(clock_col) if own_clock else res
         x, k = f"_dl_x_{out}", f"_dl_k_{out}"
         df = df.withColumn(x, F.col(clock_col) + F.lit(budget_us))
-        df = df.withColumn(k, F.expr(f"({x} - 1) div {self.day_us}"))
-        df = df.join(self._by_index, F.col(k) == F.col("_wk_index"), "left")
+        df = df.withColumn(k, F.expr(f"({x} - 1 - pmod({x} - 1, {self.day_us})) div {self.day_us}"))
+        df = df.join(self._by_number, F.col(k) == F.col("_wk_number"), "left")
+        outside = F.col(k) + F.when(F.col(k) < 0, F.lit(self._before)).otherwise(F.lit(self._after - self._worked))
+        day = F.coalesce("_wk_day", weekday_at(outside))
         offset = F.col(x) - F.col(k) * F.lit(self.day_us)
         tod = None
         done = 0
@@ -178,9 +205,9 @@ class WorkCalendar:
                 offset <= F.lit(done + s.length_us), piece
             )
             done += s.length_us
-        due = F.timestamp_add("MICROSECOND", tod, F.col("_wk_day").cast("timestamp_ntz"))
+        due = F.timestamp_add("MICROSECOND", tod, day.cast("timestamp_ntz"))
         df = df.withColumn(out, F.when(start_c.isNotNull(), due))
-        df = df.drop(x, k, "_wk_index", "_wk_day")
+        df = df.drop(x, k, "_wk_number", "_wk_day")
         return df.drop(clock_col) if own_clock else df
 
     # --- elapsed working time ---------------------------------------------------------------

@@ -182,3 +182,38 @@ def test_plan_has_no_python_and_no_nested_loop(spark, calendar):
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan and "Python" not in plan and "ArrowEval" not in plan
     assert ts_lit("2024-01-01 00:00:00") is not None
+
+
+def test_dates_far_from_any_override(spark, overrides):
+    """Deadlines and minutes in 1850, 2300 and across the overrides, against counting day by day."""
+    calendar = WorkCalendar(spark, overrides)
+    assert (calendar.start, calendar.end) == (HOLIDAY, MAKE_UP)
+    worked = lambda day: day == MAKE_UP or day.weekday() < 5 and day != HOLIDAY
+    rng = random.Random(4)
+    firsts = [datetime(1850, 3, 1), datetime(2023, 12, 1), datetime(2024, 1, 5), datetime(2300, 2, 20)]
+    cases, expected = [], {}
+    for first in firsts:
+        for _ in range(40):
+            start = first + timedelta(minutes=rng.randrange(30 * 1440))
+            end = start + timedelta(minutes=rng.randrange(30 * 1440))
+            minutes, due, at = 0, None, start
+            while at < end or due is None:
+                tod = at.hour * 60 + at.minute
+                if worked(at.date()) and (510 <= tod < 720 or 810 <= tod < 1050):
+                    minutes += at < end
+                    expected["run"] = expected.get("run", 0) + 1
+                    if expected["run"] == 900 and due is None:
+                        due = at + timedelta(minutes=1)
+                at += timedelta(minutes=1)
+            expected.pop("run", None)
+            cases.append((start, end))
+            expected[start, end] = (float(minutes), due)
+    df = spark.createDataFrame(cases, "s timestamp_ntz, e timestamp_ntz")
+    rows = calendar.with_minutes_between(calendar.with_deadline(df, "s", 900, "due"), "s", "e", "minutes").collect()
+    assert [(r.s, r.e) for r in rows if (r.minutes, r.due) != expected[r.s, r.e]] == []
+
+
+def test_calendar_without_overrides(spark, overrides):
+    calendar = WorkCalendar(spark, overrides.where("false"))
+    df = spark.createDataFrame([(ts("2024-01-09 17:00:00"),)], "s timestamp_ntz")
+    assert calendar.with_deadline(df, "s", 60, "due").first().due == ts("2024-01-10 09:00:00")
