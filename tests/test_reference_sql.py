@@ -9,7 +9,20 @@ import os
 import duckdb
 import pytest
 
-from depotline.plans import defects, extracts, permits, proposals, replication, wire, work_hours
+from depotline.plans import (
+    audits,
+    defects,
+    extracts,
+    permits,
+    proposals,
+    replication,
+    staff_reports,
+    treatment_sync,
+    wire,
+    work_hours,
+    work_report_history,
+    workflow_reports,
+)
 from depotline.plans.reference_sql import reference_queries
 
 from .conftest import assert_same_rows, data_dir
@@ -55,6 +68,15 @@ JOBS = {
     "work_calendar": defects.work_calendar_days,
     "workflow_instances": defects.defect_workflow_instances,
     "working_minutes_between": defects.treatment_working_minutes,
+    "document_progress": workflow_reports.document_progress,
+    "proposal_participation": staff_reports.proposal_participation,
+    "prune_replica_versions": work_report_history.prune_replica_versions,
+    "reference_integrity_audit": audits.reference_integrity_audit,
+    "replica_reconciliation": audits.replica_reconciliation,
+    "sync_treatments_with_reports": treatment_sync.sync_treatments_with_reports,
+    "work_report_versions": work_report_history.work_report_versions,
+    "worker_day_overtime": staff_reports.worker_day_overtime,
+    "workflow_step_times": workflow_reports.workflow_step_times,
     "work_report_history_changes": work_hours.work_report_history_changes,
 }
 
