@@ -1,14 +1,20 @@
 """Per-ticket workflow milestones kept current while log rows stream in.
 
-Log rows arrive in any order, late or repeated; none is dropped for lateness (there is no
-watermark: the state is one row per ticket, bounded by the number of tickets). Each row is
-matched to its milestone, joined to the ticket's workflow instances (read whole), and folded
-into a per-ticket running maximum. Updated tickets are upserted into the milestone table after
-every micro-batch; the stream checkpoint keeps offsets and state for restarts.
+Log rows arrive in any order, late or repeated; none is dropped for lateness. The stream keeps, for each
+workflow instance, the latest time of each milestone's operation: one row of state per instance, with
+partial aggregation, so an instance with a large share of the log is reduced before it is shuffled.
+Updated instances are upserted into a table after every micro-batch, and the stream checkpoint keeps
+offsets and state for restarts.
+
+Which ticket an instance belongs to, and to which flow, is looked up when the table is read. So it doesn't
+matter whether an instance is known before its log rows or only long after.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,33 +24,19 @@ from ..sources.store import Warehouse, bucket_of
 from ..sources.tables import SCHEMAS, Tables, table_files
 from .snapshots import source_tag
 
-MILESTONE_NAMES = tuple(m.name for m in DEFECT_MILESTONES)
-
 
-def milestone_updates(log_stream: DataFrame, instances: DataFrame, specs=DEFECT_MILESTONES) -> DataFrame:
-    """Streaming aggregate: per ticket, the latest time of each milestone seen so far."""
-    hits = F.filter(
-        F.array(*[
-            F.when((F.col("activity") == s.activity) & (F.col("result") == s.result), F.lit(s.name)) for s in specs
-        ]),
-        lambda x: x.isNotNull(),
-    )
-    relevant = log_stream.where(
-        F.col("activity").isin(*{s.activity for s in specs}) & F.col("result").isin(*{s.result for s in specs})
-    ).select("instance_id", "ts", F.explode(hits).alias("_milestone"))
-    joined = relevant.join(instances.select("instance_id", "ticket_no", "process"), "instance_id")
-    aggs = [
-        F.max(F.when((F.col("_milestone") == s.name) & (F.col("process") == s.flow), F.col("ts"))).alias(s.name)
-        for s in specs
-    ]
-    return joined.groupBy("ticket_no").agg(*aggs)
+def milestone_updates(log_stream: DataFrame, specs=DEFECT_MILESTONES) -> DataFrame:
+    """Streaming aggregate: per instance, the latest time of each milestone's operation seen so far."""
+    hit = {s.name: (F.col("activity") == s.activity) & (F.col("result") == s.result) for s in specs}
+    relevant = log_stream.where(reduce(or_, hit.values()))
+    return relevant.groupBy("instance_id").agg(*(F.max(F.when(is_hit, F.col("ts"))).alias(name) for name, is_hit in hit.items()))
 
 
 def upsert_writer(warehouse: Warehouse, name: str, buckets: int | None = None):
-    """The ``foreachBatch`` function: upsert the batch's tickets into the bucketed milestone table.
+    """The ``foreachBatch`` function: upsert the batch's instances into the bucketed milestone table.
 
-    Only the buckets that hold a ticket of the batch are rewritten; the others are carried over,
-    so a micro-batch costs in proportion to the tickets it touches, not to the whole table.
+    Only the buckets that hold an instance of the batch are rewritten; the others are carried over,
+    so a micro-batch costs in proportion to the instances it touches, not to the whole table.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -53,13 +45,13 @@ def upsert_writer(warehouse: Warehouse, name: str, buckets: int | None = None):
             m = warehouse.manifest("dwd", name) if warehouse.exists("dwd", name) else None
             if m is None:
                 n = buckets or max(1, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-                warehouse.replace_bucketed(batch, "dwd", name, ["ticket_no"], n)
+                warehouse.replace_bucketed(batch, "dwd", name, ["instance_id"], n)
                 return
-            bucket = bucket_of(["ticket_no"], m["buckets"])
+            bucket = bucket_of(["instance_id"], m["buckets"])
             # at most one value per bucket
             touched = [r[0] for r in batch.select(bucket.alias("_b")).distinct().collect()]
             old = warehouse.read_buckets("dwd", name, touched)
-            merged = old.join(batch.select("ticket_no"), "ticket_no", "left_anti").unionByName(batch)
+            merged = old.join(batch.select("instance_id"), "instance_id", "left_anti").unionByName(batch)
             warehouse.update_buckets(merged, "dwd", name, touched)
         finally:
             batch.unpersist()
@@ -70,7 +62,6 @@ def upsert_writer(warehouse: Warehouse, name: str, buckets: int | None = None):
 def run_milestone_stream(
     spark: SparkSession,
     log_dir: str,
-    instances: DataFrame,
     name: str,
     file_glob: str = "*.parquet",
     available_now: bool = True,
@@ -83,7 +74,7 @@ def run_milestone_stream(
         spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", file_glob).parquet(log_dir)
     )
     writer = (
-        milestone_updates(log_stream, instances)
+        milestone_updates(log_stream)
         .writeStream.outputMode("update")
         .foreachBatch(upsert_writer(warehouse, name))
         .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, name))
@@ -95,19 +86,20 @@ def run_milestone_stream(
     return query
 
 
-def milestone_table(spark: SparkSession, instances: DataFrame, name: str, warehouse: Warehouse | None = None) -> DataFrame:
+def milestone_table(
+    spark: SparkSession, instances: DataFrame, name: str, warehouse: Warehouse | None = None, specs=DEFECT_MILESTONES
+) -> DataFrame:
     """The streamed milestones for every ticket with an instance (NULLs where no log row matched)."""
-    warehouse = warehouse or Warehouse(spark)
-    tickets = instances.select("ticket_no").distinct()
-    table = warehouse.read("dwd", name)
-    return tickets.join(table, "ticket_no", "left").select("ticket_no", *MILESTONE_NAMES)
+    table = (warehouse or Warehouse(spark)).read("dwd", name)
+    joined = instances.select("ticket_no", "process", "instance_id").join(table, "instance_id", "left")
+    return joined.groupBy("ticket_no").agg(*(F.max(F.when(F.col("process") == s.flow, F.col(s.name))).alias(s.name) for s in specs))
 
 
 def stream_ticket_milestones(spark: SparkSession, base: str) -> DataFrame:
-    """Stream the workflow log of ``base`` into the per-ticket milestone table and return it."""
+    """Stream the workflow log of ``base`` into the milestone table and return the times per ticket."""
     t = Tables(spark, base)
     instances = workflow_instances(t.flow_instances, t.defect_reports)
-    name = f"ticket_milestones_stream_{source_tag(base)}"
+    name = f"instance_milestones_stream_{source_tag(base)}"
     folder, pattern = table_files(spark, base, "flow_log")
-    run_milestone_stream(spark, folder, instances, name, file_glob=pattern)
+    run_milestone_stream(spark, folder, name, file_glob=pattern)
     return milestone_table(spark, instances, name)

@@ -94,8 +94,23 @@ def test_milestone_stream_with_restart_equals_batch(spark):
     _land(log.where(F.col("id") % 2 == 0), os.path.join(feed, "log_1.parquet"))
     instances = workflow_instances(t.flow_instances, t.defect_reports)
     wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/milestone_test")
-    run_milestone_stream(spark, feed, instances, "ms", file_glob="log_*", warehouse=wh)
+    run_milestone_stream(spark, feed, "ms", file_glob="log_*", warehouse=wh)
     _land(log.where(F.col("id") % 2 == 1), os.path.join(feed, "log_2.parquet"))
-    run_milestone_stream(spark, feed, instances, "ms", file_glob="log_*", warehouse=wh)
+    run_milestone_stream(spark, feed, "ms", file_glob="log_*", warehouse=wh)
     streamed = milestone_table(spark, instances, "ms", warehouse=wh)
     assert_same_rows(streamed.collect(), ticket_milestones(spark, base).collect())
+
+
+def test_instance_that_arrives_after_its_log_rows_gets_its_times(spark):
+    base = data_dir("sf0.001")
+    t = Tables(spark, base)
+    feed = _feed_dir()
+    instances = workflow_instances(t.flow_instances, t.defect_reports)
+    early, late = (instances.where(F.pmod(F.xxhash64("instance_id"), F.lit(2)) == k).cache() for k in (0, 1))
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/late_instance_test")
+    _land(t.flow_log, os.path.join(feed, "log_1.parquet"))
+    run_milestone_stream(spark, feed, "late", file_glob="log_*", warehouse=wh)
+    before = milestone_table(spark, early, "late", warehouse=wh)
+    assert before.count() == early.select("ticket_no").distinct().count()
+    after = milestone_table(spark, early.union(late), "late", warehouse=wh)
+    assert_same_rows(after.collect(), ticket_milestones(spark, base).collect())
