@@ -17,7 +17,7 @@ LOWER[65:91] += 32
 
 #: An odd multiplier and its inverse modulo 2**64, for polynomial hashes from running sums.
 BASE = 0x9E3779B97F4A7C15
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def pieces(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -68,15 +68,16 @@ class Words:
 
 def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``: equal spans hash alike wherever they stand."""
-    n = len(values) + 1
-    if len(_powers[0]) < n:
-        for k, base in enumerate((BASE, pow(BASE, -1, 1 << 64))):
-            factors = np.full(n, base, np.uint64)
-            factors[0] = 1
-            _powers[k] = np.cumprod(factors)
-    sums = np.zeros(n, np.uint64)
-    np.cumsum(values * _powers[0][: n - 1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _powers[1][starts])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(BASE, len(values)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * powers(INVERSE, len(values) + 1)[starts])
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """The powers of ``base`` modulo 2**64, from 0 on; made anew each time, so that workers don't keep them."""
+    factors = np.full(n, base, np.uint64)
+    factors[:1] = 1
+    return np.cumprod(factors, out=factors)
 
 
 def mix(hashes: np.ndarray) -> np.ndarray:

@@ -25,15 +25,18 @@ from tokenizers import Tokenizer
 
 from ..session import checkpoint_dir
 from .arrays import Words, pieces
-from .columns import read_documents
+from .columns import WHITE_SPACE, read_documents
 from .id_coding import BLOCK, LANES, decode, encode
 
 END = 2
 FILE = "part int, place int, doc_ids array<long>, n_tokens array<long>, n_ids long, blocks array<binary>, checksums array<long>"
 #: White space outside ASCII, which a tokenizer may join with the spaces around it.
 WIDE_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+SPACES = WHITE_SPACE.encode()
 #: Words in one worker's list before it starts a new one; the list before that is kept, too.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
+#: New words that are encoded as one text, and bytes of text taken at once; a reused worker keeps the memory for them.
+TOGETHER, PIECE = 10_000, 1 << 20
 
 
 class WordEncoder:
@@ -46,6 +49,10 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Each token of such a tokenizer stands for as many bytes as its name has characters.
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -53,6 +60,21 @@ class WordEncoder:
         """The ids of each text, as the bytes of 32-bit integers."""
         return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_together(self, words: list[bytes]) -> list[bytes]:
+        """As ``encode_words``, for words that start with white space and end without, which makes them one text.
+
+        The ids' sizes in bytes tell where each word's end.
+        """
+        found = []
+        for start in range(0, len(words), TOGETHER):
+            some = words[start : start + TOGETHER]
+            text = self.tokenizer.encode_batch_fast([b"".join(some).decode()], add_special_tokens=False)[0]
+            ids = np.array(text.ids, np.int32)
+            ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, some)))) + 1)
+            data, ends = ids.tobytes(), ends.tolist()
+            found += [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return found
+
     def ids_of(self, words: list[bytes]) -> list[bytes]:
         """As ``encode_words``, for distinct words; those not met for long are forgotten."""
         if len(self.known) > REMEMBERED:
@@ -60,14 +82,19 @@ class WordEncoder:
         missing = [word for word in words if word not in self.known]
         self.known.update((word, self.older[word]) for word in missing if word in self.older)
         new = [word for word in missing if word not in self.older]
-        self.known.update(zip(new, self.encode_words([word.decode() for word in new]), strict=True))
+        plain = [word for word in new if word[0] in SPACES and word[-1] not in SPACES]
+        self.known.update(zip(plain, self.encode_together(plain), strict=True))
+        rest = [word for word in new if word not in self.known]
+        self.known.update(zip(rest, self.encode_words([word.decode() for word in rest]), strict=True))
         return [self.known[word] for word in words]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text's followed by the end id, and how many each has."""
         if not len(texts):
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
-        words = Words(texts)
+        is_wide = pc.fill_null(pc.match_substring_regex(texts, f"[{WIDE_SPACE}]"), False)
+        wide = np.flatnonzero(is_wide.to_numpy(zero_copy_only=False))
+        words = Words(pc.if_else(is_wide, "", texts) if len(wide) else texts)
         # A piece is a word with the white space before it; what follows a text's last word is one more,
         # and so is the line feed that Words puts after each text, which stands for the end id.
         edges = np.sort(np.concatenate([[0], words.ends, words.text_ends - 1, words.text_ends]), kind="stable")
@@ -83,7 +110,6 @@ class WordEncoder:
         ends = np.cumsum(lengths)
         ids = np.frombuffer(b"".join(found), np.int32)[np.arange(ends[-1]) + np.repeat(places[which] - ends + lengths, lengths)]
         counts = np.diff(ends[last], prepend=0)
-        wide = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, f"[{WIDE_SPACE}]"), False).to_numpy(zero_copy_only=False))
         if len(wide):
             each = np.split(ids, np.cumsum(counts)[:-1])
             for k, whole in zip(wide, self.encode_words(texts.take(pa.array(wide)).to_pylist()), strict=True):
@@ -118,7 +144,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         place, keys, sizes, ids = 0, [], [], []
-        for part in pieces(batches, "text"):
+        for part in pieces(batches, "text", PIECE):
             keys += part["key"].to_pylist()
             found, counts = encoder.encode(part["text"])
             ids.append(found)
