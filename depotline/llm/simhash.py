@@ -30,6 +30,8 @@ from .components import connected_components
 from .fingerprints import add_fingerprints
 
 BITS = 64
+#: What checking one candidate pair costs, where sorting and shuffling one emitted variant costs 1.
+CHECK = 1 / 16
 
 
 class Part(NamedTuple):
@@ -95,7 +97,7 @@ def choose_parts(count: int, both: np.ndarray, distance: int) -> list[Part]:
                 for threshold in range(-1, distance - spent + 1):
                     wide, narrow = -(-threshold // 2), threshold // 2
                     rows = lambda flips: sum(comb(len(bits), n) for n in range(flips + 1))
-                    more = rows(wide) + rows(narrow) + count * at[: threshold + 1].sum() * 4 if threshold >= 0 else 0
+                    more = rows(wide) + rows(narrow) + count * at[: threshold + 1].sum() * CHECK if threshold >= 0 else 0
                     total = spent + threshold + 1
                     if total not in step or cost + more < step[total][0]:
                         step[total] = cost + more, [*parts, Part(bits, threshold)]
