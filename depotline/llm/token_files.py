@@ -9,6 +9,7 @@ id only. Blocks are reset and checked on their own, so a damaged one is noticed
 
 from __future__ import annotations
 
+import ctypes
 import os
 import uuid
 import zlib
@@ -118,6 +119,13 @@ class WordEncoder:
         return ids, counts
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system: workers are reused, and would keep it from whatever runs next."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> None:
     """Encode every row of ``docs`` and write the token files to the new folder ``path``."""
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -142,6 +150,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, key: str
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from bunches(batches)
+        return_memory()
+
+    def bunches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         place, keys, sizes, ids = 0, [], [], []
         for part in pieces(batches, "text", PIECE):
@@ -207,11 +219,14 @@ def check_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ``start``, number of ids and the checksum of their little-endian 32-bit form."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = None
         for doc_ids, starts, ends, ids in decode_rows(batches):
             sizes = np.diff(ends, prepend=0)
             sums = [zlib.crc32(ids[b - n : b]) for n, b in zip(sizes.tolist(), ends.tolist(), strict=True)]
             columns = [doc_ids, pa.array(starts), pa.array(sizes), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
+        del ids
+        return_memory()
 
     return place_rows(spark.read.parquet(path)).mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
