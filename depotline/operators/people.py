@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 PERSON_COLUMNS = ("name", "org_l1", "org_l2", "team")
 
 
-def person_dimension(staff: DataFrame) -> DataFrame:
+def person_dimension(staff: DataFrame, columns: tuple[str, ...] = PERSON_COLUMNS) -> DataFrame:
     """One row per exact ``employee_no``, taken from its primary assignment if any, else another.
 
     Within the candidates the latest ``modified_at`` wins, then the largest ``id``. ``max_by``
@@ -20,12 +20,12 @@ def person_dimension(staff: DataFrame) -> DataFrame:
         F.col("modified_at").alias("m"),
         F.col("id").alias("i"),
     )
-    chosen = F.max_by(F.struct(*[F.col(c) for c in PERSON_COLUMNS]), rank).alias("_p")
+    chosen = F.max_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_p")
     return (
         staff.where(F.col("employee_no").isNotNull())
         .groupBy("employee_no")
         .agg(chosen)
-        .select("employee_no", *[F.col(f"_p.{c}").alias(c) for c in PERSON_COLUMNS])
+        .select("employee_no", *[F.col(f"_p.{c}").alias(c) for c in columns])
     )
 
 

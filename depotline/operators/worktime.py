@@ -155,6 +155,12 @@ class WorkCalendar:
             added[number] = F.coalesce("_cal_number", outside)
         return joined.withColumns(added).drop("_cal_day", "_cal_work", "_cal_number")
 
+    def with_worked_day(self, df: DataFrame, number: str, out: str) -> DataFrame:
+        """Add ``out``, the worked day that ``number`` worked days precede, as :meth:`with_workday` counts them."""
+        df = df.join(self._by_number, F.col(number) == F.col("_wk_number"), "left")
+        outside = F.col(number) + F.when(F.col(number) < 0, F.lit(self._before)).otherwise(F.lit(self._after - self._worked))
+        return df.withColumn(out, F.coalesce("_wk_day", weekday_at(outside))).drop("_wk_number", "_wk_day")
+
     # --- clock ------------------------------------------------------------------------------
 
     def _in_day_us(self, tod: Column) -> Column:
@@ -190,12 +196,10 @@ class WorkCalendar:
         if budget_us == 0:
             res = df.withColumn(out, start_c)
             return res.drop(clock_col) if own_clock else res
-        x, k = f"_dl_x_{out}", f"_dl_k_{out}"
+        x, k, day = (f"_dl_{name}_{out}" for name in ("x", "k", "day"))
         df = df.withColumn(x, F.col(clock_col) + F.lit(budget_us))
         df = df.withColumn(k, F.expr(f"({x} - 1 - pmod({x} - 1, {self.day_us})) div {self.day_us}"))
-        df = df.join(self._by_number, F.col(k) == F.col("_wk_number"), "left")
-        outside = F.col(k) + F.when(F.col(k) < 0, F.lit(self._before)).otherwise(F.lit(self._after - self._worked))
-        day = F.coalesce("_wk_day", weekday_at(outside))
+        df = self.with_worked_day(df, k, day)
         offset = F.col(x) - F.col(k) * F.lit(self.day_us)
         tod = None
         done = 0
@@ -205,9 +209,9 @@ class WorkCalendar:
                 offset <= F.lit(done + s.length_us), piece
             )
             done += s.length_us
-        due = F.timestamp_add("MICROSECOND", tod, day.cast("timestamp_ntz"))
+        due = F.timestamp_add("MICROSECOND", tod, F.col(day).cast("timestamp_ntz"))
         df = df.withColumn(out, F.when(start_c.isNotNull(), due))
-        df = df.drop(x, k, "_wk_number", "_wk_day")
+        df = df.drop(x, k, day)
         return df.drop(clock_col) if own_clock else df
 
     # --- elapsed working time ---------------------------------------------------------------

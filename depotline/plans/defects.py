@@ -139,8 +139,11 @@ def _stage_struct(stage: Stage, start: Column, end: Column, owner: Column, doc_s
     )
 
 
-def stage_rows(tickets: DataFrame) -> DataFrame:
-    """Five rows per ticket: stage, start, end, owner and whether the stage is open now."""
+def stage_rows(tickets: DataFrame, *carried: Column) -> DataFrame:
+    """Five rows per ticket: stage, start, end, owner and whether the stage is open now.
+
+    Each row also has the columns of its ticket that are ``carried`` along.
+    """
     r, t = F.col("r"), F.col("t")
     owners = {
         "response": F.coalesce(r["responder"], r["transferee"], r["rectifier"]),
@@ -163,7 +166,7 @@ def stage_rows(tickets: DataFrame) -> DataFrame:
         )
         for s in STAGES
     ]
-    return tickets.select("ticket_no", F.inline(F.array(*structs)))
+    return tickets.select("ticket_no", *carried, F.inline(F.array(*structs)))
 
 
 def with_sla(
@@ -296,8 +299,21 @@ def cause_tree(tickets: DataFrame) -> DataFrame:
     )
 
 
-def wide_fact(stages: DataFrame, tickets: DataFrame) -> DataFrame:
-    """The 38-column fact: ticket attributes and six columns per stage."""
+def ticket_attributes() -> Column:
+    """What the wide fact tells of a ticket itself, as the struct ``about``."""
+    return F.struct(
+        decode_codes(F.col("r.bill_status"), REPORT_STATUS).alias("report_status"),
+        decode_codes(F.col("t.bill_status"), TREATMENT_STATUS).alias("treatment_status"),
+        F.col("t.responsible_unit").alias("responsible_unit"),
+        F.col("t.component").alias("component"),
+        F.col("r.project").alias("project"),
+        F.col("t.cause_l1").alias("cause_l1"),
+        F.col("t.cause_l2").alias("cause_l2"),
+    ).alias("about")
+
+
+def wide_fact(stages: DataFrame) -> DataFrame:
+    """The 38-column fact: ticket attributes, which ``stages`` carry in ``about``, and six columns per stage."""
     per_stage = []
     for s in STAGES:
         is_s = F.col("stage") == F.lit(s.name)
@@ -306,18 +322,8 @@ def wide_fact(stages: DataFrame, tickets: DataFrame) -> DataFrame:
             ("work_minutes", "minutes"), ("status", "status"), ("team", "team"),
         ):
             per_stage.append(F.max(F.when(is_s, F.col(src))).alias(f"{s.name}_{suffix}"))
-    wide = stages.groupBy("ticket_no").agg(*per_stage)
-    attrs = tickets.select(
-        "ticket_no",
-        decode_codes(F.col("r.bill_status"), REPORT_STATUS).alias("report_status"),
-        decode_codes(F.col("t.bill_status"), TREATMENT_STATUS).alias("treatment_status"),
-        F.col("t.responsible_unit").alias("responsible_unit"),
-        F.col("t.component").alias("component"),
-        F.col("r.project").alias("project"),
-        F.col("t.cause_l1").alias("cause_l1"),
-        F.col("t.cause_l2").alias("cause_l2"),
-    )
-    return attrs.join(wide, "ticket_no", "left")
+    wide = stages.groupBy("ticket_no").agg(F.first("about").alias("about"), *per_stage)
+    return wide.select("ticket_no", "about.*", *wide.columns[2:])
 
 
 # --- jobs -------------------------------------------------------------------------------------
@@ -503,12 +509,10 @@ def report_json_records(spark: SparkSession, base: str) -> DataFrame:
 def defect_sla_fact(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """The wide defect SLA fact: ticket attributes and, per stage, start, due, actual, minutes, status, team."""
     inputs = DefectInputs.read(spark, base)
-    tickets = ticket_frame(inputs)
-    calendar = WorkCalendar(spark, inputs.overrides)
-    rows = with_sla(stage_rows(tickets), calendar, as_of)
+    rows = with_sla(stage_rows(ticket_frame(inputs), ticket_attributes()), WorkCalendar(spark, inputs.overrides), as_of)
     teams = person_dimension(inputs.staff).select(F.col("employee_no").alias("_owner"), "team")
     rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
-    return wide_fact(rows, tickets)
+    return wide_fact(rows)
 
 
 def published_report_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -534,12 +538,12 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
     calendar = WorkCalendar(spark, inputs.overrides)
     warehouse.replace(ticket_frame(inputs), "dwd", "defect_tickets")
     tickets = warehouse.read("dwd", "defect_tickets")
-    rows = with_sla(stage_rows(tickets), calendar, as_of)
+    rows = with_sla(stage_rows(tickets, ticket_attributes()), calendar, as_of)
     teams = person_dimension(inputs.staff).select(F.col("employee_no").alias("_owner"), "team")
     rows = rows.join(teams, rows["owner_no"] == teams["_owner"], "left").drop("_owner")
     warehouse.replace(rows, "dwd", "defect_sla_stages")
     stages = warehouse.read("dwd", "defect_sla_stages")
-    fact_rows = warehouse.replace_counted(wide_fact(stages, tickets), "dwd", "defect_sla_fact")[1]
+    fact_rows = warehouse.replace_counted(wide_fact(stages), "dwd", "defect_sla_fact")[1]
     fact = warehouse.read("dwd", "defect_sla_fact")
 
     cards = summarise_stages(stages, as_of).select(

@@ -1,4 +1,4 @@
-"""What staff do, per person or unit: overtime, taking part in proposals, and a monthly scorecard.
+"""What staff do, per person or unit: overtime, gaps in reporting, taking part in proposals, and a monthly scorecard.
 
 Employee codes come from several systems, some of which still use five characters; they are normalised
 on every side, the person dimension's included, before anything is matched.
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import normalize_code, split_tags, surrogate_key
-from ..functions.time import DEFAULT_AS_OF, month_start, since
+from ..functions.time import DEFAULT_AS_OF, date_lit, month_start, since
 from ..operators.enrich import Lookup, lookup_chain, union_dimensions
-from ..operators.people import person_dimension
+from ..operators.people import PERSON_COLUMNS, person_dimension
 from ..operators.worktime import WorkCalendar
 from ..sources.tables import Tables
 from .defects import DefectInputs, sla_stages
@@ -28,9 +28,9 @@ def employee_code(c: str | Column) -> Column:
     return normalize_code(c, LEGACY_CODE_LENGTH, LEGACY_CODE_PREFIX)
 
 
-def people_by_code(staff: DataFrame) -> DataFrame:
+def people_by_code(staff: DataFrame, columns: tuple[str, ...] = PERSON_COLUMNS) -> DataFrame:
     """The person dimension over normalised codes: one row for all assignments under either form of a code."""
-    return person_dimension(staff.withColumn("employee_no", employee_code("employee_no")))
+    return person_dimension(staff.withColumn("employee_no", employee_code("employee_no")), columns)
 
 
 def reported_hours() -> Column:
@@ -53,6 +53,39 @@ def worker_day_overtime(spark: SparkSession, base: str, as_of: datetime = DEFAUL
     return overtime_days(work_report_extract(t.work_report_snaps, as_of), WorkCalendar(spark, t.holiday_overrides))
 
 
+def reporting_gaps(reports: DataFrame, staff: DataFrame, calendar: WorkCalendar, as_of: datetime, min_days: int) -> DataFrame:
+    """Runs of at least ``min_days`` worked days without a report, after a worker's first one and before ``as_of``.
+
+    Worked days are numbered, so rest days don't count and a gap is a step between the numbers of successive
+    reports. A worker's days fit in one row, as the extract covers two years. Nothing is expected of
+    those who have left.
+    """
+    days = reports.select("worker", F.to_date("worked_at").alias("day")).distinct()
+    days = calendar.with_workday(days, "day", "worked", "number")
+    workers = days.groupBy("worker").agg(
+        F.min(F.col("number") + F.col("worked").cast("int")).alias("first"), F.collect_set(F.when(F.col("worked"), F.col("number"))).alias("reported")
+    )
+    left = people_by_code(staff, ("left_on",)).select(F.col("employee_no").alias("worker"), F.date_add("left_on", 1).alias("gone"))
+    workers = workers.join(left, "worker", "left").withColumn("until", F.least(date_lit(as_of), "gone"))
+    workers = calendar.with_workday(workers, "until", "worked", "stop").where("stop > first")
+    reported = F.filter("reported", lambda number: number < F.col("stop"))
+    bounds = F.array_sort(F.array_union(reported, F.array(F.col("first") - 1, F.col("stop"))))
+    steps = F.transform(F.col("bounds"), lambda number, i: F.struct((number + 1).alias("start"), F.get("bounds", i + 1).alias("end")))
+    gaps = workers.withColumn("bounds", bounds).select("worker", "stop", F.inline(steps)).withColumns({
+        "n_days": F.col("end") - F.col("start"), "last": F.col("end") - 1, "is_open": F.col("end") == F.col("stop"),
+    })
+    gaps = gaps.where(F.col("n_days") >= max(min_days, 1))
+    gaps = calendar.with_worked_day(calendar.with_worked_day(gaps, "start", "from_day"), "last", "to_day")
+    return gaps.select("worker", "from_day", "to_day", "n_days", "is_open")
+
+
+def work_report_gaps(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, min_days: int = 5) -> DataFrame:
+    """Periods in which a worker who reports hours stopped doing so."""
+    t = Tables(spark, base)
+    calendar = WorkCalendar(spark, t.holiday_overrides)
+    return reporting_gaps(work_report_extract(t.work_report_snaps, as_of), t.staff, calendar, as_of, min_days)
+
+
 def participation(proposals: DataFrame, staff: DataFrame) -> DataFrame:
     """Per unit its people, those named on a proposal, and the proposals that name any of them.
 

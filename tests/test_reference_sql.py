@@ -11,6 +11,7 @@ import pytest
 
 from depotline.plans import (
     audits,
+    defect_history,
     defects,
     extracts,
     permits,
@@ -68,6 +69,7 @@ JOBS = {
     "work_calendar": defects.work_calendar_days,
     "workflow_instances": defects.defect_workflow_instances,
     "working_minutes_between": defects.treatment_working_minutes,
+    "defect_recurrence": defect_history.defect_recurrence,
     "document_progress": workflow_reports.document_progress,
     "proposal_participation": staff_reports.proposal_participation,
     "prune_replica_versions": work_report_history.prune_replica_versions,
@@ -75,6 +77,7 @@ JOBS = {
     "replica_reconciliation": audits.replica_reconciliation,
     "sync_treatments_with_reports": treatment_sync.sync_treatments_with_reports,
     "work_report_versions": work_report_history.work_report_versions,
+    "work_report_gaps": staff_reports.work_report_gaps,
     "worker_day_overtime": staff_reports.worker_day_overtime,
     "workflow_step_times": workflow_reports.workflow_step_times,
     "work_report_history_changes": work_hours.work_report_history_changes,
