@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from .columns import WHITE_SPACE, WORD, WORD_GAP, count_words, fresh_name, read_documents
 
-#: How a sentence ends, also inside closing quotes and brackets.
-SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*$"
+#: How a sentence ends, also inside closing quotes and brackets. Thai and Lao write no mark at its end.
+SENTENCE_END = (
+    r"[.!?:;…。｡！？：；।॥؟؛۔։።፧။។៕།\p{IsThai}\p{IsLao}]"
+    r"[\"'”’»)\]」』）]*$"
+)
 #: Three symbols or separators within a few words: littered prose, a menu or a table row.
 LITTER = r"(?:(?:[#*$%&|<>›»•·]|!!)\S*\s+(?:\S+\s+)?\S*?){2}(?:[#*$%&|<>›»•·]|!!)"
 #: Phrases that make a line boilerplate, if it is no longer than a notice or a button.
