@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
@@ -169,8 +169,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     found = find_repeated_lines(docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text")))
     lists = found.groupBy(F.col("id").alias(ids)).agg(F.collect_list("line").alias(gone))
     joined = docs.join(lists, F.col(key).cast("long") == F.col(ids), "left")
-    stay = F.filter(F.split(F.col(text), "\n"), lambda _, i: ~F.array_contains(gone, i))
-    kept = F.when(F.col(gone).isNull(), F.col(text)).otherwise(F.array_join(stay, "\n"))
+
+    def without_gone(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    # A one-element array stands for a local variable: the text is split once.
+    kept = F.get(F.transform(F.array(F.split(F.col(text), "\n")), without_gone), F.lit(0))
+    kept = F.when(F.col(gone).isNull(), F.col(text)).otherwise(kept)
     return joined.withColumns({text: kept, "n_removed": F.coalesce(F.size(gone), F.lit(0))}).drop(ids, gone)
 
 
