@@ -12,8 +12,10 @@ half-window distances from its own beginning. Walks are repeated until they find
 ``recall`` of items that are edited as far as allowed, which is tried out on random words.
 
 An item counts as found if a passage is within ``1 - similarity`` edits per item word. Letters A-Z
-are compared without case. Items under ``MIN_WORDS`` words, and NULL ones, are too short to tell from
-chance and are never found; NULL and empty texts hold no item.
+are compared without case. Items under ``MIN_WORDS`` words must be there word for word, as one edit could
+turn them into any other short sentence. Those under ``MIN_EXACT_WORDS`` words, such as a bare name or
+"yes", stand in texts that never saw the benchmark; they and NULL items are never found. NULL and empty
+texts hold no item.
 
 The items are the query set: they are read in blocks of bounded size, and every block meets all
 documents in one pass without a shuffle.
@@ -33,10 +35,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from .arrays import Words, mix, pieces
+from .arrays import Words, hash_spans, mix, pieces
 from .columns import read_documents
 
-MIN_WORDS = 8
+MIN_EXACT_WORDS, MIN_WORDS = 4, 8
 #: Words of a window, and steps compared in each walk over it.
 WINDOW, SAMPLED = 8, 3
 #: Edited items of each length that the number of walks is tried out on, and the most walks tried.
@@ -50,12 +52,21 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[object, str]], similarity: float, recall: float):
         self.ids, self.words, self.edits = [], [], []
+        short = defaultdict(list)
         for key, text in items:
             words = Words(pa.array([text])).hashes(lower=True)
             if len(words) >= MIN_WORDS:
                 self.ids.append(key)
                 self.words.append(words)
                 self.edits.append(edits_allowed(len(words), similarity))
+            elif len(words) >= MIN_EXACT_WORDS:
+                short[len(words)].append((int(hash_spans(words, np.array([0]), np.array([len(words)]))[0]), key))
+        #: Of each length: the hashes of the short items in order, and the place of the first one in ``ids``.
+        self.short = {}
+        for size, hashed in short.items():
+            hashed.sort(key=lambda one: one[0])
+            self.short[size] = np.array([one for one, _ in hashed], np.uint64), len(self.ids)
+            self.ids += [key for _, key in hashed]
         spaced, begins = apart(self.words)
         item, offset = grid(np.array([len(words) for words in self.words], np.int64) - WINDOW // 2 + 1, 1)
         places = (item << 32 | offset).astype(np.uint64)
@@ -69,6 +80,7 @@ class ItemIndex:
 
     def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """``(text, item, edits, end)`` for every item found in texts whose words are given end to end."""
+        yield from self.search_short(words, bounds)
         spaced, begins = apart(np.split(words, bounds[1:-1]))
         tried = [np.zeros((0, 3), np.int64)]
         text, start = grid(np.diff(bounds), WINDOW // 2)
@@ -93,6 +105,19 @@ class ItemIndex:
                 yield text, item, *best
 
 
+    def search_short(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """As :meth:`search`, for the short items: each window of their length is looked up by its hash."""
+        for size, (hashes, begin) in self.short.items():
+            text, start = grid(np.maximum(np.diff(bounds) - size + 1, 0), 1)
+            at = bounds[text] + start
+            windows = hash_spans(words, at, at + size)
+            first = np.searchsorted(hashes, windows, "left")
+            some, nth = grid(np.searchsorted(hashes, windows, "right") - first, 1)
+            found = np.stack([text[some], begin + first[some] + nth, start[some] + size], axis=1)
+            for (text, item), group in groupby(np.unique(found, axis=0).tolist(), lambda row: row[:2]):
+                yield text, item, 0, next(group)[2]
+
+
 def edits_allowed(size: int, similarity: float) -> int:
     return int((1 - similarity) * size + 1e-9)
 

@@ -197,6 +197,33 @@ def test_items_edited_as_far_as_allowed_are_found(size):
     assert together == [(k, *rest) for k, text in enumerate(held) for _, *rest in search([text])]
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Questions and texts are made up.
+    items = [(1, "What is the capital of France?"), (2, "what IS the capital of France?"), (3, "Name the largest planet."), (4, "yes"), (5, None), (6, "")]
+    texts = [
+        "Quiz: What is the capital of France? And what is the capital of France?", "What is the capital of Spain?", "name the largest planet.",
+        "yes", "", None, "Name the largest", "planet. Name the largest planet. yes",
+    ]
+    found = decontamination.find_items(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id int, text string")
+    )
+    assert {tuple(row) for row in found.collect()} == {(0, 1, 0, 7), (0, 2, 0, 7), (2, 3, 0, 4), (7, 3, 0, 5)}
+    clean = decontamination.remove_contaminated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id int, text string"))
+    assert {row["doc_id"] for row in clean.collect()} == {1, 3, 4, 5, 6}
+
+
+@pytest.mark.parametrize("line", ["यह एक वाक्य है।", "هل هذه جملة؟", "یہ ایک جملہ ہے۔", "นี่คือประโยคหนึ่ง", "これは文です。」", "Это предложение."])
+def test_sentences_of_many_scripts_are_good_lines(spark, line):
+    good = lambda text: spark.range(1).select(line_cleaning.is_good_line(F.lit(text))).first()[0]
+    assert good(line) and not good(line.rstrip("।؟۔。」.") + " | Home | News | About")
+
+
+def test_very_many_repeated_lines_of_one_text(spark):
+    row = (1, "\n".join(["The same line."] * 60_000 + ["Another line.", ""]))
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame([row], "doc_id long, text string")).first()
+    assert (got["text"], got["n_removed"]) == ("The same line.\nAnother line.\n", 59_999)
+
+
 def test_ids_survive_coding_and_files(spark, docs, texts, tmp_path):
     for n, top in ((0, 1), (1, 5), (BLOCK + 3, 50_000), (3 * BLOCK, 1 << 24)):
         ids = np.random.default_rng(n).integers(0, top, n)
