@@ -2,21 +2,23 @@
 
 Keys are classed by comparing, per key, the *set* of distinct payload tuples on each side:
 
-* both sides are stacked with side flags and grouped by ``keys + payload`` (grouping treats NULL
-  as equal to NULL, so the comparison is typed and NULL-safe, never a concatenation);
+* both sides are stacked with side flags, each payload is reduced to a 128-bit digest that tells NULLs
+  from values, and rows are grouped by ``keys + digest``;
 * a second grouping by ``keys`` tells whether the key is on one side only, or whether any of its
   tuples is missing on one side.
 
 Both steps are hash aggregations with map-side partial aggregation, so a key that owns a large
-share of the rows is collapsed before the shuffle, and no join is needed.
+share of the rows is collapsed before the shuffle, and no join is needed. Only keys and digests are
+shuffled, however wide the rows are; whole rows are fetched later for the keys that differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_THRESHOLD = 2000
 
@@ -46,14 +48,28 @@ def change_set(
     return change_set_of_sides(stacked, keys, compare, count_repeats)
 
 
+def payload_digest(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes over ``columns``, named ``_d1`` and ``_d2``.
+
+    Spark's hashes skip NULLs, so each column also brings whether it is NULL. Nested columns, which may
+    hold NULLs inside, are hashed as JSON.
+    """
+    nested = (T.ArrayType, T.StructType)
+    parts = []
+    for c in columns:
+        whole = F.to_json(F.struct(c), {"ignoreNullFields": "false"}) if isinstance(df.schema[c].dataType, nested) else F.col(c)
+        parts += [whole, F.col(c).isNull()]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_d{seed}") for seed in (1, 2)]
+
+
 def change_set_of_sides(
     stacked: DataFrame, keys: Sequence[str], compare: Sequence[str], count_repeats: bool = False
 ) -> DataFrame:
     """:func:`change_set` for rows of both sides in one frame, flagged by 0/1 columns ``_t``
     (in the target) and ``_s`` (in the source); lets both snapshots come from one scan."""
-    keys, compare = list(keys), list(compare)
-    cols = keys + compare
-    tuples = stacked.groupBy(*cols).agg(
+    keys = list(keys)
+    digests = stacked.select(*keys, *payload_digest(stacked, compare), "_t", "_s")
+    tuples = digests.groupBy(*keys, "_d1", "_d2").agg(
         F.max("_t").alias("_t"), F.max("_s").alias("_s"), (F.sum("_t") == F.sum("_s")).alias("_even")
     )
     per_key = tuples.groupBy(*keys).agg(

@@ -557,14 +557,10 @@ def defect_sla_publish(spark: SparkSession, base: str, as_of: datetime = DEFAULT
         F.sort_array(F.collect_list(F.struct(F.col("team").alias("name"), "ontime", "total"))).alias("group"),
     )
     month = month_tickets(tickets, as_of)
-    bd = breakdown_tickets(month)
-    breakdown_docs = bd.groupBy("dimension").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("label").alias("name"), "value"))).alias("data")
-    )
     published = {
         "defect_stage_cards": cards,
         "defect_team_rates": team_rates,
-        "defect_breakdowns": breakdown_docs,
+        "defect_breakdowns": breakdown_tickets(month),
         "defect_cause_tree": cause_tree(month),
         "defect_detail": json_documents(fact, key="ticket_no"),
     }

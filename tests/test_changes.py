@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
@@ -188,3 +190,20 @@ def test_schema_drift_lists(spark):
     got = {tuple(r) for r in schema_drift(cur, saved).collect()}
     assert got == {("b", "string", "varchar(20)", "retyped"), ("c", "int", None, "added"), ("d", None, "int", "removed")}
     assert schema_drift(cur, cur).count() == 0
+
+
+def test_every_edit_of_any_column_is_found(spark):
+    columns = "k int, i int, s string, t string, d decimal(10,2), at timestamp_ntz, f double, b boolean, a array<string>"
+    row = (1, 0, "x", None, Decimal("1.00"), datetime(2024, 1, 1), 0.0, False, ["x", None])
+    edits = {
+        "i": [None, 1], "s": [None, "", "x "], "t": ["", "x"], "d": [None, Decimal("0.00")], "at": [None, datetime(2024, 1, 1, 0, 0, 0, 1)],
+        "f": [None, 1e-300], "b": [None, True], "a": [None, [], [None, "x"], ["x"], ["x", ""]],
+    }
+    names = ["k", *edits]
+    edited = [row[: names.index(name)] + (value,) + row[names.index(name) + 1 :] for name, values in edits.items() for value in values]
+    edited.append(row[:2] + (None, "x") + row[4:])  # a value and a NULL swapped
+    edited.append(row)
+    before = spark.createDataFrame([(k, *row[1:]) for k in range(len(edited))], columns)
+    after = spark.createDataFrame([(k, *values[1:]) for k, values in enumerate(edited)], columns)
+    found = {tuple(r) for r in change_set(after, before, ["k"]).collect()}
+    assert found == {(k, "changed") for k in range(len(edited) - 1)}

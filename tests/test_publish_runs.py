@@ -43,9 +43,7 @@ def test_defect_publish_run_matches_single_datasets(spark, base):
     summary = defects.stage_summary(spark, base)
     assert _multiset(cards) == _multiset(summary)
     assert _multiset(wh.read("pub", "defect_cause_tree")) == _multiset(defects.defect_cause_tree(spark, base))
-    nested = wh.read("pub", "defect_breakdowns").collect()
-    flat = Counter((r["dimension"], d["name"], d["value"]) for r in nested for d in r["data"])
-    assert flat == Counter(rows_of(defects.defect_breakdowns(spark, base).collect()))
+    assert _multiset(wh.read("pub", "defect_breakdowns")) == _multiset(defects.defect_breakdowns(spark, base))
     rates = wh.read("pub", "defect_team_rates").collect()
     flat_rates = Counter((r["title"], g["name"], g["ontime"], g["total"]) for r in rates for g in r["group"])
     single = defects.on_time_by_team(spark, base).collect()
