@@ -26,7 +26,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import groupby
+from itertools import groupby, pairwise
 from random import Random
 
 import numpy as np
@@ -69,12 +69,22 @@ class ItemIndex:
             self.ids += [key for _, key in hashed]
         spaced, begins = apart(self.words)
         item, offset = grid(np.array([len(words) for words in self.words], np.int64) - WINDOW // 2 + 1, 1)
-        places = (item << 32 | offset).astype(np.uint64)
         self.walks = walks_needed(similarity, recall)
         signed = [walk(spaced, begins[item] + offset, number) for number in range(self.walks)]
-        signatures = np.concatenate([some[telling] for some, telling in signed])
-        order = np.argsort(signatures, kind="stable")
-        self.signatures, self.places = signatures[order], np.concatenate([places[telling] for _, telling in signed])[order]
+        telling = np.stack([some for _, some in signed])
+        signatures = np.stack([some for some, _ in signed])[telling]
+        #: Each signature once, and for each walk and window the number of its signature, if it tells enough.
+        self.signatures, numbers = np.unique(signatures, return_inverse=True)
+        self.windows = np.full(telling.shape, -1, np.int32)
+        self.windows[telling] = numbers
+        self.window_bounds = np.searchsorted(item, np.arange(len(self.words) + 1))
+        #: The items that have each signature, end to end.
+        self.owners = np.broadcast_to(item.astype(np.int32), telling.shape)[telling][np.argsort(numbers, kind="stable")]
+        self.owner_bounds = np.concatenate([[0], np.cumsum(np.bincount(numbers, minlength=len(self.signatures)))])
+        #: The different words of each item, end to end.
+        different = [np.unique(words) for words in self.words]
+        self.different = np.concatenate([np.zeros(0, np.uint64), *different])
+        self.different_bounds = np.cumsum([0, *map(len, different)])
         self.seen = np.zeros(1 << 22, bool)
         self.seen[signatures >> np.uint64(42)] = True
 
@@ -82,28 +92,52 @@ class ItemIndex:
         """``(text, item, edits, end)`` for every item found in texts whose words are given end to end."""
         yield from self.search_short(words, bounds)
         spaced, begins = apart(np.split(words, bounds[1:-1]))
-        tried = [np.zeros((0, 3), np.int64)]
         text, start = grid(np.diff(bounds), WINDOW // 2)
+        met = [np.zeros((3, 0), np.int64)]
         for number in range(self.walks):
             signatures, telling = walk(spaced, begins[text] + start, number)
             maybe = np.flatnonzero(self.seen[signatures >> np.uint64(42)] & telling)
-            first = np.searchsorted(self.signatures, signatures[maybe], "left")
-            size = np.searchsorted(self.signatures, signatures[maybe], "right") - first
-            some, nth = grid(size, 1)
-            item, offset = np.divmod(self.places[first[some] + nth].astype(np.int64), 1 << 32)
-            tried.append(np.stack([text[maybe[some]], item, start[maybe[some]] - offset], axis=1))
-        for (text, item), group in groupby(np.unique(np.concatenate(tried), axis=0).tolist(), lambda row: row[:2]):
-            own, slack = words[bounds[text] : bounds[text + 1]], self.edits[item]
-            best = slack + 1, 0
-            for low, high in stretches((place for *_, place in group), len(self.words[item]), slack):
-                low, passage = max(low, 0), own[max(low, 0) : max(high, 0)]
-                # Each item word that the passage lacks is an edit.
-                if len(set(self.words[item].tolist()) - set(passage.tolist())) <= slack:
-                    edits, end = edits_within(self.words[item], passage)
-                    best = min(best, (edits, low + end))
-            if best[0] <= slack:
-                yield text, item, *best
-
+            known = np.searchsorted(self.signatures, signatures[maybe])
+            same = self.signatures[np.minimum(known, len(self.signatures) - 1)] == signatures[maybe]
+            met.append(np.stack([text[maybe[same]], known[same], start[maybe[same]]]))
+        texts, known, starts = (column := np.concatenate(met, axis=1))[:, np.lexsort(column[::-1])]
+        edges = np.flatnonzero(np.diff(texts, prepend=-1, append=-1))
+        for low, high in pairwise(edges.tolist()):
+            own = words[bounds[texts[low]] : bounds[texts[low] + 1]]
+            for item in self.likely(np.unique(known[low:high]), own).tolist():
+                edits, end = self.best_passage(item, own, known[low:high], starts[low:high])
+                if edits <= self.edits[item]:
+                    yield int(texts[low]), item, edits, end
+
+    def likely(self, known: np.ndarray, own: np.ndarray) -> np.ndarray:
+        """The items with any of the signatures ``known`` that don't lack too many of a text's ``own`` words.
+
+        Many items may share an opening. A text that has it, however often, meets each of them once here.
+        """
+        some, nth = grid(np.diff(self.owner_bounds)[known], 1)
+        items = np.unique(self.owners[self.owner_bounds[known][some] + nth])
+        some, nth = grid(np.diff(self.different_bounds)[items], 1)
+        # Each item word that the text lacks is an edit.
+        lacking = ~np.isin(self.different[self.different_bounds[items][some] + nth], own)
+        return items[np.bincount(some, lacking, len(items)) <= np.array(self.edits, np.int64)[items]]
+
+    def best_passage(self, item: int, own: np.ndarray, known: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
+        """The fewest edits between an item and a passage of a text, and where that ends.
+
+        The text has the signatures ``known``, in order, at ``starts``.
+        """
+        size, slack = len(self.words[item]), self.edits[item]
+        windows = self.windows[:, self.window_bounds[item] : self.window_bounds[item + 1]]
+        first = np.searchsorted(known, windows, "left")
+        some, nth = grid((np.searchsorted(known, windows, "right") - first).ravel(), 1)
+        places = np.unique(starts[first.ravel()[some] + nth] - some % windows.shape[1])
+        best = slack + 1, 0
+        for low, high in stretches(places.tolist(), size, slack):
+            low, passage = max(low, 0), own[max(low, 0) : max(high, 0)]
+            if len(set(self.words[item].tolist()) - set(passage.tolist())) <= slack:
+                edits, end = edits_within(self.words[item], passage)
+                best = min(best, (edits, low + end))
+        return best
 
     def search_short(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """As :meth:`search`, for the short items: each window of their length is looked up by its hash."""

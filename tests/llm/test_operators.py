@@ -197,6 +197,32 @@ def test_items_edited_as_far_as_allowed_are_found(size):
     assert together == [(k, *rest) for k, text in enumerate(held) for _, *rest in search([text])]
 
 
+def test_an_opening_shared_by_many_items_is_settled_once():
+    draw = Random(4)
+    opening = prose(draw, 12)
+    rare = lambda n: " ".join(f"w{draw.randrange(10**9)}" for _ in range(n))
+    items = [(k, f"{opening} {rare(20)}") for k in range(3000)]
+    texts = [f"{opening} {rare(5)} " * 100, f"{f'{opening} {rare(5)} ' * 100}{items[7][1]} {rare(9)}", items[8][1]]
+    found = decontamination.Words(pa.array(texts))
+    hits = decontamination.ItemIndex(items, 0.8, 0.99).search(found.hashes(lower=True), found.bounds)
+    assert sorted(hits) == [(1, 7, 0, 1732), (2, 8, 0, 32)]
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_fewest_edits_are_those_of_the_whole_table(seed):
+    draw = Random(seed)
+    item, passage = ([draw.randrange(1, 5) for _ in range(n)] for n in (draw.randrange(1, 90), draw.randrange(120)))
+    # A passage may begin anywhere, so the row of no item words is all zeros.
+    column, last = list(range(len(item) + 1)), [len(item)]
+    for word in passage:
+        fresh = [0]
+        for k, own in enumerate(item):
+            fresh.append(min(column[k] + (own != word), column[k + 1] + 1, fresh[k] + 1))
+        column = fresh
+        last.append(column[-1])
+    assert decontamination.edits_within(np.array(item), np.array(passage)) == (min(last), last.index(min(last)))
+
+
 def test_short_items_are_found_word_for_word(spark):
     # Questions and texts are made up.
     items = [(1, "What is the capital of France?"), (2, "what IS the capital of France?"), (3, "Name the largest planet."), (4, "yes"), (5, None), (6, "")]
