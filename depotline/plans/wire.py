@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.positions import null_safe_join, with_row_index
+from ..session import reliable_checkpoint
 from ..sources.store import Warehouse
 from ..sources.tables import Tables
 
@@ -27,6 +28,9 @@ SLEEVE_SPECS = (
     "25.4 white", "25.4 red",
 )
 
+#: Creators side by side on one position sheet, which bounds its number of columns.
+CREATORS_PER_SHEET = 100
+
 
 def rejected_labels(labels: DataFrame, specs=SLEEVE_SPECS) -> DataFrame:
     """Labels whose spec is not one of the known sleeve specs (NULL included)."""
@@ -108,23 +112,39 @@ def label_sheet(cells: DataFrame, specs=SLEEVE_SPECS) -> DataFrame:
     )
 
 
-def wire_label_sheets(spark: SparkSession, base: str) -> DataFrame:
-    """Build both layouts and write them as CSV sheets; returns one row per sheet written."""
+def position_sheet(cells: DataFrame, per_sheet: int = CREATORS_PER_SHEET) -> DataFrame:
+    """Pivot position cells into sheet rows: two columns per creator, side by side in order of rank.
+
+    ``sheet`` numbers the sheets from 1; each has the columns of at most ``per_sheet`` creators, and the last
+    one leaves those it doesn't need empty. Creators with fewer rows than others have NULLs below them.
+    """
+    most = cells.agg(F.max("creator_rank")).first()[0] or 0
+    before = F.col("creator_rank") - 1
+    placed = cells.withColumn("sheet", F.floor(before / per_sheet) + 1).withColumn("place", before % per_sheet + 1)
+    places = list(range(1, min(most, per_sheet) + 1))
+    sides = [F.first(side).alias(side) for side in ("left", "right")]
+    return placed.groupBy("sheet", "row_no").pivot("place", places or [1]).agg(*sides)
+
+
+def wire_label_sheets(spark: SparkSession, base: str, per_sheet: int = CREATORS_PER_SHEET) -> DataFrame:
+    """Build both layouts and write them as CSV sheets; returns one row per kind of sheet written.
+
+    The label sheet has two columns per sleeve spec, a position sheet two per creator (``sheet=1`` and so on,
+    as one sheet holds at most ``per_sheet`` creators). Rejected labels are stored beside them.
+    """
     t = Tables(spark, base)
     warehouse = Warehouse(spark)
     labels = t.wire_labels
     rejects_version, n_rejects = warehouse.replace_counted(rejected_labels(labels), "pub", "wire_label_rejects")
-    cells = label_layout(labels)
-    positions = position_layout(t.wire_positions)
     sheets = []
-    for name, frame, order in (
-        ("wire_labels", label_sheet(cells), ["row_no"]),
-        ("wire_positions", positions, ["creator_rank", "row_no"]),
+    for name, frame, numbered in (
+        ("wire_labels", label_sheet(label_layout(labels)), []),
+        ("wire_positions", position_sheet(reliable_checkpoint(position_layout(t.wire_positions)), per_sheet), ["sheet"]),
     ):
         version, rows = warehouse.replace_counted(frame, "pub", f"{name}_sheet")
         path = f"{warehouse.path('pub', name + '_sheet')}/csv/v={version}"
-        sheet = warehouse.read("pub", f"{name}_sheet").orderBy(*order)
-        sheet.write.mode("errorifexists").option("header", True).csv(path)
+        sheet = warehouse.read("pub", f"{name}_sheet").orderBy(*numbered, "row_no")
+        sheet.write.mode("errorifexists").partitionBy(*numbered).option("header", True).csv(path)
         sheets.append((name, path, rows))
     sheets.append(
         ("wire_label_rejects", warehouse.path("pub", "wire_label_rejects") + f"/v={rejects_version}", n_rejects)
