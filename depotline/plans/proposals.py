@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.time import DEFAULT_AS_OF, month_start, ts_lit
 from ..operators.people import person_dimension
 from ..operators.summaries import nest_children
+from ..sources.files import team_targets_csv
 from ..sources.tables import Tables
 
 DEFAULT_DIVISION = "Assembly Division"
@@ -78,6 +79,14 @@ def target_attainment(
     return team_attainment(*_inputs(spark, base), as_of, division)
 
 
+def attainment_by_target_file(
+    spark: SparkSession, base: str, path: str, as_of: datetime = DEFAULT_AS_OF, division: str = DEFAULT_DIVISION
+) -> DataFrame:
+    """As :func:`target_attainment`, against the targets in a CSV file, so that new ones can be tried out first."""
+    t = Tables(spark, base)
+    return team_attainment(t.proposals, t.staff, team_targets_csv(spark, path), as_of, division)
+
+
 def attainment_rollup(
     spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF, division: str = DEFAULT_DIVISION
 ) -> DataFrame:

@@ -11,13 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import normalize_code, split_tags, surrogate_key
-from ..functions.time import DEFAULT_AS_OF, date_lit, month_start, since
-from ..operators.enrich import Lookup, lookup_chain, union_dimensions
+from ..functions.text import decode_flag, normalize_code, split_tags, surrogate_key
+from ..functions.time import DEFAULT_AS_OF, add_months, date_lit, month_start, since
+from ..operators.enrich import Lookup, lookup_chain, sql_transform, union_dimensions
 from ..operators.people import PERSON_COLUMNS, person_dimension
 from ..operators.worktime import WorkCalendar
 from ..sources.tables import Tables
 from .defects import DefectInputs, sla_stages
+from .extracts import overrides_replica
 from .replication import work_report_extract
 from .work_hours import LEGACY_CODE_LENGTH, LEGACY_CODE_PREFIX
 
@@ -53,6 +54,32 @@ def worker_day_overtime(spark: SparkSession, base: str, as_of: datetime = DEFAUL
     return overtime_days(work_report_extract(t.work_report_snaps, as_of), WorkCalendar(spark, t.holiday_overrides))
 
 
+EXCEPTION_USE = """
+    WITH days AS (
+        SELECT to_date(worked_at) AS day, count(DISTINCT worker) AS n_workers, sum(hours + coalesce(extra_hours, 0)) AS hours
+        FROM {reports} GROUP BY to_date(worked_at)
+    )
+    SELECT id, day, kind, swapped_with, coalesce(n_workers, 0) AS n_workers, CAST(coalesce(days.hours, 0) AS decimal(20, 2)) AS hours
+    FROM {exceptions} LEFT JOIN days USING (day)
+    WHERE day > :since
+"""
+
+
+def calendar_exceptions(spark: SparkSession, base: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How the calendar's exceptions of the last 24 months were used: who reported hours on each, and how many.
+
+    Work on a day off has to be paid as overtime, and a make-up day without hours was not made up. There is
+    one row per override, so a day with two of them is there twice.
+    """
+    t = Tables(spark, base)
+    kind = decode_flag("is_rest", True, False, "day off", "working day")
+    return sql_transform(
+        spark, EXCEPTION_USE, {"since": add_months(as_of, -24).date()},
+        reports=work_report_extract(t.work_report_snaps, as_of),
+        exceptions=overrides_replica(t.holiday_overrides).withColumn("kind", kind),
+    )
+
+
 def reporting_gaps(reports: DataFrame, staff: DataFrame, calendar: WorkCalendar, as_of: datetime, min_days: int) -> DataFrame:
     """Runs of at least ``min_days`` worked days without a report, after a worker's first one and before ``as_of``.
 

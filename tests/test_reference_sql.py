@@ -30,6 +30,7 @@ from .conftest import assert_same_rows, data_dir
 
 JOBS = {
     "attainment_rollup": proposals.attainment_rollup,
+    "calendar_exceptions": staff_reports.calendar_exceptions,
     "defect_breakdowns": defects.defect_breakdowns,
     "defect_cause_tree": defects.defect_cause_tree,
     "extract_defect_reports": extracts.extract_defect_reports,
