@@ -12,6 +12,9 @@ Lines come in order of document id and place. A line goes if any earlier line is
 as the input has them. Lines under ``MIN_WORDS`` words go only if an earlier one is equal: one word is too
 much of them to call the rest the same. Lines without a word stay. NULL and empty texts stay as they are,
 as do documents without an id; rows that share an id are taken for the same document.
+
+Chinese, Japanese, Thai and Lao are written without spaces, so each of their characters is a word of its own
+here. As it says less than a word, two of them count as one towards ``MIN_WORDS``.
 """
 
 from __future__ import annotations
@@ -26,22 +29,44 @@ from pyspark.sql import functions as F
 
 from ..session import reliable_checkpoint
 from .arrays import BASE, Words, hash_spans, mix, pieces
-from .columns import WORD, fresh_name, read_documents
+from .columns import fresh_name, read_documents
 
 #: Lines are compared up to one edit from this many words on.
 MIN_WORDS = 8
 AT = "struct<id:bigint,line:int>"
+#: Characters of scripts without spaces, and what counts as a word of a line.
+UNSPACED = "\u0e00-\u0eff\u3000-\u9fff"
+UNIT = re.compile(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")
+
+
+def split_unspaced(words: Words) -> np.ndarray:
+    """Make each character of a script without spaces a word, and tell which words are such."""
+    data = words.data
+    lead = np.flatnonzero((data >= 0xE0) & (data <= 0xE9))
+    # These characters take three bytes: E3 to E9 and any two, or E0 and B8 to BB and any one.
+    lead = lead[(data[lead] >= 0xE3) | (data[lead] == 0xE0) & (data[lead + 1] >= 0xB8) & (data[lead + 1] <= 0xBB)]
+    if not len(lead):
+        return np.zeros(len(words), bool)
+    after = lead + 3
+    starts = np.unique(np.concatenate([words.starts, lead, after[words.inside[after]]]))
+    run_ends = words.ends[np.searchsorted(words.ends, starts, "right")]
+    words.starts, words.ends = starts, np.minimum(run_ends, np.append(starts[1:], len(data)))
+    words.bounds = np.concatenate([[0], np.searchsorted(starts, words.text_ends)])
+    return np.isin(starts, lead)
 
 
 class Lines:
-    """The lines of a piece of texts that have at least ``least`` words."""
+    """The lines of a piece of texts that have a word, or only the long ones, with ``MIN_WORDS``."""
 
-    def __init__(self, texts: pa.Array, least: int = 1):
+    def __init__(self, texts: pa.Array, only_long: bool = False):
         self.words = Words(texts)
+        halves = np.concatenate([[0], np.cumsum(2 - split_unspaced(self.words))])
         self.hashes = self.words.hashes()
         feeds = np.flatnonzero(self.words.data == 10)
         bounds = np.searchsorted(self.words.starts, np.concatenate([[0], feeds + 1]))
-        enough = np.flatnonzero(np.diff(bounds) >= least)
+        long = np.diff(halves[bounds]) >= 2 * MIN_WORDS
+        enough = np.flatnonzero(long if only_long else np.diff(bounds) > 0)
+        self.long = long[enough]
         self.first, self.stop = bounds[enough], bounds[enough + 1]
         self.text = self.words.owners()[self.first]
         text_starts = np.concatenate([[0], self.words.text_ends[:-1]])
@@ -50,15 +75,14 @@ class Lines:
     def halves(self) -> pa.ListArray:
         """Hashes of each line's beginning and end, cut for its own length and for one word less.
 
-        Lines under ``MIN_WORDS`` words have none.
+        Only long lines have any.
         """
-        long = self.stop - self.first >= MIN_WORDS
-        first, stop = self.first[long], self.stop[long]
+        first, stop = self.first[self.long], self.stop[self.long]
         keys = []
         for half in ((stop - first) // 2, (stop - first - 1) // 2):
             for side, start in enumerate((first, stop - half)):
                 keys.append(mix(hash_spans(self.hashes, start, start + half) + (half * 2 + side).astype(np.uint64)))
-        bounds = np.concatenate([[0], np.cumsum(long * len(keys))])
+        bounds = np.concatenate([[0], np.cumsum(self.long * len(keys))])
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.stack(keys, axis=1).ravel().view(np.int64)))
 
     def text_of(self, line: int) -> str:
@@ -76,7 +100,7 @@ def variants(words: np.ndarray) -> np.ndarray:
 
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether two lines' words differ by one replaced, added or missing word at most."""
-    a, b = (re.findall(WORD, line) for line in (a, b))
+    a, b = (UNIT.findall(line) for line in (a, b))
     short = min(len(a), len(b))
     head = next((k for k in range(short) if a[k] != b[k]), short)
     tail = next((k for k in range(short - head) if a[-1 - k] != b[-1 - k]), short - head)
@@ -104,7 +128,7 @@ def list_variants(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
-            lines = Lines(part["text"], MIN_WORDS)
+            lines = Lines(part["text"], only_long=True)
             wanted = [set(some) for some in part["wanted"].to_pylist()]
             keys, without, at, texts = [], [], [], []
             for k, (text, number) in enumerate(zip(lines.text.tolist(), lines.number.tolist(), strict=True)):

@@ -116,6 +116,39 @@ def test_exact_copies_of_short_lines_go(spark):
     assert [(row["text"], row["n_removed"]) for row in got] == [(rows[0][1], 0), ("Released under the BSD License.\n", 2)]
 
 
+def test_near_copies_of_lines_without_spaces_go(spark):
+    # The lines are made up.
+    lines = [
+        "今日はとてもいい天気なので公園へ行きました。", "今日はとてもいい天気なので公園へ行きます。", "昨日はとてもいい天気なので公園へ行きました。",
+        "昨日はとてもいい天気なので、公園へ行きました。", "今日はいい天気です。", "明日はいい天気です。", "วันนี้อากาศดีมากเราไปสวนสาธารณะ", "วันนี้อากาศดีมากเขาไปสวนสาธารณะ",
+        "วันนี้อากาศดีมากเราไปสวนสาธารณ", "mixed 版 2 のテスト文章をここに書いておきます ok", "mixed 版 3 のテスト文章をここに書いておきます ok",
+    ]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame([(k, line) for k, line in enumerate(lines)], "doc_id long, text string"))
+    gone = {row["doc_id"] for row in got.collect() if row["n_removed"]}
+
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                before, row[j] = row[j], min(before + (x != y), row[j] + 1, row[j - 1] + 1)
+        return row[-1]
+
+    assert gone == {k for k, line in enumerate(lines) if len(line) >= 16 and any(edits(line, other) <= 1 for other in lines[:k])}
+    assert {2, 3, 8, 10} <= gone
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_words_of_lines_are_cut_as_by_pattern(seed):
+    draw = Random(seed)
+    texts = ["".join(draw.choices(["a", "é", "b", " ", "\n", "日", "本", "\u3000", "ก", "ሀ", "한", "😀", "\u2028", "ऀ"], k=draw.randrange(30))) for _ in range(9)]
+    found = repeated_lines.Words(pa.array([*texts, None]))
+    alone = repeated_lines.split_unspaced(found)
+    cut = [found.data[a:b].tobytes().decode() for a, b in zip(found.starts, found.ends, strict=True)]
+    assert [cut[a:b] for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)] == [repeated_lines.UNIT.findall(text) for text in [*texts, ""]]
+    assert alone.tolist() == [word in "日本\u3000ก" for word in cut]
+
+
 def test_fingerprints_and_groups_match_brute_force(docs, texts):
     def fingerprint(text):
         own = words((text or "").lower())
