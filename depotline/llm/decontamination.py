@@ -117,8 +117,9 @@ class ItemIndex:
         some, nth = grid(np.diff(self.owner_bounds)[known], 1)
         items = np.unique(self.owners[self.owner_bounds[known][some] + nth])
         some, nth = grid(np.diff(self.different_bounds)[items], 1)
+        wanted, own = self.different[self.different_bounds[items][some] + nth], np.sort(own)
         # Each item word that the text lacks is an edit.
-        lacking = ~np.isin(self.different[self.different_bounds[items][some] + nth], own)
+        lacking = own[np.minimum(np.searchsorted(own, wanted), len(own) - 1)] != wanted
         return items[np.bincount(some, lacking, len(items)) <= np.array(self.edits, np.int64)[items]]
 
     def best_passage(self, item: int, own: np.ndarray, known: np.ndarray, starts: np.ndarray) -> tuple[int, int]:
