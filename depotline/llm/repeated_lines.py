@@ -6,7 +6,7 @@ equal ones joined; within a variant only the earliest line matters, so a templat
 lines costs a million rows, not their pairs. Partners found this way are confirmed on their words.
 
 One edit also leaves the first or the second half of a line intact, so only lines that share a half with
-another line need variants at all; the others are settled by two hashes each.
+another line need variants at all, and only of the words outside it; the others are settled by two hashes each.
 
 Lines come in order of document id and place. A line goes if any earlier line is equal or one edit away,
 as the input has them. Lines under ``MIN_WORDS`` words go only if an earlier one is equal: one word is too
@@ -34,6 +34,8 @@ from .columns import fresh_name, read_documents
 #: Lines are compared up to one edit from this many words on.
 MIN_WORDS = 8
 AT = "struct<id:bigint,line:int>"
+#: Bits that tell which documents may have lines with variants, 64 to a row: half a million small rows at most.
+BITS = 1 << 25
 #: Characters of scripts without spaces, and what counts as a word of a line.
 UNSPACED = "\u0e00-\u0eff\u3000-\u9fff"
 UNIT = re.compile(rf"[{UNSPACED}]|[^\x20\x09-\x0D{UNSPACED}]+")
@@ -75,13 +77,14 @@ class Lines:
     def halves(self) -> pa.ListArray:
         """Hashes of each line's beginning and end, cut for its own length and for one word less.
 
-        Only long lines have any.
+        Only long lines have any. The lowest bit is 0 for a beginning, 1 for an end.
         """
         first, stop = self.first[self.long], self.stop[self.long]
         keys = []
         for half in ((stop - first) // 2, (stop - first - 1) // 2):
             for side, start in enumerate((first, stop - half)):
-                keys.append(mix(hash_spans(self.hashes, start, start + half) + (half * 2 + side).astype(np.uint64)))
+                key = mix(hash_spans(self.hashes, start, start + half) + half.astype(np.uint64))
+                keys.append(key & np.uint64(2**64 - 2) | np.uint64(side))
         bounds = np.concatenate([[0], np.cumsum(self.long * len(keys))])
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.stack(keys, axis=1).ravel().view(np.int64)))
 
@@ -120,8 +123,14 @@ def list_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, line int, whole long, halves array<long>")
 
 
+def outside_shared(n_words: int, sides: int) -> np.ndarray:
+    """Places of a line's words outside a half that it shares: its beginning (1), its end (2) or either (3)."""
+    half = (n_words - 1) // 2
+    return np.arange(half if sides == 1 else 0, n_words - half if sides == 2 else n_words)
+
+
 def list_variants(docs: DataFrame) -> DataFrame:
-    """Variants of the lines of ``docs (id, text, wanted)`` whose numbers are wanted.
+    """Variants of the wanted lines of ``docs (id, text, wanted)``, given by number and shared sides.
 
     ``without`` is the place of the deleted word, -1 for the whole line, which also brings its text.
     """
@@ -129,15 +138,16 @@ def list_variants(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in pieces(batches, "text"):
             lines = Lines(part["text"], only_long=True)
-            wanted = [set(some) for some in part["wanted"].to_pylist()]
+            wanted = [{one["line"]: one["sides"] for one in some} for some in part["wanted"].to_pylist()]
             keys, without, at, texts = [], [], [], []
             for k, (text, number) in enumerate(zip(lines.text.tolist(), lines.number.tolist(), strict=True)):
-                if number in wanted[text]:
-                    found = variants(lines.hashes[lines.first[k] : lines.stop[k]])
-                    keys.append(found)
-                    without.append(np.arange(-1, len(found) - 1))
-                    at.append(np.full(len(found), k))
-                    texts += [lines.text_of(k), *[None] * (len(found) - 1)]
+                if sides := wanted[text].get(number):
+                    words = lines.hashes[lines.first[k] : lines.stop[k]]
+                    places = np.append(-1, outside_shared(len(words), sides))
+                    keys.append(variants(words)[places + 1])
+                    without.append(places)
+                    at.append(np.full(len(places), k))
+                    texts += [lines.text_of(k), *[None] * (len(places) - 1)]
             if keys:
                 at = np.concatenate(at)
                 place = pa.StructArray.from_arrays([part["id"].take(pa.array(lines.text[at])), pa.array(lines.number[at])], ["id", "line"])
@@ -172,16 +182,31 @@ def earlier_neighbours(lines: DataFrame) -> DataFrame:
     return both.select("at", "words", "other_words").mapInArrow(confirm, f"at {AT}")
 
 
+def lines_sharing_halves(distinct: DataFrame) -> DataFrame:
+    """For each document ``id``, its lines in ``distinct (at, halves)`` that share a half with another, and which."""
+    half = distinct.select("at", F.explode(F.array_distinct("halves")).alias("half"))
+    shared = half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
+    lines = half.join(shared, "half").groupBy("at").agg(F.bit_or(F.expr("1 + (half & 1)")).cast("int").alias("sides"))
+    return lines.groupBy(F.col("at.id").alias("id")).agg(F.collect_list(F.struct("at.line", "sides")).alias("wanted"))
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``id`` is in ``ids``, and few others: a join then has few texts to move."""
+    place = F.pmod(F.xxhash64("id"), F.lit(BITS))
+    row, bit = F.shiftright(place, 6).alias("_row"), (place % 64).cast("int").alias("_bit")
+    bits = ids.select(row, bit).groupBy("_row").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    placed = docs.select("*", row, bit).join(F.broadcast(bits), "_row")
+    return placed.where(F.getbit("_bits", "_bit") == 1).select(docs.columns)
+
+
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
     """``id`` and ``line`` (number in the text, from 0) of every line to remove from ``docs (id, text)``."""
     lines = reliable_checkpoint(list_lines(docs.where("id is not null and text is not null")))
     place = F.struct("id", "line")
     distinct = lines.groupBy("whole").agg(F.min(place).alias("at"), F.first("halves").alias("halves"))
     distinct = reliable_checkpoint(distinct)
-    half = distinct.select("at", F.explode(F.array_distinct("halves")).alias("half"))
-    shared = half.groupBy("half").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("half")
-    wanted = half.join(shared, "half").select("at").distinct().groupBy(F.col("at.id").alias("id")).agg(F.collect_list("at.line").alias("wanted"))
-    near = earlier_neighbours(reliable_checkpoint(list_variants(docs.join(wanted, "id"))))
+    wanted = reliable_checkpoint(lines_sharing_halves(distinct))
+    near = earlier_neighbours(reliable_checkpoint(list_variants(likely_among(docs, wanted).join(wanted, "id"))))
     judged = distinct.join(near.select("at", F.lit(True).alias("near")), "at", "left").select("whole", "at", "near")
     every = lines.select("id", "line", "whole").join(judged, "whole")
     return every.where((F.col("at") < F.struct("id", "line")) | F.col("near")).select("id", "line").distinct()

@@ -277,6 +277,29 @@ def test_sentences_of_many_scripts_are_good_lines(spark, line):
     assert good(line) and not good(line.rstrip("।؟۔。」.") + " | Home | News | About")
 
 
+def test_one_edit_is_found_at_every_place(spark):
+    lines = []
+    for n in (8, 9, 10, 11):
+        for k in range(n):
+            own = [f"w{n}x{k}x{i}" for i in range(n)]
+            lines += [own, [*own[:k], "new", *own[k + 1 :]], own[:k] + own[k + 1 :], [*own[:k], "more", *own[k:]]]
+    rows = [(k, " ".join(line)) for k, line in enumerate(lines)]
+    got = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 0")
+    # Without a word, lines of eight words are too short to go.
+    assert {row["doc_id"] for row in got.collect()} == {k for k, line in enumerate(lines) if k % 4 == 0 or len(line) < 8}
+
+
+def test_little_is_moved_to_find_near_copies_of_lines(spark):
+    docs = spark.range(-5000, 5000).withColumn("text", F.lit("a"))
+    wanted = {row["id"] for row in repeated_lines.likely_among(docs, docs.where("id % 100 = 0")).collect()}
+    assert set(range(-5000, 5000, 100)) <= wanted and len(wanted) < 200
+    # Two lines share their first half: only the words after it can differ.
+    lines = spark.createDataFrame([(1, "a b c d e f g h i j"), (2, "a b c d e k l m n o")], "id long, text string")
+    found = repeated_lines.list_lines(lines).select(F.struct("id", "line").alias("at"), "halves")
+    some = repeated_lines.list_variants(lines.join(repeated_lines.lines_sharing_halves(found), "id"))
+    assert sorted(row["without"] for row in some.where("at.id = 1").collect()) == [-1, 4, 5, 6, 7, 8, 9]
+
+
 def test_very_many_repeated_lines_of_one_text(spark):
     row = (1, "\n".join(["The same line."] * 60_000 + ["Another line.", ""]))
     got = repeated_lines.remove_repeated_lines(spark.createDataFrame([row], "doc_id long, text string")).first()
