@@ -10,7 +10,10 @@ id only. Blocks are reset and checked on their own, so a damaged one is noticed
 from __future__ import annotations
 
 import ctypes
+import json
 import os
+import re
+import string
 import uuid
 import zlib
 from array import array
@@ -23,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ..session import checkpoint_dir
 from .arrays import Words, pieces
@@ -34,6 +38,9 @@ FILE = "part int, place int, doc_ids array<long>, n_tokens array<long>, n_ids lo
 #: White space outside ASCII, which a tokenizer may join with the spaces around it.
 WIDE_SPACE = "\x1c\x1d\x1e\x1f\x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
 SPACES = WHITE_SPACE.encode()
+#: A space and Latin letters in UTF-8, up to U+024F: one piece for a tokenizer that splits as GPT-2's does.
+LETTERS = re.compile(rb" (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc8][\x80-\xbf]|\xc9[\x80-\x8f])+")
+LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 #: Words in one worker's list before it starts a new one; the list before that is kept, too.
 REMEMBERED = 100_000
 #: New words that are encoded as one text, and bytes of text taken at once; a reused worker keeps the memory for them.
@@ -45,6 +52,8 @@ class WordEncoder:
 
     Such a tokenizer splits at white space before it merges, so a text's ids are those of its words,
     each taken with the white space before it. Texts with white space outside ASCII are encoded whole.
+    If it splits as GPT-2's does, marks after a letter are taken apart as well, and words of letters
+    need no search for places to split.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -54,6 +63,18 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.sizes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+        rules = json.loads(tokenizer_json)
+        split, model, added = rules["pre_tokenizer"] or {}, rules["model"], rules["added_tokens"]
+        usual = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+        usual = usual and not (rules["normalizer"] or model.get("ignore_merges") or model.get("dropout"))
+        # Marks within added tokens, which are found before anything is split, must stay where they are.
+        marks = set(string.punctuation) - {"'"} - set("".join(token["content"] for token in added))
+        self.marks = np.isin(np.arange(256), list(map(ord, marks)) if usual else [])
+        # "Ġ" stands for a space. Words stay apart if no token has one after a letter; "Â" starts no letter.
+        self.merger = None
+        if usual and not any("Ġ" in name.lstrip("Ġ") and "Â" not in name for name in vocabulary):
+            self.merger = Tokenizer.from_str(tokenizer_json)
+            self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -61,7 +82,7 @@ class WordEncoder:
         """The ids of each text, as the bytes of 32-bit integers."""
         return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_together(self, words: list[bytes]) -> list[bytes]:
+    def encode_together(self, words: list[bytes], tokenizer: Tokenizer) -> list[bytes]:
         """As ``encode_words``, for words that start with white space and end without, which makes them one text.
 
         The ids' sizes in bytes tell where each word's end.
@@ -69,7 +90,7 @@ class WordEncoder:
         found = []
         for start in range(0, len(words), TOGETHER):
             some = words[start : start + TOGETHER]
-            text = self.tokenizer.encode_batch_fast([b"".join(some).decode()], add_special_tokens=False)[0]
+            text = tokenizer.encode_batch_fast([b"".join(some).decode()], add_special_tokens=False)[0]
             ids = np.array(text.ids, np.int32)
             ends = 4 * (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(list(map(len, some)))) + 1)
             data, ends = ids.tobytes(), ends.tolist()
@@ -80,14 +101,19 @@ class WordEncoder:
         """As ``encode_words``, for distinct words; those not met for long are forgotten."""
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
-        missing = [word for word in words if word not in self.known]
-        self.known.update((word, self.older[word]) for word in missing if word in self.older)
-        new = [word for word in missing if word not in self.older]
-        plain = [word for word in new if word[0] in SPACES and word[-1] not in SPACES]
-        self.known.update(zip(plain, self.encode_together(plain), strict=True))
-        rest = [word for word in new if word not in self.known]
-        self.known.update(zip(rest, self.encode_words([word.decode() for word in rest]), strict=True))
-        return [self.known[word] for word in words]
+        found = list(map(self.known.get, words))
+        new: tuple[list[bytes], ...] = [], [], []
+        for word in (word for word, ids in zip(words, found, strict=True) if ids is None):
+            if ids := self.older.get(word):
+                self.known[word] = ids
+            elif self.merger and LETTERS.fullmatch(word):
+                new[0].append(word)
+            else:
+                new[1 if word[0] in SPACES and word[-1] not in SPACES else 2].append(word)
+        self.known.update(zip(new[0], self.encode_together(new[0], self.merger), strict=True))
+        self.known.update(zip(new[1], self.encode_together(new[1], self.tokenizer), strict=True))
+        self.known.update(zip(new[2], self.encode_words([word.decode() for word in new[2]]), strict=True))
+        return [ids or self.known[word] for word, ids in zip(words, found, strict=True)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text's followed by the end id, and how many each has."""
@@ -98,11 +124,17 @@ class WordEncoder:
         words = Words(pc.if_else(is_wide, "", texts) if len(wide) else texts)
         # A piece is a word with the white space before it; what follows a text's last word is one more,
         # and so is the line feed that Words puts after each text, which stands for the end id.
-        edges = np.sort(np.concatenate([[0], words.ends, words.text_ends - 1, words.text_ends]), kind="stable")
-        edges = edges[np.diff(edges, prepend=-1) > 0]
-        offsets, data = pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(words.data)
+        is_edge = np.zeros(len(words.data) + 1, bool)
+        is_edge[1:-1] = LETTER[words.data[:-1]] & self.marks[words.data[1:]]
+        for some in (0, words.ends, words.text_ends - 1, words.text_ends):
+            is_edge[some] = True
+        edges = np.flatnonzero(is_edge)
+        offsets, data = pa.py_buffer(edges), pa.py_buffer(words.data)
         coded = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, offsets, data]).dictionary_encode()
-        found = [*self.ids_of(coded.dictionary.to_pylist()), array("i", [END]).tobytes()]
+        _, offsets, data = coded.dictionary.buffers()
+        ends, data = np.frombuffer(offsets, np.int64, len(coded.dictionary) + 1).tolist(), data.to_pybytes()
+        distinct = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
+        found = [*self.ids_of(distinct), array("i", [END]).tobytes()]
         which, last = coded.indices.to_numpy().copy(), np.searchsorted(edges, words.text_ends) - 1
         which[last] = len(found) - 1
         sizes = np.array([len(ids) // 4 for ids in found])

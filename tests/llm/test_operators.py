@@ -332,6 +332,24 @@ def test_words_are_encoded_as_in_whole_texts():
         assert some.tolist() == [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
+def test_marks_after_words_are_encoded_apart():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as opened:
+        encoder = token_files.WordEncoder(opened.read())
+    encoder.encode(pa.array(["The zorble, a zorble. One zorble! zorble ###"]))  # made-up words
+    assert [word for word in encoder.known if b"zorble" in word] == [b" zorble"]
+    some = np.random.default_rng(3)
+    parts = [
+        *" \n\t'.,;-_|<>\"#0", "  ", "ab", "The", "caf\u00e9", "\u00d7", "\u00f7x", "\u0101\u024f", "\u0250", "\u4e2d", "\u0410", "\u2026",
+        "'s", "'ll", "12", "<|endoftext|>", " with", " words", " \u00dcber", " \u00e9t\u00e9",
+    ]
+    texts = ["".join(some.choice(parts, n)) for n in some.integers(0, 40, 3000)]
+    ids, sizes = encoder.encode(pa.array(texts))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    for text, ours, theirs in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), whole, strict=True):
+        assert ours.tolist() == [*theirs.ids, 2], text
+
+
 def test_pseudonyms_keep_form_and_links(spark):
     # All personal data here is invented.
     text = "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; +1 (293) 555-9830, ann.09@mail.example.com, 10.0.0.255, 2024-02-29."
