stream_ticket_milestones: keep the milestone times in the table only

Symptom: Streaming the workflow log kept every instance twice, in Spark's state store and in the milestone table, and each micro-batch paid CPU time, memory and many small files for the store.
Evidence: On 5.4 million rows (0.07 GB) the stage that restored and saved the state was the slowest: 7 task seconds, most of them waiting on state files, and 72 MB of memory in a task. On a run with 211 shuffle partitions the stream was stopped after 74 seconds.
Fix: Each micro-batch is reduced to one row per instance and merged into the table by the later time, so the checkpoint holds only offsets. A stream begun earlier reads its log once more into the same table.
Effect: at 1 GB of input CPU 1481 -> 438 s, shuffle 0.62 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.61 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2490 -> 1160 s, shuffle 3.72 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.66 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1955 -> 404 s, shuffle 0.59 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.59 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,10 +1,10 @@
 """Per-ticket workflow milestones kept current while log rows stream in.
 
-Log rows arrive in any order, late or repeated; none is dropped for lateness. The stream keeps, for each
-workflow instance, the latest time of each milestone's operation: one row of state per instance, with
-partial aggregation, so an instance with a large share of the log is reduced before it is shuffled.
-Updated instances are upserted into a table after every micro-batch, and the stream checkpoint keeps
-offsets and state for restarts.
+Log rows arrive in any order, late or repeated; none is dropped for lateness. A table keeps, for each
+workflow instance, the latest time of each milestone's operation. Every micro-batch is reduced to one row
+per instance, with partial aggregation, so an instance with a large share of the log is reduced before it
+is shuffled; then the later of old and new times are stored. The table is the stream's only state: the
+checkpoint keeps just the offsets, and a micro-batch that is repeated after a failure changes nothing.
 
 Which ticket an instance belongs to, and to which flow, is looked up when the table is read. So it doesn't
 matter whether an instance is known before its log rows or only long after.
@@ -25,36 +25,38 @@ from ..sources.tables import SCHEMAS, Tables, table_files
 from .snapshots import source_tag
 
 
-def milestone_updates(log_stream: DataFrame, specs=DEFECT_MILESTONES) -> DataFrame:
-    """Streaming aggregate: per instance, the latest time of each milestone's operation seen so far."""
+def milestone_updates(log: DataFrame, specs=DEFECT_MILESTONES) -> DataFrame:
+    """Per instance, the latest time of each milestone's operation in ``log``."""
     hit = {s.name: (F.col("activity") == s.activity) & (F.col("result") == s.result) for s in specs}
-    relevant = log_stream.where(reduce(or_, hit.values()))
+    relevant = log.where(reduce(or_, hit.values()))
     return relevant.groupBy("instance_id").agg(*(F.max(F.when(is_hit, F.col("ts"))).alias(name) for name, is_hit in hit.items()))
 
 
 def upsert_writer(warehouse: Warehouse, name: str, buckets: int | None = None):
-    """The ``foreachBatch`` function: upsert the batch's instances into the bucketed milestone table.
+    """The ``foreachBatch`` function: bring the bucketed milestone table up to date with a batch of log rows.
 
     Only the buckets that hold an instance of the batch are rewritten; the others are carried over,
     so a micro-batch costs in proportion to the instances it touches, not to the whole table.
     """
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
+        updates = milestone_updates(batch)
+        m = warehouse.manifest("dwd", name) if warehouse.exists("dwd", name) else None
+        if m is None:
+            n = buckets or max(1, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
+            warehouse.replace_bucketed(updates, "dwd", name, ["instance_id"], n)
+            return
+        updates = updates.persist()
         try:
-            m = warehouse.manifest("dwd", name) if warehouse.exists("dwd", name) else None
-            if m is None:
-                n = buckets or max(1, int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")))
-                warehouse.replace_bucketed(batch, "dwd", name, ["instance_id"], n)
-                return
             bucket = bucket_of(["instance_id"], m["buckets"])
             # at most one value per bucket
-            touched = [r[0] for r in batch.select(bucket.alias("_b")).distinct().collect()]
-            old = warehouse.read_buckets("dwd", name, touched)
-            merged = old.join(batch.select("instance_id"), "instance_id", "left_anti").unionByName(batch)
+            touched = [r[0] for r in updates.select(bucket.alias("_b")).distinct().collect()]
+            both = warehouse.read_buckets("dwd", name, touched).unionByName(updates)
+            times = [c for c in both.columns if c != "instance_id"]
+            merged = both.groupBy("instance_id").agg(*(F.max(c).alias(c) for c in times))
             warehouse.update_buckets(merged, "dwd", name, touched)
         finally:
-            batch.unpersist()
+            updates.unpersist()
 
     return apply
 
@@ -73,11 +75,11 @@ def run_milestone_stream(
     log_stream = (
         spark.readStream.schema(SCHEMAS["flow_log"]).option("pathGlobFilter", file_glob).parquet(log_dir)
     )
+    # Not at ``name`` itself: a stream of an older release left state there, without which Spark doesn't resume it.
+    # The log is read again then, which changes no time in the table.
     writer = (
-        milestone_updates(log_stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(warehouse, name))
-        .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, name))
+        log_stream.writeStream.foreachBatch(upsert_writer(warehouse, name))
+        .option("checkpointLocation", stream_checkpoint(spark, warehouse.root, f"{name}_offsets"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     query = writer.start()

@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from depotline.operators.workflow import workflow_instances
 from depotline.plans.defects import ticket_milestones
 from depotline.plans.replication import WORK_REPORT_COLUMNS
 from depotline.sources.store import Warehouse
-from depotline.sources.tables import Tables
+from depotline.sources.tables import SCHEMAS, Tables
 from depotline.streaming.milestones import milestone_table, run_milestone_stream
 from depotline.streaming.snapshots import run_snapshot_stream
 
@@ -114,3 +115,24 @@ def test_instance_that_arrives_after_its_log_rows_gets_its_times(spark):
     assert before.count() == early.select("ticket_no").distinct().count()
     after = milestone_table(spark, early.union(late), "late", warehouse=wh)
     assert_same_rows(after.collect(), ticket_milestones(spark, base).collect())
+
+
+def test_milestone_table_is_the_only_state_and_keeps_the_latest_times(spark):
+    feed = _feed_dir()
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir") + "/milestone_state_test")
+    schema = SCHEMAS["flow_log"]
+    day = lambda d: datetime(2024, 1, d)
+    submit, consent = ("report submitted", "submit"), ("reporter", "Consent")
+    arrivals = [
+        [(1, 10, day(5), *submit, "E1"), (2, 20, day(5), *consent, "E1"), (3, None, day(5), *submit, "E1")],
+        # late, repeated and newer rows, an unknown instance, and rows that are no milestone
+        [(1, 10, day(5), *submit, "E1"), (4, 10, day(2), *submit, "E1"), (5, 20, day(9), *consent, "E1"), (6, 20, None, *submit, "E1"),
+         (7, 30, day(1), *submit, None), (8, 40, day(1), "reporter", None, "E1"), (3, None, day(5), *submit, "E1")],
+        [(9, 50, day(1), "archive", "submit", "E1")],
+    ]
+    for k, rows in enumerate(arrivals):
+        _land(spark.createDataFrame(rows, schema), os.path.join(feed, f"log_{k}.parquet"))
+        query = run_milestone_stream(spark, feed, "state", file_glob="log_*", warehouse=wh)
+        assert query.lastProgress["stateOperators"] == []
+    times = wh.read("dwd", "state").select("instance_id", "report_submitted_at", "accepted_at")
+    assert _rows(times) == Counter([(10, day(5), None), (20, None, day(9)), (30, day(1), None), (None, day(5), None)])
