op7_pii: rule out most places in a text before looking for personal data

Symptom: Replacing personal data took most of its CPU time on texts that hold none.
Evidence: On 10,000 documents, searching took 10 to 12 of 16 CPU seconds. At every character the search tried six patterns in turn, and for each word looked for a mail address.
Fix: The search first asks for what all patterns share: no value starts within a word, and all but mail addresses start with a digit, "+" or a letter from a to f. Texts without "@" aren't searched for mail addresses.
Effect: at 0.6 GB of input CPU 520 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3654 -> 1502 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 82 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 281 -> 226 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,7 +27,13 @@ PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 DATE = r"(?<![\w-])[12]\d{3}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 TOKEN = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"
-FOUND = "|".join((EMAIL, ADDRESS, PHONE, DATE, TOKEN, CARD))
+
+# None starts within a word, and all but a mail address start with a digit, "+" or a letter up to "f".
+# Asked first, this spares most places in a text the search for each kind.
+START = r"(?<![0-9A-Za-z])"
+OTHER = f"(?=[0-9a-f+])(?:{'|'.join((ADDRESS, PHONE, DATE, TOKEN, CARD))})"
+FOUND = f"{START}(?:{EMAIL}|{OTHER})"
+FOUND_WITHOUT_EMAIL = f"{START}{OTHER}"
 
 DIGITS, HEX = "0123456789", "0123456789abcdef"
 ALPHABETS = (DIGITS, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -138,11 +144,17 @@ def pseudonym(value: Column, key: str) -> Column:
     )
 
 
+def personal_data(text: Column) -> Column:
+    """All strings in ``text`` that match ``FOUND``, in order; NULL if it is NULL."""
+    search = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(F.contains(text, F.lit("@")), search(FOUND)).otherwise(search(FOUND_WITHOUT_EMAIL))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text: str = "text", count: str = "n_replaced") -> DataFrame:
     """``docs`` with pseudonyms in ``text`` and, in ``count``, how many values were replaced."""
     names = [fresh_name(docs, name) for name in ("_found", "_new")]
     found, new = map(F.col, names)
-    marked = docs.withColumn(names[0], F.regexp_extract_all(F.col(text), F.lit(FOUND), F.lit(0)))
+    marked = docs.withColumn(names[0], personal_data(F.col(text)))
     marked = marked.withColumn(names[1], F.transform(found, lambda value: pseudonym(value, key)))
     joined = F.zip_with(F.split(F.col(text), FOUND), new, lambda gap, value: F.concat(gap, F.coalesce(value, F.lit(""))))
     changed = F.size(F.filter(F.zip_with(found, new, lambda a, b: a != b), lambda differs: differs))

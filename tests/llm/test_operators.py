@@ -366,6 +366,18 @@ def test_pseudonyms_keep_form_and_links(spark):
     assert days.select(pseudonyms.date_pseudonym(F.col("day"), "key")).distinct().count() == 36525
 
 
+def test_personal_data_is_found_as_by_each_pattern_alone(spark):
+    # All personal data here is invented.
+    values = ["ann.09@mail.example.com", "10.0.0.255", "+1 (293) 555-9830", "2024-02-29", "deadbeef" * 4, "0123456789" * 4, "4111 1111 1111 1111"]
+    around = ["{}", "x{}", "_{}", "-{}.", "é{}é", "{}7", "+{}", "@ {}", "({}), a@b.example"]
+    texts = [None, "", "@", *(form.format(value) for form in around for value in values), "; ".join(values), "".join(values)]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    plain = "|".join((pseudonyms.EMAIL, pseudonyms.ADDRESS, pseudonyms.PHONE, pseudonyms.DATE, pseudonyms.TOKEN, pseudonyms.CARD))
+    found = rows.select("text", pseudonyms.personal_data(F.col("text")), F.regexp_extract_all("text", F.lit(plain), F.lit(0))).collect()
+    assert all(ours == alone for _, ours, alone in found) and found[0][1] is None
+    assert [row[1] for row in found if row[0] == "; ".join(values)] == [values]
+
+
 def test_bad_hosts_are_blocked_and_rules_win(spark):
     urls = [f"http://bad.example.com/{k}" for k in range(60)] + [f"http://Good.example.com/{k}?q" for k in range(60)]
     urls += ["https://x.example.net/en/a#b", "https://x.example.net/de/", None, "nothing", "http://once.example.org"]
