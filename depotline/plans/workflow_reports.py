workflow_step_times: look entities up with an instance's days, not with its rows

Symptom: The query shuffled almost eight times what it read.
Evidence: On 0.05 GB it moved 389 MB. Rows were read and freed of copies twice, once just to find each day's last row; then sums per instance and step were moved twice more (80 MB) to learn the instance's document type.
Fix: A day's last row is found before copies are removed, as they don't change it. The row per instance and day that tells the wait across days now brings the document type too, so log rows are moved only by id and by instance and day, with fewer columns.
Effect: at 1 GB of input CPU 734 -> 675 s, shuffle 4.27 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.72 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 638 -> 403 MB; at 6 GB of input CPU 3306 -> 2172 s, shuffle 26.63 -> 15.08 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 4.32 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 787 -> 600 s, shuffle 4.00 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.71 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 537 -> 437 MB.

@@ -5,48 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.time import micros_since_epoch
+from ..functions.time import date_lit, micros_since_epoch
 from ..operators.enrich import Lookup, lookup_chain
 from ..operators.people import person_dimension
-from ..operators.worktime import MINUTE_US, WorkCalendar
+from ..operators.worktime import MINUTE_US, MONDAY, WorkCalendar
 from ..sources.tables import Tables
 
 
-def with_waits(log: DataFrame, calendar: WorkCalendar) -> DataFrame:
-    """Add ``waited``: working microseconds since the latest strictly earlier row of the same instance, else NULL.
+def with_waits(log: DataFrame, calendar: WorkCalendar, instances: DataFrame) -> DataFrame:
+    """Each log row once, with ``waited``: working microseconds since the latest strictly earlier row of the same instance, else NULL.
 
-    The working clock never goes back, so its largest value among earlier rows is that of the latest one.
-    It is looked for within the instance's day first; only the first rows of a day need an earlier day,
-    which one row per instance and day tells. So an instance with a large share of the log is spread over
-    its days.
+    The earlier row is looked for within the instance's day first; only the first rows of a day need an
+    earlier day, which one row per instance and day tells. So an instance with a large share of the log is
+    spread over its days. The same row brings the columns of ``instances``, which has one row per instance,
+    so that log rows needn't be gathered by instance for them. Copies of a row don't change a day's latest time.
     """
-    rows = calendar.with_clock(log, "ts", "clock").withColumns({"day": F.to_date("ts"), "at": micros_since_epoch(F.col("ts"))})
+    log = log.withColumn("day", F.coalesce(F.to_date("ts"), date_lit(MONDAY)))  # a row without a time needs its instance too
+    days = log.groupBy("instance_id", "day").agg(F.max("ts").alias("last"))
+    days_before = Window.partitionBy("instance_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("instance_id", "day", F.max("last").over(days_before).alias("day_before")).join(instances, "instance_id", "left")
+    rows = log.dropDuplicates(["id"]).repartition("instance_id", "day").withColumn("at", micros_since_epoch(F.col("ts")))
     earlier = Window.partitionBy("instance_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("before", F.max("clock").over(earlier))
-    days = rows.groupBy("instance_id", "day").agg(F.max("clock").alias("last"))
-    previous = F.lag("last").over(Window.partitionBy("instance_id").orderBy("day"))
-    days = days.select("instance_id", "day", previous.alias("day_before"))
-    joined = rows.join(days, ["instance_id", "day"], "left")
-    return joined.withColumn("waited", F.col("clock") - F.coalesce("before", "day_before")).drop("clock", "day", "at", "before", "day_before")
+    rows = rows.withColumn("before", F.max("ts").over(earlier)).drop("at").join(days, ["instance_id", "day"], "left")
+    rows = calendar.with_clock(calendar.with_clock(rows, "ts", "clock"), F.coalesce("before", "day_before"), "since")
+    return rows.withColumn("waited", F.col("clock") - F.col("since")).drop("day", "before", "day_before", "clock", "since")
 
 
 def step_times(log: DataFrame, instances: DataFrame, calendar: WorkCalendar) -> DataFrame:
     """Per entity and activity: operations, rejections, and the mean and largest wait in working minutes.
 
-    Rows that share an id count once. Each instance is reduced to a row per activity before its entity is
-    looked up.
+    Rows that share an id count once.
     """
-    rows = with_waits(log.select("id", "instance_id", "ts", "activity", "result").dropDuplicates(["id"]), calendar)
-    per_instance = rows.groupBy("instance_id", "activity").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("result") == "Reject").alias("rejected"),
-        F.count("waited").alias("waits"), F.sum("waited").alias("waited"), F.max("waited").alias("longest"),
-    )
     entities = instances.groupBy("instance_id").agg(F.min("entity").alias("entity"))
+    rows = log.select("id", "instance_id", "ts", "activity", (F.col("result") == "Reject").alias("rejected"))
     minutes = lambda micros: micros / F.lit(float(MINUTE_US))
-    return per_instance.join(entities, "instance_id", "left").groupBy("entity", "activity").agg(
-        F.sum("n").alias("n_operations"), F.sum("rejected").alias("n_rejected"),
-        minutes(F.try_divide(F.sum("waited"), F.sum("waits"))).alias("avg_wait_minutes"),
-        minutes(F.max("longest")).alias("max_wait_minutes"),
+    return with_waits(rows, calendar, entities).groupBy("entity", "activity").agg(
+        F.count(F.lit(1)).alias("n_operations"), F.count_if("rejected").alias("n_rejected"),
+        minutes(F.try_divide(F.sum("waited"), F.count("waited"))).alias("avg_wait_minutes"),
+        minutes(F.max("waited")).alias("max_wait_minutes"),
     )
 
 
